@@ -18,7 +18,9 @@ ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$
 # The same without a zone: a local time that names no instant.
 ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?$"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _col(c):
@@ -42,13 +44,13 @@ def play_instant(played_at) -> Column:
 
 def local_play_time(played_at, tz: str = EASTERN) -> Column:
     """Wall-clock time in ``tz`` of the played instant, whole seconds, TIMESTAMP_NTZ."""
-    utc_wall = F.timestamp_add("SECOND", play_seconds(played_at), _EPOCH)
+    utc_wall = F.timestamp_add("SECOND", play_seconds(played_at), _epoch())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
 
 
 def wall_clock_seconds(local) -> Column:
     """Seconds from 1970-01-01 00:00:00 to a zone-less wall clock, read as UTC."""
-    return (_col(local) - _EPOCH).cast("interval second").cast("long")
+    return (_col(local) - _epoch()).cast("interval second").cast("long")
 
 
 def play_key(track_id, local) -> Column:

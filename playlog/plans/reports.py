@@ -392,3 +392,190 @@ def weekly_new_artists(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("new_artists"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("new_artist_plays"),
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above return, over the same tables
+# registered as views under their names; the tests compare the two.
+
+_WEEK = "tp.time_played >= DATE '2024-06-07' - INTERVAL 7 DAY"
+_TRACK_ROUTE = """FROM tracks_played tp
+JOIN tracks tr ON tp.track_id = tr.track_id
+JOIN artists ar ON tr.artist_id = ar.artist_id"""
+_ALBUM_ROUTE = """FROM tracks_played tp
+JOIN tracks tr ON tp.track_id = tr.track_id
+JOIN albums al ON tr.album_id = al.album_id
+JOIN artists ar ON al.artist_id = ar.artist_id"""
+
+RECENT_PLAYS_SQL = f"SELECT tp.* FROM tracks_played tp WHERE {_WEEK}"
+
+WEEKLY_LISTENING_TIME_SQL = f"""
+SELECT CAST(floor(sum(tr.duration) / 3600000) % 24 AS BIGINT) AS hours,
+       CAST(floor(sum(tr.duration) / 60000) % 60 AS BIGINT) AS minutes
+FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id
+WHERE {_WEEK}"""
+
+LISTENING_TIME_UNWRAPPED_SQL = f"""
+SELECT CAST(sum(tr.duration) AS BIGINT) AS total_ms,
+       CAST(floor(sum(tr.duration) / 3600000) AS BIGINT) AS hours,
+       CAST(floor(sum(tr.duration) / 60000) % 60 AS BIGINT) AS minutes
+FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id
+WHERE {_WEEK}"""
+
+PLAY_COUNTS_SQL = f"""
+SELECT tr.track_name, ar.artist_name, count(*) AS play_count
+{_TRACK_ROUTE} WHERE {_WEEK} GROUP BY 1, 2"""
+
+WEEKLY_TOP_TRACKS_SQL = f"""
+SELECT tr.track_name, ar.artist_name, count(*) AS play_count
+{_TRACK_ROUTE} WHERE {_WEEK} GROUP BY 1, 2
+ORDER BY play_count DESC, 1 ASC NULLS FIRST, 2 ASC NULLS FIRST LIMIT 10"""
+
+WEEKLY_TOP_ALBUMS_SQL = f"""
+SELECT al.album_name, ar.artist_name, count(*) AS play_count
+{_ALBUM_ROUTE} WHERE {_WEEK} GROUP BY 1, 2
+ORDER BY play_count DESC, 1 ASC NULLS FIRST, 2 ASC NULLS FIRST LIMIT 10"""
+
+WEEKLY_TOP_ARTISTS_SQL = f"""
+SELECT ar.artist_name, count(*) AS play_count
+{_TRACK_ROUTE} WHERE {_WEEK} GROUP BY 1
+ORDER BY play_count DESC, 1 ASC NULLS FIRST LIMIT 10"""
+
+ALL_TIME_TOP_TRACKS_SQL = f"""
+SELECT tr.track_name, ar.artist_name, count(*) AS play_count
+{_TRACK_ROUTE} GROUP BY 1, 2
+ORDER BY play_count DESC, 1 ASC NULLS FIRST, 2 ASC NULLS FIRST LIMIT 10"""
+
+ALL_TIME_TOP_ALBUMS_SQL = f"""
+SELECT al.album_name, ar.artist_name, count(*) AS play_count
+{_ALBUM_ROUTE} GROUP BY 1, 2
+ORDER BY play_count DESC, 1 ASC NULLS FIRST, 2 ASC NULLS FIRST LIMIT 10"""
+
+ALL_TIME_TOP_ARTISTS_SQL = f"""
+SELECT ar.artist_name, count(*) AS play_count
+{_TRACK_ROUTE} GROUP BY 1
+ORDER BY play_count DESC, 1 ASC NULLS FIRST LIMIT 10"""
+
+PLAYS_WITH_TRACKS_SQL = """
+SELECT tp.unique_id, tp.track_id, tp.time_played, tr.track_name, tr.duration, tr.album_id, tr.artist_id
+FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id"""
+
+PLAYS_WITH_ARTISTS_SQL = f"""
+SELECT tp.unique_id, tp.time_played, tp.track_id, tr.track_name, tr.duration, ar.artist_id, ar.artist_name
+{_TRACK_ROUTE}"""
+
+PLAYS_WITH_ALBUMS_SQL = f"""
+SELECT tp.unique_id, tp.time_played, tp.track_id, al.album_id, al.album_name, ar.artist_id, ar.artist_name
+{_ALBUM_ROUTE}"""
+
+COMPILATION_DROPOUTS_SQL = f"""
+SELECT tp.unique_id, tp.track_id, tp.time_played, tr.artist_id AS track_artist_id,
+       CASE WHEN tr.artist_id IS NULL THEN 'null_artist' ELSE 'no_artist_row' END AS reason
+FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id
+WHERE {_WEEK} AND NOT EXISTS (SELECT 1 FROM artists ar WHERE ar.artist_id = tr.artist_id)"""
+
+WEEKLY_TOP_TRACKS_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT CAST(date_trunc('week', tp.time_played) AS DATE) AS week_start, tr.track_name, ar.artist_name,
+         count(*) AS play_count
+  {_TRACK_ROUTE} WHERE tp.time_played IS NOT NULL GROUP BY 1, 2, 3),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY play_count DESC,
+         track_name ASC NULLS FIRST, artist_name ASC NULLS FIRST) AS INTEGER) AS rank FROM c)
+SELECT week_start, rank, track_name, artist_name, play_count FROM r WHERE rank <= 10"""
+
+WEEKLY_LISTENING_HISTORY_SQL = """
+SELECT CAST(date_trunc('week', tp.time_played) AS DATE) AS week_start, count(*) AS plays,
+       CAST(coalesce(sum(tr.duration), 0) AS BIGINT) AS total_ms,
+       CAST(floor(coalesce(sum(tr.duration), 0) / 3600000) AS BIGINT) AS hours,
+       CAST(floor(coalesce(sum(tr.duration), 0) / 60000) % 60 AS BIGINT) AS minutes
+FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id
+WHERE tp.time_played IS NOT NULL GROUP BY 1"""
+
+DAILY_LISTENING_SQL = """
+SELECT CAST(tp.time_played AS DATE) AS play_date, count(*) AS plays, count(tr.track_id) AS known_plays,
+       CAST(coalesce(sum(tr.duration), 0) AS BIGINT) AS listened_ms, count(DISTINCT tp.track_id) AS distinct_tracks
+FROM tracks_played tp LEFT JOIN tracks tr ON tp.track_id = tr.track_id
+WHERE tp.time_played IS NOT NULL GROUP BY 1"""
+
+HOUR_OF_WEEK_PROFILE_SQL = """
+SELECT CAST(isodow(time_played) AS INTEGER) AS weekday, CAST(hour(time_played) AS INTEGER) AS hour,
+       count(*) AS plays, count(*) / sum(count(*)) OVER () AS share
+FROM tracks_played WHERE time_played IS NOT NULL GROUP BY 1, 2"""
+
+MONTHLY_TOP_ARTISTS_SQL = f"""
+WITH c AS (
+  SELECT CAST(date_trunc('month', tp.time_played) AS DATE) AS month_start, ar.artist_name, count(*) AS play_count
+  {_TRACK_ROUTE} WHERE tp.time_played IS NOT NULL GROUP BY 1, 2),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month_start ORDER BY play_count DESC,
+         artist_name ASC NULLS FIRST) AS INTEGER) AS rank FROM c)
+SELECT month_start, rank, artist_name, play_count FROM r WHERE rank <= 10"""
+
+YEAR_IN_REVIEW_SQL = f"""
+WITH p AS (SELECT *, CAST(year(time_played) AS INTEGER) AS year FROM tracks_played WHERE time_played IS NOT NULL),
+base AS (
+  SELECT p.year, count(*) AS plays, CAST(coalesce(sum(tr.duration), 0) AS BIGINT) AS listened_ms,
+         count(DISTINCT p.track_id) AS distinct_tracks
+  FROM p LEFT JOIN tracks tr ON p.track_id = tr.track_id GROUP BY 1),
+tt AS (
+  SELECT year, track_name, row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, track_name ASC NULLS FIRST) AS r
+  FROM p JOIN tracks tr ON p.track_id = tr.track_id GROUP BY year, track_name),
+ta AS (
+  SELECT year, artist_name, row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, artist_name ASC NULLS FIRST) AS r
+  FROM p JOIN tracks tr ON p.track_id = tr.track_id JOIN artists ar ON tr.artist_id = ar.artist_id
+  GROUP BY year, artist_name)
+SELECT base.year, plays, listened_ms, distinct_tracks, tt.track_name AS top_track_name, ta.artist_name AS top_artist_name
+FROM base LEFT JOIN tt ON tt.year = base.year AND tt.r = 1 LEFT JOIN ta ON ta.year = base.year AND ta.r = 1"""
+
+RELEASE_DECADE_PLAYS_SQL = """
+SELECT CAST(floor(year(al.release_date) / 10) * 10 AS INTEGER) AS decade, count(*) AS plays,
+       CAST(coalesce(sum(tr.duration), 0) AS BIGINT) AS listened_ms, count(DISTINCT al.album_id) AS distinct_albums
+FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id JOIN albums al ON tr.album_id = al.album_id
+GROUP BY 1"""
+
+TRACK_FIRST_LAST_PLAY_SQL = """
+SELECT track_id, min(time_played) AS first_played, max(time_played) AS last_played, count(*) AS plays,
+       count(DISTINCT CAST(time_played AS DATE)) AS distinct_days
+FROM tracks_played GROUP BY 1"""
+
+ARTIST_DISCOVERIES_SQL = f"""
+SELECT ar.artist_id, min(ar.artist_name) AS artist_name, min(tp.time_played) AS first_played,
+       arg_min(tp.track_id, (tp.time_played, tp.unique_id)) FILTER (WHERE tp.time_played IS NOT NULL) AS first_track_id,
+       count(*) AS plays
+{_TRACK_ROUTE} GROUP BY 1"""
+
+WEEKLY_NEW_ARTISTS_SQL = f"""
+WITH j AS (SELECT ar.artist_id, tp.time_played {_TRACK_ROUTE}),
+f AS (SELECT artist_id, CAST(date_trunc('week', min(time_played)) AS DATE) AS week_start
+      FROM j GROUP BY 1 HAVING min(time_played) IS NOT NULL)
+SELECT f.week_start, count(DISTINCT f.artist_id) AS new_artists, count(j.artist_id) AS new_artist_plays
+FROM f LEFT JOIN j ON j.artist_id = f.artist_id AND CAST(date_trunc('week', j.time_played) AS DATE) = f.week_start
+GROUP BY 1"""
+
+REFERENCE_SQL = {
+    "recent_plays": RECENT_PLAYS_SQL,
+    "weekly_listening_time": WEEKLY_LISTENING_TIME_SQL,
+    "listening_time_unwrapped": LISTENING_TIME_UNWRAPPED_SQL,
+    "play_counts": PLAY_COUNTS_SQL,
+    "weekly_top_tracks": WEEKLY_TOP_TRACKS_SQL,
+    "weekly_top_albums": WEEKLY_TOP_ALBUMS_SQL,
+    "weekly_top_artists": WEEKLY_TOP_ARTISTS_SQL,
+    "all_time_top_tracks": ALL_TIME_TOP_TRACKS_SQL,
+    "all_time_top_albums": ALL_TIME_TOP_ALBUMS_SQL,
+    "all_time_top_artists": ALL_TIME_TOP_ARTISTS_SQL,
+    "plays_with_tracks": PLAYS_WITH_TRACKS_SQL,
+    "plays_with_artists": PLAYS_WITH_ARTISTS_SQL,
+    "plays_with_albums": PLAYS_WITH_ALBUMS_SQL,
+    "compilation_dropouts": COMPILATION_DROPOUTS_SQL,
+    "weekly_top_tracks_history": WEEKLY_TOP_TRACKS_HISTORY_SQL,
+    "weekly_listening_history": WEEKLY_LISTENING_HISTORY_SQL,
+    "daily_listening": DAILY_LISTENING_SQL,
+    "hour_of_week_profile": HOUR_OF_WEEK_PROFILE_SQL,
+    "monthly_top_artists": MONTHLY_TOP_ARTISTS_SQL,
+    "year_in_review": YEAR_IN_REVIEW_SQL,
+    "release_decade_plays": RELEASE_DECADE_PLAYS_SQL,
+    "track_first_last_play": TRACK_FIRST_LAST_PLAY_SQL,
+    "artist_discoveries": ARTIST_DISCOVERIES_SQL,
+    "weekly_new_artists": WEEKLY_NEW_ARTISTS_SQL,
+}
