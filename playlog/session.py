@@ -22,6 +22,8 @@ def build_session(master: str | None = None, app: str = "playlog", **conf: str)
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            conf = {"spark.driver.memory": "8g", **conf}
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
