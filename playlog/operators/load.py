@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,5 +88,15 @@ SUMMARY = "table_name string, rows_added bigint, rows_rejected bigint"
 
 
 def ingest(pages: DataFrame, warehouse, tz: str = EASTERN) -> DataFrame:
-    """Normalize ``pages`` and load them; see :func:`ingest_items`."""
-    return ingest_items(flatten_items(pages, distinct=False), warehouse, tz)
+    """Normalize ``pages`` and load them; see :func:`ingest_items`.
+
+    The flat items feed five writes (rejected rows and four staging tables),
+    so they are kept (memory, then disk) for the length of the load instead
+    of re-reading and re-exploding the pages each time; a lost block is
+    recomputed from the pages.
+    """
+    items = flatten_items(pages, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return ingest_items(items, warehouse, tz)
+    finally:
+        items.unpersist()

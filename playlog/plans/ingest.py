@@ -1,8 +1,8 @@
 """Loading jobs: saved pages into the warehouse, insert-only.
 
-The jobs read the warehouse's current state from ``<data_dir>/<table>.parquet``
-and load into a working warehouse below the session's checkpoint folder,
-restored from that state, so the input folder is never written.
+The jobs take the warehouse's current state from ``<data_dir>/<table>.parquet``
+as a read-only snapshot and append to a working warehouse below the session's
+checkpoint folder, so the input folder is never written.
 """
 
 from __future__ import annotations
@@ -21,12 +21,9 @@ from playlog.sources.warehouse import Warehouse, read_tables
 
 
 def working_warehouse(spark: SparkSession, data_dir: str | None) -> Warehouse:
-    """A new warehouse in the shared folder, holding the tables of ``data_dir``
-    (or empty when ``data_dir`` is None)."""
-    wh = Warehouse(spark, work_path(spark, "warehouse"))
-    if data_dir is None:
-        return wh.create()
-    return wh.restore(read_tables(spark, data_dir))
+    """A new warehouse in the shared folder whose tables start as those of
+    ``data_dir`` (read in place, never copied), or empty when it is None."""
+    return Warehouse(spark, work_path(spark, "warehouse"), base=data_dir).create()
 
 
 def both_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,13 @@ def build_session(master: str | None = None, app: str = "playlog", **conf: str)
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
-            conf = {"spark.driver.memory": "8g", **conf}
+            # One JVM: list partition folders on the driver rather than with a
+            # Spark job of one task per folder; clusters keep parallel listing.
+            conf = {
+                "spark.driver.memory": "8g",
+                "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+                **conf,
+            }
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlog.functions.time import local_date
 from playlog.schemas import LOAD_ORDER, TABLES
@@ -22,13 +23,20 @@ def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 class Warehouse:
-    """Path-based Parquet warehouse rooted at ``root`` (a shared folder)."""
+    """Path-based Parquet warehouse rooted at ``root`` (a shared folder).
+
+    ``base`` optionally names a read-only snapshot folder holding
+    ``<table>.parquet`` files (an archive of earlier loads).  Each table is
+    then the snapshot's rows plus the rows appended under ``root``; the
+    snapshot is never copied or modified.
+    """
 
     PARTITION = "play_date"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base.rstrip("/") if base else None
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -40,11 +48,11 @@ class Warehouse:
         return fs.exists(hpath)
 
     def create(self) -> Warehouse:
-        """Create any missing table, empty, with its fixed schema; keep existing data."""
-        for name in LOAD_ORDER:
-            if not self._exists(self.path(name)):
-                schema, _ = TABLES[name]
-                self._write(name, self.spark.createDataFrame([], schema), "overwrite")
+        """Make the root folder; a table folder appears with its first rows,
+        and until then the table reads as empty with its fixed schema."""
+        jvm = self.spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.root)
+        hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(hpath)
         return self
 
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
@@ -56,11 +64,26 @@ class Warehouse:
         else:
             df.write.mode(mode).parquet(self.path(table))
 
+    def _snapshot(self, name: str) -> DataFrame | None:
+        if self.base is None:
+            return None
+        schema, _ = TABLES[name]
+        return self.spark.read.schema(schema).parquet(f"{self.base}/{name}.parquet")
+
+    def _own(self, name: str) -> DataFrame:
+        schema, _ = TABLES[name]
+        if name == "tracks_played":
+            schema = T.StructType(schema.fields + [T.StructField(self.PARTITION, T.DateType())])
+        if not self._exists(self.path(name)):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     def table(self, name: str) -> DataFrame:
         """A table with exactly its warehouse columns, read afresh."""
         schema, _ = TABLES[name]
-        df = self.spark.read.parquet(self.path(name))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        df = self._own(name).select(*schema.fieldNames())
+        snap = self._snapshot(name)
+        return df if snap is None else snap.unionByName(df)
 
     def plays_since(self, first_date) -> DataFrame:
         """Plays on or after a date, plus those without a time; prunes partitions.
@@ -68,10 +91,16 @@ class Warehouse:
         Every key embeds its wall-clock time, so a key of a later date can only
         sit in a later partition, or in the partition of rows without a time.
         """
-        df = self.spark.read.parquet(self.path("tracks_played"))
+        df = self._own("tracks_played")
         part = F.col(self.PARTITION)
         df = df.where((part >= F.lit(first_date).cast("date")) | part.isNull())
-        return df.select("unique_id", "track_id", "time_played")
+        df = df.select("unique_id", "track_id", "time_played")
+        snap = self._snapshot("tracks_played")
+        if snap is None:
+            return df
+        # the snapshot is not partitioned; the bound still skips row groups by their statistics
+        bound = F.lit(first_date).cast("date").cast("timestamp_ntz")
+        return snap.where((F.col("time_played") >= bound) | F.col("time_played").isNull()).unionByName(df)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in LOAD_ORDER}
