@@ -54,9 +54,9 @@ def fill_forward(sliced: DataFrame, order: list[str], marker: Column, out: str)
     marked = sliced.withColumn("_mark", marker)
     w = _in_slice(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = marked.withColumn(out, F.last("_mark", ignorenulls=True).over(w))
-    last = marked.where(F.col("_mark").isNotNull()).groupBy(SLICE).agg(
-        F.max_by("_mark", F.struct(*order)).alias("_slice_last")
-    )
+    # every slice gets a row, also one without marks, so its rows still inherit
+    marked_order = F.when(F.col("_mark").isNotNull(), F.struct(*order))
+    last = marked.groupBy(SLICE).agg(F.max_by("_mark", marked_order).alias("_slice_last"))
     before = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carry = last.select(SLICE, F.last("_slice_last", ignorenulls=True).over(before).alias("_carry"))
     joined = within.join(F.broadcast(carry), SLICE, "left")
