@@ -242,7 +242,8 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: items, and new plays and tracks it brings when pages load in order."""
     t = read_tables(spark, data_dir)
-    pages = recent_pages(spark, data_dir).dropDuplicates(["batch_id"])
+    # project before dropping page copies, so only two small columns are shuffled
+    pages = recent_pages(spark, data_dir).select("batch_id", F.size("items").alias("_n")).dropDuplicates(["batch_id"])
     items = flatten_items(recent_pages(spark, data_dir), distinct=False)
     plays = valid_rows("tracks_played", items).groupBy("unique_id").agg(F.min("batch_id").alias("batch_id"))
     plays = plays.join(t["tracks_played"].select("unique_id"), "unique_id", "left_anti")
@@ -250,7 +251,7 @@ def batch_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     tracks = tracks.join(t["tracks"].select("track_id"), "track_id", "left_anti")
     new_plays = plays.groupBy("batch_id").agg(F.count("*").alias("new_plays"))
     new_tracks = tracks.groupBy("batch_id").agg(F.count("*").alias("new_tracks"))
-    base = pages.select("batch_id", F.size("items").cast("int").alias("items"))
+    base = pages.select("batch_id", F.col("_n").cast("int").alias("items"))
     out = base.join(new_plays, "batch_id", "left").join(new_tracks, "batch_id", "left")
     return out.select(
         "batch_id",
@@ -269,7 +270,7 @@ def page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     firsts = plays.where(F.col("unique_id").isNotNull()).groupBy("unique_id").agg(F.min("batch_id").alias("batch_id"))
     fresh = firsts.groupBy("batch_id").agg(F.count("*").alias("fresh"))
-    pages = recent_pages(spark, data_dir).dropDuplicates(["batch_id"]).select("batch_id")
+    pages = recent_pages(spark, data_dir).select("batch_id").distinct()
     out = pages.join(per_page, "batch_id", "left").join(fresh, "batch_id", "left")
     items_n = F.coalesce("items", F.lit(0))
     invalid = F.coalesce("invalid", F.lit(0))

@@ -3,7 +3,7 @@ probabilities, collaboration components, taste clusters and a forecast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.operators.graph import connected_components, stationary_scores
@@ -51,16 +51,18 @@ def artist_collab_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def taste_clusters(spark: SparkSession, data_dir: str, min_transitions: int = 2) -> DataFrame:
+def taste_clusters(spark: SparkSession, data_dir: str, k: int = 3, min_transitions: int = 2) -> DataFrame:
     """Tracks grouped by how they are listened to together within sessions.
 
     Consecutive plays of a session link two tracks, weighted by how often they
     follow each other in either direction.  The weight is normalized by both
     tracks' total link weight (w / sqrt(deg u * deg v)), so a track played
-    everywhere does not attract every other track.  Each track keeps its
-    strongest link seen at least ``min_transitions`` times, and the
-    components of those links are the clusters; ``cluster_id`` is the
-    smallest track id of the cluster.  Unlinked tracks stand alone.
+    everywhere does not attract every other track.  Two tracks are joined
+    when each is among the other's ``k`` strongest links (seen at least
+    ``min_transitions`` times): this mutual nearest-neighbour graph does not
+    chain unrelated tracks through popular ones.  Its connected components are
+    the clusters; ``cluster_id`` is the smallest track id of the cluster, and
+    unlinked tracks stand alone.
     """
     t = read_tables(spark, data_dir)
     pairs = transitions(t["tracks_played"]).where(F.col("from_track_id") != F.col("to_track_id"))
@@ -76,9 +78,12 @@ def taste_clusters(spark: SparkSession, data_dir: str, min_transitions: int = 2)
         .where(F.col("w") >= min_transitions)
         .select("src", "dst", (F.col("w") / F.sqrt(F.col("deg") * F.col("deg_dst"))).alias("s"))
     )
-    strongest = scored.groupBy("src").agg(F.max_by("dst", F.struct("s", (-F.hash("dst")).alias("h"), "dst")).alias("dst"))
+    # a node's links are bounded by the number of tracks; the window keeps its k strongest
+    rank = F.row_number().over(Window.partitionBy("src").orderBy(F.col("s").desc(), F.col("dst")))
+    top = scored.withColumn("_r", rank).where(F.col("_r") <= k).select("src", "dst")
+    mutual = top.join(top.select(F.col("src").alias("dst"), F.col("dst").alias("src")), ["src", "dst"])
     nodes = timed_plays(t["tracks_played"]).select(F.col("track_id").alias("id")).distinct()
-    comp = connected_components(nodes, strongest)
+    comp = connected_components(nodes, mutual.where(F.col("src") < F.col("dst")))
     sizes = comp.groupBy("component").agg(F.count("*").alias("cluster_size"))
     named = comp.join(sizes, "component").join(
         t["tracks"].select(F.col("track_id").alias("id"), "track_name", "artist_id"), "id", "left"
