@@ -18,7 +18,7 @@ from playlog.operators.dedup import keep_first
 from playlog.operators.normalize import ORDER, extract_albums, extract_plays, flatten_items
 from playlog.operators.sequence import previous, slice_in_order
 from playlog.operators.validate import valid_rows
-from playlog.plans.pages import items_of, recent_pages, response_log
+from playlog.plans.pages import CHECKED_CTE, ITEMS_CTE, items_of, recent_pages, response_log
 from playlog.schemas import TABLES
 from playlog.sources.pages import response_pages
 from playlog.sources.warehouse import read_tables
@@ -282,3 +282,125 @@ def page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         (items_n - invalid - fresh_n).cast("long").alias("seen"),
         fresh_n.cast("long").alias("fresh"),
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above return, over the same tables
+# registered as views under their names; the tests compare the two.
+
+NAME_COLLISIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{entity}' AS entity, {name} AS name, count(DISTINCT {key}) AS ids FROM {table}
+WHERE {name} IS NOT NULL GROUP BY {name} HAVING count(DISTINCT {key}) >= 2"""
+    for entity, table, key, name in [
+        ("artist", "artists", "artist_id", "artist_name"),
+        ("album", "albums", "album_id", "album_name"),
+        ("track", "tracks", "track_id", "track_name"),
+    ]
+)
+
+DANGLING_REFERENCES_SQL = " UNION ALL ".join(
+    f"""SELECT '{source}' AS source_table, s.{key} AS source_key, '{ref}' AS ref_column, s.{ref} AS ref_id
+FROM {source} s WHERE s.{ref} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{tkey} = s.{ref})"""
+    for source, key, ref, target, tkey in REFERENCES
+)
+
+
+def _integrity_sql(table: str, key: str, texts: list[str], refs: list[tuple[str, str, str]], extra_null: str = "") -> str:
+    long = " OR ".join(f"length({c}) > 255" for c in texts)
+    dangling = " OR ".join(
+        f"({ref} IS NOT NULL AND {ref} NOT IN (SELECT {tkey} FROM {target} WHERE {tkey} IS NOT NULL))"
+        for ref, target, tkey in refs
+    )
+    return f"""SELECT '{table}' AS table_name, count(*) AS rows,
+  count(*) FILTER (WHERE {key} IS NULL{extra_null}) AS null_keys,
+  (SELECT count(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS duplicate_keys,
+  count(*) FILTER (WHERE {long}) AS too_long,
+  {f"count(*) FILTER (WHERE {dangling})" if refs else "CAST(0 AS BIGINT)"} AS dangling
+FROM {table}"""
+
+
+WAREHOUSE_INTEGRITY_SQL = " UNION ALL ".join(
+    [
+        _integrity_sql("albums", "album_id", ["album_id", "album_name", "album_url", "artist_id"],
+                       [("artist_id", "artists", "artist_id")]),
+        _integrity_sql("artists", "artist_id", ["artist_id", "artist_name", "artist_url"], []),
+        _integrity_sql("tracks", "track_id", ["track_id", "track_name", "track_url", "album_id", "artist_id"],
+                       [("album_id", "albums", "album_id"), ("artist_id", "artists", "artist_id")]),
+        _integrity_sql("tracks_played", "unique_id", ["unique_id", "track_id"], [("track_id", "tracks", "track_id")],
+                       " OR track_id IS NULL"),
+    ]
+)
+
+PLAY_KEY_COLLISIONS_SQL = f"""WITH {ITEMS_CTE}
+SELECT unique_id, count(DISTINCT date_trunc('second', instant)) AS instants,
+       arg_min(played_at, (batch_id, item_pos)) AS first_played_at
+FROM ex WHERE unique_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT date_trunc('second', instant)) >= 2"""
+
+ALBUM_ARTIST_CONFLICTS_SQL = f"""WITH {ITEMS_CTE}
+SELECT album_id, list_sort(list_distinct(list(artist_id) FILTER (WHERE artist_id IS NOT NULL))) AS artist_ids,
+       (list(artist_id ORDER BY batch_id, item_pos))[1] AS kept_artist_id, count(*) AS items
+FROM ex WHERE album_id IS NOT NULL GROUP BY album_id HAVING count(DISTINCT artist_id) >= 2"""
+
+UNPARSEABLE_PLAY_TIMES_SQL = rf"""WITH {ITEMS_CTE}
+SELECT played_at, count(*) AS items,
+       CASE WHEN played_at IS NULL THEN 'null'
+            WHEN regexp_full_match(played_at, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?')
+                 AND TRY_CAST(played_at AS TIMESTAMP) IS NOT NULL THEN 'no_zone'
+            ELSE 'invalid' END AS reason
+FROM ex WHERE time_played IS NULL GROUP BY played_at"""
+
+DUPLICATE_PAGES_SQL = """
+SELECT 'recent_pages' AS source, batch_id, count(*) AS copies, count(DISTINCT r) = 1 AS identical
+FROM recent_pages r GROUP BY batch_id HAVING count(*) > 1
+UNION ALL
+SELECT 'response_log', batch_id, count(*), count(DISTINCT r) = 1
+FROM response_log r GROUP BY batch_id HAVING count(*) > 1"""
+
+FETCH_GAPS_SQL = f"""WITH {ITEMS_CTE},
+pi AS (SELECT batch_id, min(date_trunc('second', instant)) AS oldest, max(date_trunc('second', instant)) AS newest
+       FROM ex WHERE instant IS NOT NULL GROUP BY 1),
+o AS (SELECT *, lag(batch_id) OVER (ORDER BY batch_id) AS prev_batch_id,
+             lag(newest) OVER (ORDER BY batch_id) AS prev_newest FROM pi)
+SELECT batch_id, prev_batch_id, prev_newest AS gap_start, oldest AS gap_end,
+       CAST(epoch(oldest) - epoch(prev_newest) AS BIGINT) AS gap_seconds
+FROM o WHERE prev_batch_id IS NOT NULL AND oldest > prev_newest"""
+
+LATE_ITEMS_SQL = f"""WITH {CHECKED_CTE},
+v AS (SELECT * FROM chk WHERE r_plays IS NULL
+      QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY batch_id, item_pos) = 1)
+SELECT unique_id, date_trunc('second', instant) AS played_instant, batch_id AS first_batch_id,
+       fetched_at AS first_fetched_at,
+       CAST(floor((epoch_us(fetched_at) - epoch_us(date_trunc('second', instant))) / 1000000) AS BIGINT) AS delay_seconds
+FROM v WHERE epoch_us(fetched_at) - epoch_us(date_trunc('second', instant)) > 86400000000"""
+
+PAGE_OVERLAP_SQL = f"""WITH {ITEMS_CTE},
+f AS (SELECT unique_id, min(batch_id) AS batch_id FROM ex WHERE unique_id IS NOT NULL GROUP BY 1),
+per AS (SELECT batch_id, count(*) AS n, count(*) FILTER (WHERE unique_id IS NULL) AS bad FROM ex GROUP BY 1),
+fr AS (SELECT batch_id, count(*) AS fresh FROM f GROUP BY 1)
+SELECT pg.batch_id, CAST(coalesce(per.n, 0) AS INTEGER) AS items, coalesce(per.bad, 0) AS invalid,
+       coalesce(per.n, 0) - coalesce(per.bad, 0) - coalesce(fr.fresh, 0) AS seen, coalesce(fr.fresh, 0) AS fresh
+FROM pg LEFT JOIN per ON per.batch_id = pg.batch_id LEFT JOIN fr ON fr.batch_id = pg.batch_id"""
+
+BATCH_CONTRIBUTION_SQL = f"""WITH {CHECKED_CTE},
+np AS (SELECT unique_id, min(batch_id) AS b FROM chk WHERE r_plays IS NULL GROUP BY 1),
+np2 AS (SELECT b, count(*) AS n FROM np WHERE unique_id NOT IN (SELECT unique_id FROM tracks_played) GROUP BY 1),
+nt AS (SELECT track_id, min(batch_id) AS b FROM chk WHERE r_tracks IS NULL GROUP BY 1),
+nt2 AS (SELECT b, count(*) AS n FROM nt
+        WHERE track_id NOT IN (SELECT track_id FROM tracks WHERE track_id IS NOT NULL) GROUP BY 1)
+SELECT pg.batch_id, CAST(len(pg.items) AS INTEGER) AS items, coalesce(np2.n, 0) AS new_plays,
+       coalesce(nt2.n, 0) AS new_tracks
+FROM pg LEFT JOIN np2 ON np2.b = pg.batch_id LEFT JOIN nt2 ON nt2.b = pg.batch_id"""
+
+REFERENCE_SQL = {
+    "name_collisions": NAME_COLLISIONS_SQL,
+    "dangling_references": DANGLING_REFERENCES_SQL,
+    "warehouse_integrity": WAREHOUSE_INTEGRITY_SQL,
+    "play_key_collisions": PLAY_KEY_COLLISIONS_SQL,
+    "album_artist_conflicts": ALBUM_ARTIST_CONFLICTS_SQL,
+    "unparseable_play_times": UNPARSEABLE_PLAY_TIMES_SQL,
+    "duplicate_pages": DUPLICATE_PAGES_SQL,
+    "fetch_gaps": FETCH_GAPS_SQL,
+    "late_items": LATE_ITEMS_SQL,
+    "page_overlap": PAGE_OVERLAP_SQL,
+    "batch_contribution": BATCH_CONTRIBUTION_SQL,
+}

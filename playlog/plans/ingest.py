@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from playlog.functions.time import local_date
 from playlog.operators.load import SUMMARY, ingest, ingest_items, load_table, staged_rows
 from playlog.operators.normalize import flatten_items
-from playlog.plans.pages import recent_pages, response_log
+from playlog.plans.pages import REFERENCE_SQL as REFERENCE_PAGES_SQL
+from playlog.plans.pages import REJECTED_ROWS_SQL, recent_pages, response_log
 from playlog.schemas import LOAD_ORDER, PLAYS
 from playlog.session import work_path
 from playlog.sources.pages import parse_responses, response_pages
@@ -143,3 +144,51 @@ def jdbc_load(spark: SparkSession, data_dir: str, url: str | None = None, driver
         driver = driver or "org.apache.derby.jdbc.EmbeddedDriver"
     wh = JdbcWarehouse(spark, url, driver).restore(read_tables(spark, data_dir))
     return ingest(recent_pages(spark, data_dir), wh)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# What the loads append and report, stated over the given tables.
+
+
+def _appended_sql(table: str, key: str) -> str:
+    first = REFERENCE_PAGES_SQL[f"dedup_{'plays' if table == 'tracks_played' else table}"]
+    return f"SELECT * FROM ({first}) d WHERE d.{key} NOT IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL)"
+
+
+LOAD_ALBUMS_SQL = _appended_sql("albums", "album_id")
+LOAD_ARTISTS_SQL = _appended_sql("artists", "artist_id")
+LOAD_TRACKS_SQL = _appended_sql("tracks", "track_id")
+LOAD_PLAYS_SQL = _appended_sql("tracks_played", "unique_id")
+
+_REJECTED_COUNTS = f"SELECT table_name, count(*) AS n FROM ({REJECTED_ROWS_SQL}) GROUP BY 1"
+
+INGEST_BATCH_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows_added,
+  coalesce((SELECT n FROM ({_REJECTED_COUNTS}) r WHERE r.table_name = '{t}'), 0) AS rows_rejected"""
+    for t, sql in [
+        ("albums", LOAD_ALBUMS_SQL),
+        ("artists", LOAD_ARTISTS_SQL),
+        ("tracks", LOAD_TRACKS_SQL),
+        ("tracks_played", LOAD_PLAYS_SQL),
+    ]
+)
+
+STAGING_REPLACE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}_staging' AS table_name, (SELECT count(*) FROM ({REFERENCE_PAGES_SQL[q]})) AS row_count"
+    for t, q in [
+        ("albums", "dedup_albums"),
+        ("artists", "dedup_artists"),
+        ("tracks", "dedup_tracks"),
+        ("tracks_played", "dedup_plays"),
+    ]
+)
+
+REFERENCE_SQL = {
+    "load_albums": LOAD_ALBUMS_SQL,
+    "load_artists": LOAD_ARTISTS_SQL,
+    "load_tracks": LOAD_TRACKS_SQL,
+    "load_plays": LOAD_PLAYS_SQL,
+    "ingest_batch": INGEST_BATCH_SQL,
+    "jdbc_load": INGEST_BATCH_SQL,
+    "staging_replace": STAGING_REPLACE_SQL,
+}

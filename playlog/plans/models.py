@@ -135,3 +135,16 @@ def listening_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, w
         F.col("mean_ms").cast("long").alias("mean_ms"),
         F.col("weeks_used").cast("int").alias("weeks_used"),
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+NEXT_TRACK_MODEL_SQL = """
+WITH p AS (SELECT * FROM tracks_played WHERE time_played IS NOT NULL),
+o AS (SELECT *, lag(time_played) OVER w AS prev_time, lag(track_id) OVER w AS prev_track
+      FROM p WINDOW w AS (ORDER BY time_played, unique_id)),
+t AS (SELECT prev_track AS from_track_id, track_id AS to_track_id, count(*) AS n
+      FROM o WHERE prev_time IS NOT NULL AND time_played <= prev_time + INTERVAL 1800 SECOND GROUP BY 1, 2)
+SELECT from_track_id, to_track_id, n / sum(n) OVER (PARTITION BY from_track_id) AS probability FROM t"""
+
+REFERENCE_SQL = {"next_track_model": NEXT_TRACK_MODEL_SQL}

@@ -105,3 +105,131 @@ def corrupt_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved responses whose body is null or not a JSON object, once per batch."""
     parsed = parse_responses(response_log(spark, data_dir)).where("corrupt")
     return parsed.select("batch_id", "fetched_at", "status", "reason").dropDuplicates(["batch_id"])
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above return, over the same tables
+# registered as views under their names; the tests compare the two.
+
+ITEMS_CTE = r"""
+pg AS (SELECT DISTINCT ON (batch_id) * FROM recent_pages),
+it AS (
+  SELECT batch_id, fetched_at, CAST(unnest(generate_series(0, len(items) - 1)) AS INTEGER) AS item_pos,
+         unnest(items) AS item
+  FROM pg),
+fl AS (
+  SELECT batch_id, item_pos, fetched_at, item.played_at AS played_at,
+         item.track.id AS track_id, item.track.name AS track_name, item.track.duration_ms AS duration_ms,
+         item.track.external_urls.web AS track_url, item.track.album.id AS album_id,
+         item.track.album.name AS album_name, item.track.album.release_date AS release_date_raw,
+         item.track.album.release_date_precision AS precision_raw,
+         item.track.album.external_urls.web AS album_url, item.track.album.artists[1].id AS album_artist_id,
+         item.track.artists[1].id AS artist_id, item.track.artists[1].name AS artist_name,
+         item.track.artists[1].external_urls.web AS artist_url,
+         CASE WHEN regexp_full_match(item.played_at,
+                   '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+              THEN TRY_CAST(item.played_at AS TIMESTAMPTZ) END AS instant
+  FROM it),
+pl AS (SELECT *, date_trunc('second', timezone('US/Eastern', instant)) AS time_played FROM fl),
+items AS (
+  SELECT *, track_id || '|' || CAST(epoch(time_played) AS BIGINT) AS unique_id,
+         CASE lower(precision_raw) WHEN 'day' THEN release_date_raw
+              WHEN 'month' THEN release_date_raw || '-01' WHEN 'year' THEN release_date_raw || '-01-01' END AS padded,
+         CASE WHEN duration_ms BETWEEN -2147483648 AND 2147483647 THEN CAST(duration_ms AS INTEGER) END AS duration
+  FROM pl),
+ex AS (
+  SELECT *, CASE WHEN regexp_full_match(padded, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(padded AS DATE) END AS release_date
+  FROM items)"""
+
+EXPLODE_ITEMS_SQL = f"WITH {ITEMS_CTE} SELECT batch_id, item_pos, played_at, track_id FROM ex"
+
+EXTRACT_ALBUMS_SQL = f"""WITH {ITEMS_CTE}
+SELECT batch_id, item_pos, album_id, album_name, release_date, album_url, artist_id FROM ex"""
+
+EXTRACT_ARTISTS_SQL = f"""WITH {ITEMS_CTE}
+SELECT batch_id, item_pos, artist_id, artist_name, artist_url FROM ex"""
+
+EXTRACT_TRACKS_SQL = f"""WITH {ITEMS_CTE}
+SELECT batch_id, item_pos, track_id, track_name, duration, track_url, album_id, album_artist_id AS artist_id FROM ex"""
+
+EXTRACT_PLAYS_SQL = f"""WITH {ITEMS_CTE}
+SELECT batch_id, item_pos, unique_id, track_id, time_played FROM ex"""
+
+RELEASE_DATES_SQL = f"""WITH {ITEMS_CTE}
+SELECT DISTINCT album_id, release_date_raw, precision_raw, release_date FROM ex WHERE album_id IS NOT NULL"""
+
+LOCAL_PLAY_TIMES_SQL = f"WITH {ITEMS_CTE} SELECT DISTINCT played_at, time_played FROM ex"
+
+PLAY_KEYS_SQL = f"WITH {ITEMS_CTE} SELECT DISTINCT track_id, played_at, unique_id FROM ex"
+
+_LONG = "length({}) > 255"
+
+
+def _too_long(*cols: str) -> str:
+    return " OR ".join(_LONG.format(c) for c in cols)
+
+
+CHECKED_CTE = f"""{ITEMS_CTE},
+chk AS (
+  SELECT *,
+    CASE WHEN album_id IS NULL THEN 'null_key'
+         WHEN {_too_long("album_id", "album_name", "album_url", "artist_id")} THEN 'too_long' END AS r_albums,
+    CASE WHEN artist_id IS NULL THEN 'null_key'
+         WHEN {_too_long("artist_id", "artist_name", "artist_url")} THEN 'too_long' END AS r_artists,
+    CASE WHEN track_id IS NULL THEN 'null_key'
+         WHEN {_too_long("track_id", "track_name", "track_url", "album_id", "album_artist_id")} THEN 'too_long'
+         WHEN duration_ms IS NOT NULL AND duration IS NULL THEN 'bad_duration' END AS r_tracks,
+    CASE WHEN unique_id IS NULL OR track_id IS NULL THEN 'null_key'
+         WHEN {_too_long("unique_id", "track_id")} THEN 'too_long' END AS r_plays
+  FROM ex)"""
+
+REJECTED_ROWS_SQL = f"""WITH {CHECKED_CTE}
+SELECT 'albums' AS table_name, batch_id, item_pos, r_albums AS reason FROM chk WHERE r_albums IS NOT NULL
+UNION ALL SELECT 'artists', batch_id, item_pos, r_artists FROM chk WHERE r_artists IS NOT NULL
+UNION ALL SELECT 'tracks', batch_id, item_pos, r_tracks FROM chk WHERE r_tracks IS NOT NULL
+UNION ALL SELECT 'tracks_played', batch_id, item_pos, r_plays FROM chk WHERE r_plays IS NOT NULL"""
+
+
+def _first_valid(cols: str, key: str, reason: str) -> str:
+    return f"""WITH {CHECKED_CTE}
+SELECT {cols} FROM chk WHERE {reason} IS NULL
+QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY batch_id, item_pos) = 1"""
+
+
+DEDUP_ALBUMS_SQL = _first_valid("album_id, album_name, release_date, album_url, artist_id", "album_id", "r_albums")
+DEDUP_ARTISTS_SQL = _first_valid("artist_id, artist_name, artist_url", "artist_id", "r_artists")
+DEDUP_TRACKS_SQL = _first_valid(
+    "track_id, track_name, duration, track_url, album_id, album_artist_id AS artist_id", "track_id", "r_tracks"
+)
+DEDUP_PLAYS_SQL = _first_valid("unique_id, track_id, time_played", "unique_id", "r_plays")
+
+READ_PAGES_SQL = """
+SELECT batch_id,
+       CASE WHEN body IS NULL OR NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN NULL
+            WHEN json_type(body, '$.items') = 'ARRAY' THEN CAST(json_array_length(body, '$.items') AS INTEGER)
+            ELSE 0 END AS item_count,
+       body IS NULL OR NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' AS corrupt
+FROM response_log"""
+
+CORRUPT_RESPONSES_SQL = """
+SELECT DISTINCT batch_id, fetched_at, status, CASE WHEN body IS NULL THEN 'null_body' ELSE 'malformed' END AS reason
+FROM response_log
+WHERE body IS NULL OR NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT'"""
+
+REFERENCE_SQL = {
+    "explode_items": EXPLODE_ITEMS_SQL,
+    "extract_albums": EXTRACT_ALBUMS_SQL,
+    "extract_artists": EXTRACT_ARTISTS_SQL,
+    "extract_tracks": EXTRACT_TRACKS_SQL,
+    "extract_plays": EXTRACT_PLAYS_SQL,
+    "release_dates": RELEASE_DATES_SQL,
+    "local_play_times": LOCAL_PLAY_TIMES_SQL,
+    "play_keys": PLAY_KEYS_SQL,
+    "rejected_rows": REJECTED_ROWS_SQL,
+    "dedup_albums": DEDUP_ALBUMS_SQL,
+    "dedup_artists": DEDUP_ARTISTS_SQL,
+    "dedup_tracks": DEDUP_TRACKS_SQL,
+    "dedup_plays": DEDUP_PLAYS_SQL,
+    "read_pages": READ_PAGES_SQL,
+    "corrupt_responses": CORRUPT_RESPONSES_SQL,
+}

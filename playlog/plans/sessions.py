@@ -107,3 +107,46 @@ def track_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listening_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks(read_tables(spark, data_dir)["tracks_played"])
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of what the jobs above return (a single global window
+# is fine for a check on small tables); the tests compare the two.
+
+_ORDERED = """
+p AS (SELECT * FROM tracks_played WHERE time_played IS NOT NULL),
+o AS (SELECT *, lag(time_played) OVER w AS prev_time, lag(track_id) OVER w AS prev_track
+      FROM p WINDOW w AS (ORDER BY time_played, unique_id))"""
+
+LISTENING_SESSIONS_SQL = f"""WITH {_ORDERED},
+s AS (SELECT *, sum(CASE WHEN prev_time IS NULL OR time_played > prev_time + INTERVAL 1800 SECOND THEN 1 ELSE 0 END)
+        OVER (ORDER BY time_played, unique_id ROWS UNBOUNDED PRECEDING) AS sid FROM o)
+SELECT min(time_played) AS session_start, max(time_played) AS session_end, count(*) AS plays,
+       count(DISTINCT track_id) AS distinct_tracks
+FROM s GROUP BY sid"""
+
+REPEAT_RUNS_SQL = f"""WITH {_ORDERED},
+r AS (SELECT *, sum(CASE WHEN prev_track IS NULL OR prev_track <> track_id THEN 1 ELSE 0 END)
+        OVER (ORDER BY time_played, unique_id ROWS UNBOUNDED PRECEDING) AS rid FROM o)
+SELECT any_value(track_id) AS track_id, min(time_played) AS run_start, max(time_played) AS run_end,
+       count(*) AS run_length
+FROM r GROUP BY rid HAVING count(*) >= 2"""
+
+TRACK_TRANSITIONS_SQL = f"""WITH {_ORDERED}
+SELECT prev_track AS from_track_id, track_id AS to_track_id, count(*) AS transitions
+FROM o WHERE prev_time IS NOT NULL AND time_played <= prev_time + INTERVAL 1800 SECOND
+GROUP BY 1, 2"""
+
+LISTENING_STREAKS_SQL = """
+WITH d AS (SELECT CAST(time_played AS DATE) AS day, count(*) AS plays
+           FROM tracks_played WHERE time_played IS NOT NULL GROUP BY 1),
+g AS (SELECT *, day - CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS grp FROM d)
+SELECT min(day) AS streak_start, max(day) AS streak_end, count(*) AS days, CAST(sum(plays) AS BIGINT) AS plays
+FROM g GROUP BY grp"""
+
+REFERENCE_SQL = {
+    "listening_sessions": LISTENING_SESSIONS_SQL,
+    "repeat_runs": REPEAT_RUNS_SQL,
+    "track_transitions": TRACK_TRANSITIONS_SQL,
+    "listening_streaks": LISTENING_STREAKS_SQL,
+}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.plans.ingest import working_warehouse
+from playlog.plans.pages import CHECKED_CTE
 from playlog.schemas import LOAD_ORDER
 from playlog.session import work_path
 from playlog.streaming.ingest import start_ingest_stream
@@ -47,3 +48,22 @@ def stream_daily_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     return running_totals(spark, state, ["play_date"]).select("play_date", "plays", F.col("listened_ms"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# The totals once the whole table has streamed in equal these batch statements.
+
+_FIRST_VALID_PLAYS = f"""WITH {CHECKED_CTE}
+SELECT unique_id, track_id, time_played, duration_ms FROM chk WHERE r_plays IS NULL
+QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY batch_id, item_pos) = 1"""
+
+STREAM_TRACK_COUNTS_SQL = f"SELECT track_id, count(*) AS plays FROM ({_FIRST_VALID_PLAYS}) GROUP BY 1"
+
+STREAM_DAILY_LISTENING_SQL = f"""SELECT CAST(time_played AS DATE) AS play_date, count(*) AS plays,
+       CAST(coalesce(sum(duration_ms), 0) AS BIGINT) AS listened_ms
+FROM ({_FIRST_VALID_PLAYS}) GROUP BY 1"""
+
+REFERENCE_SQL = {
+    "stream_track_counts": STREAM_TRACK_COUNTS_SQL,
+    "stream_daily_listening": STREAM_DAILY_LISTENING_SQL,
+}

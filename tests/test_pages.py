@@ -11,36 +11,12 @@ from playlog.operators.normalize import flatten_items
 from playlog.plans import pages
 from tests.helpers import assert_same, duck, duck_rows, spark_rows
 
-ITEMS_SQL = """
-WITH p AS (SELECT DISTINCT ON (batch_id) * FROM recent_pages),
-i AS (SELECT batch_id, unnest(generate_series(0, len(items) - 1)) AS item_pos, unnest(items) AS item FROM p)
-SELECT batch_id, CAST(item_pos AS INTEGER) AS item_pos, item.played_at AS played_at, item.track.id AS track_id
-FROM i"""
-
-DEDUP_PLAYS_SQL = """
-WITH p AS (SELECT DISTINCT ON (batch_id) * FROM recent_pages),
-i AS (SELECT batch_id, unnest(generate_series(0, len(items) - 1)) AS item_pos, unnest(items) AS item FROM p),
-t AS (SELECT batch_id, item_pos, item.track.id AS track_id,
-        CASE WHEN regexp_full_match(item.played_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})')
-             THEN date_trunc('second', timezone('US/Eastern', TRY_CAST(item.played_at AS TIMESTAMPTZ))) END AS time_played
-      FROM i),
-k AS (SELECT *, track_id || '|' || CAST(epoch(time_played) AS BIGINT) AS unique_id FROM t),
-v AS (SELECT * FROM k WHERE unique_id IS NOT NULL AND track_id IS NOT NULL
-        AND length(unique_id) <= 255 AND length(track_id) <= 255)
-SELECT unique_id, arg_min(track_id, (batch_id, item_pos)) AS track_id, arg_min(time_played, (batch_id, item_pos)) AS time_played
-FROM v GROUP BY unique_id"""
-
-
-@pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_explode_items_matches_sql(spark, request, which):
-    d = request.getfixturevalue(which)
-    assert_same(spark_rows(pages.explode_items(spark, d)), duck_rows(duck(d), ITEMS_SQL))
-
-
+@pytest.mark.parametrize("name", sorted(pages.REFERENCE_SQL))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_dedup_plays_matches_sql(spark, request, which):
+def test_page_job_matches_sql(spark, request, name, which):
     d = request.getfixturevalue(which)
-    assert_same(spark_rows(pages.dedup_plays(spark, d)), duck_rows(duck(d), DEDUP_PLAYS_SQL))
+    actual = spark_rows(getattr(pages, name)(spark, d))
+    assert_same(actual, duck_rows(duck(d), pages.REFERENCE_SQL[name]))
 
 
 def test_local_times_and_keys_ignore_session_zone(spark):
