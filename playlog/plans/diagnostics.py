@@ -19,6 +19,7 @@ from playlog.operators.normalize import ORDER, extract_albums, extract_plays, fl
 from playlog.operators.sequence import previous, slice_in_order
 from playlog.operators.validate import valid_rows
 from playlog.plans.pages import CHECKED_CTE, ITEMS_CTE, items_of, recent_pages, response_log
+from playlog.plans.pages import REFERENCE_SQL as PAGE_SQL
 from playlog.schemas import TABLES
 from playlog.sources.pages import response_pages
 from playlog.sources.warehouse import read_tables
@@ -391,7 +392,28 @@ SELECT pg.batch_id, CAST(len(pg.items) AS INTEGER) AS items, coalesce(np2.n, 0)
        coalesce(nt2.n, 0) AS new_tracks
 FROM pg LEFT JOIN np2 ON np2.b = pg.batch_id LEFT JOIN nt2 ON nt2.b = pg.batch_id"""
 
+def _drift_sql(table: str, key: str, columns: list[str], incoming: str) -> str:
+    parts = [
+        f"""SELECT '{table}' AS table_name, s.{key} AS key, '{c}' AS column_name,
+  CAST(s.{c} AS VARCHAR) AS stored_value, CAST(i.{c} AS VARCHAR) AS incoming_value
+FROM {table} s JOIN ({incoming}) i ON i.{key} = s.{key} WHERE s.{c} IS DISTINCT FROM i.{c}"""
+        for c in columns
+    ]
+    return " UNION ALL ".join(parts)
+
+
+ATTRIBUTE_DRIFT_SQL = " UNION ALL ".join(
+    [
+        _drift_sql("artists", "artist_id", ["artist_name", "artist_url"], PAGE_SQL["dedup_artists"]),
+        _drift_sql("albums", "album_id", ["album_name", "release_date", "album_url", "artist_id"], PAGE_SQL["dedup_albums"]),
+        _drift_sql(
+            "tracks", "track_id", ["track_name", "duration", "track_url", "album_id", "artist_id"], PAGE_SQL["dedup_tracks"]
+        ),
+    ]
+)
+
 REFERENCE_SQL = {
+    "attribute_drift": ATTRIBUTE_DRIFT_SQL,
     "name_collisions": NAME_COLLISIONS_SQL,
     "dangling_references": DANGLING_REFERENCES_SQL,
     "warehouse_integrity": WAREHOUSE_INTEGRITY_SQL,

@@ -183,7 +183,11 @@ STAGING_REPLACE_SQL = " UNION ALL ".join(
     ]
 )
 
+WRITE_PLAYS_BY_DATE_SQL = """
+SELECT CAST(time_played AS DATE) AS play_date, count(*) AS row_count FROM tracks_played GROUP BY 1"""
+
 REFERENCE_SQL = {
+    "write_plays_by_date": WRITE_PLAYS_BY_DATE_SQL,
     "load_albums": LOAD_ALBUMS_SQL,
     "load_artists": LOAD_ARTISTS_SQL,
     "load_tracks": LOAD_TRACKS_SQL,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.plans.ingest import working_warehouse
+from playlog.plans.ingest import INGEST_BATCH_SQL, working_warehouse
 from playlog.plans.pages import CHECKED_CTE
 from playlog.schemas import LOAD_ORDER
 from playlog.session import work_path
@@ -63,7 +63,10 @@ STREAM_DAILY_LISTENING_SQL = f"""SELECT CAST(time_played AS DATE) AS play_date,
        CAST(coalesce(sum(duration_ms), 0) AS BIGINT) AS listened_ms
 FROM ({_FIRST_VALID_PLAYS}) GROUP BY 1"""
 
+INGEST_STREAM_SQL = f"SELECT table_name, rows_added FROM ({INGEST_BATCH_SQL})"
+
 REFERENCE_SQL = {
+    "ingest_stream": INGEST_STREAM_SQL,
     "stream_track_counts": STREAM_TRACK_COUNTS_SQL,
     "stream_daily_listening": STREAM_DAILY_LISTENING_SQL,
 }
