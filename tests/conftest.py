@@ -35,15 +35,16 @@ def odd(data_root) -> str:
 def spark():
     from playlog.session import build_session
 
-    scratch = tempfile.mkdtemp(prefix="playlog-tests-")
     session = build_session(
         "local[8]",
         **{
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": f"{scratch}/checkpoints",
+            # a zone far from US/Eastern and UTC: results must not depend on it
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
     )
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="playlog-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
