@@ -18,7 +18,8 @@ from playlog.operators.dedup import keep_first
 from playlog.operators.normalize import ORDER, extract_albums, extract_plays, flatten_items
 from playlog.operators.sequence import previous, slice_in_order
 from playlog.operators.validate import valid_rows
-from playlog.plans.pages import CHECKED_CTE, ITEMS_CTE, items_of, recent_pages, response_log
+from playlog.plans.pages import CHECKED_CTE, ITEMS_CTE, RESPONSE_ITEMS_CTE, checked_cte, items_of, recent_pages
+from playlog.plans.pages import response_log
 from playlog.plans.pages import REFERENCE_SQL as PAGE_SQL
 from playlog.schemas import TABLES
 from playlog.sources.pages import response_pages
@@ -412,7 +413,19 @@ ATTRIBUTE_DRIFT_SQL = " UNION ALL ".join(
     ]
 )
 
+def _valid_firsts(items_cte: str, source: str) -> str:
+    return f"""SELECT unique_id, '{source}' AS source, min(batch_id) AS first_batch_id
+FROM (WITH {checked_cte(items_cte)} SELECT * FROM chk WHERE r_plays IS NULL) GROUP BY unique_id"""
+
+
+SOURCE_RECONCILIATION_SQL = f"""
+WITH a AS ({_valid_firsts(ITEMS_CTE, "recent_pages")}), b AS ({_valid_firsts(RESPONSE_ITEMS_CTE, "response_log")})
+SELECT * FROM a WHERE unique_id NOT IN (SELECT unique_id FROM b)
+UNION ALL
+SELECT * FROM b WHERE unique_id NOT IN (SELECT unique_id FROM a)"""
+
 REFERENCE_SQL = {
+    "source_reconciliation": SOURCE_RECONCILIATION_SQL,
     "attribute_drift": ATTRIBUTE_DRIFT_SQL,
     "name_collisions": NAME_COLLISIONS_SQL,
     "dangling_references": DANGLING_REFERENCES_SQL,

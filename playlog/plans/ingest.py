@@ -13,8 +13,17 @@ from pyspark.sql import functions as F
 from playlog.functions.time import local_date
 from playlog.operators.load import SUMMARY, ingest, ingest_items, load_table, staged_rows
 from playlog.operators.normalize import flatten_items
-from playlog.plans.pages import REFERENCE_SQL as REFERENCE_PAGES_SQL
-from playlog.plans.pages import REJECTED_ROWS_SQL, recent_pages, response_log
+from playlog.plans.pages import (
+    BODY_IS_OBJECT,
+    BOTH_ITEMS_CTE,
+    CHECKED_CTE,
+    RESPONSE_ITEMS_CTE,
+    checked_cte,
+    first_valid_sql,
+    recent_pages,
+    rejected_sql,
+    response_log,
+)
 from playlog.schemas import LOAD_ORDER, PLAYS
 from playlog.session import work_path
 from playlog.sources.pages import parse_responses, response_pages
@@ -150,37 +159,48 @@ def jdbc_load(spark: SparkSession, data_dir: str, url: str | None = None, driver
 # What the loads append and report, stated over the given tables.
 
 
-def _appended_sql(table: str, key: str) -> str:
-    first = REFERENCE_PAGES_SQL[f"dedup_{'plays' if table == 'tracks_played' else table}"]
+_KEYS = {"albums": "album_id", "artists": "artist_id", "tracks": "track_id", "tracks_played": "unique_id"}
+
+
+def appended_sql(checked: str, table: str, against_given: bool = True) -> str:
+    """Rows the load appends to ``table``: first valid per key, key absent from the given table."""
+    first = first_valid_sql(checked, table)
+    if not against_given:
+        return first
+    key = _KEYS[table]
     return f"SELECT * FROM ({first}) d WHERE d.{key} NOT IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL)"
 
 
-LOAD_ALBUMS_SQL = _appended_sql("albums", "album_id")
-LOAD_ARTISTS_SQL = _appended_sql("artists", "artist_id")
-LOAD_TRACKS_SQL = _appended_sql("tracks", "track_id")
-LOAD_PLAYS_SQL = _appended_sql("tracks_played", "unique_id")
+def summary_sql(checked: str, against_given: bool = True) -> str:
+    """table_name, rows_added, rows_rejected of one load, in load order."""
+    rejected = f"SELECT table_name, count(*) AS n FROM ({rejected_sql(checked)}) GROUP BY 1"
+    return " UNION ALL ".join(
+        f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM ({appended_sql(checked, t, against_given)})) AS rows_added,
+  coalesce((SELECT n FROM ({rejected}) r WHERE r.table_name = '{t}'), 0) AS rows_rejected"""
+        for t in LOAD_ORDER
+    )
+
+
+LOAD_ALBUMS_SQL = appended_sql(CHECKED_CTE, "albums")
+LOAD_ARTISTS_SQL = appended_sql(CHECKED_CTE, "artists")
+LOAD_TRACKS_SQL = appended_sql(CHECKED_CTE, "tracks")
+LOAD_PLAYS_SQL = appended_sql(CHECKED_CTE, "tracks_played")
+
+INGEST_BATCH_SQL = summary_sql(CHECKED_CTE)
+
+INGEST_JSON_RESPONSES_SQL = f"""{summary_sql(checked_cte(RESPONSE_ITEMS_CTE))}
+UNION ALL
+SELECT 'corrupt', 0, count(DISTINCT batch_id) FROM response_log WHERE NOT ({BODY_IS_OBJECT})"""
 
-_REJECTED_COUNTS = f"SELECT table_name, count(*) AS n FROM ({REJECTED_ROWS_SQL}) GROUP BY 1"
+INGEST_BOTH_SOURCES_SQL = summary_sql(checked_cte(BOTH_ITEMS_CTE))
 
-INGEST_BATCH_SQL = " UNION ALL ".join(
-    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM ({sql})) AS rows_added,
-  coalesce((SELECT n FROM ({_REJECTED_COUNTS}) r WHERE r.table_name = '{t}'), 0) AS rows_rejected"""
-    for t, sql in [
-        ("albums", LOAD_ALBUMS_SQL),
-        ("artists", LOAD_ARTISTS_SQL),
-        ("tracks", LOAD_TRACKS_SQL),
-        ("tracks_played", LOAD_PLAYS_SQL),
-    ]
+REBUILD_WAREHOUSE_SQL = (
+    f"SELECT table_name, rows_added AS row_count FROM ({summary_sql(checked_cte(BOTH_ITEMS_CTE), False)})"
 )
 
 STAGING_REPLACE_SQL = " UNION ALL ".join(
-    f"SELECT '{t}_staging' AS table_name, (SELECT count(*) FROM ({REFERENCE_PAGES_SQL[q]})) AS row_count"
-    for t, q in [
-        ("albums", "dedup_albums"),
-        ("artists", "dedup_artists"),
-        ("tracks", "dedup_tracks"),
-        ("tracks_played", "dedup_plays"),
-    ]
+    f"SELECT '{t}_staging' AS table_name, (SELECT count(*) FROM ({first_valid_sql(CHECKED_CTE, t)})) AS row_count"
+    for t in LOAD_ORDER
 )
 
 WRITE_PLAYS_BY_DATE_SQL = """
@@ -193,6 +213,9 @@ REFERENCE_SQL = {
     "load_tracks": LOAD_TRACKS_SQL,
     "load_plays": LOAD_PLAYS_SQL,
     "ingest_batch": INGEST_BATCH_SQL,
+    "ingest_json_responses": INGEST_JSON_RESPONSES_SQL,
+    "ingest_both_sources": INGEST_BOTH_SOURCES_SQL,
+    "rebuild_warehouse": REBUILD_WAREHOUSE_SQL,
     "jdbc_load": INGEST_BATCH_SQL,
     "staging_replace": STAGING_REPLACE_SQL,
 }

@@ -111,13 +111,32 @@ def corrupt_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 # Plain SQL statements of what the jobs above return, over the same tables
 # registered as views under their names; the tests compare the two.
 
-ITEMS_CTE = r"""
-pg AS (SELECT DISTINCT ON (batch_id) * FROM recent_pages),
-it AS (
+RECENT_PAGES_SOURCE = "SELECT DISTINCT ON (batch_id) batch_id, fetched_at, items FROM recent_pages"
+
+# Raw bodies parsed with the item fields the load uses; corrupt bodies give no items.
+_BODY_STRUCTURE = (
+    '{"items": [{"played_at": "VARCHAR", "track": {"id": "VARCHAR", "name": "VARCHAR", "duration_ms": "BIGINT", '
+    '"external_urls": {"web": "VARCHAR"}, "artists": [{"id": "VARCHAR", "name": "VARCHAR", '
+    '"external_urls": {"web": "VARCHAR"}}], "album": {"id": "VARCHAR", "name": "VARCHAR", '
+    '"release_date": "VARCHAR", "release_date_precision": "VARCHAR", "external_urls": {"web": "VARCHAR"}, '
+    '"artists": [{"id": "VARCHAR"}]}}}]}'
+)
+BODY_IS_OBJECT = "body IS NOT NULL AND coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'"
+RESPONSE_PAGES_SOURCE = f"""SELECT DISTINCT ON (batch_id) batch_id, fetched_at,
+  CASE WHEN {BODY_IS_OBJECT} THEN from_json(body, '{_BODY_STRUCTURE}').items END AS items
+FROM response_log"""
+
+
+def flat_cte(source: str, prefix: str = "") -> str:
+    """CTEs ``<prefix>pg`` (pages), ``<prefix>it`` (items) and ``<prefix>fl`` (flat item fields)."""
+    p = prefix
+    return rf"""
+{p}pg AS ({source}),
+{p}it AS (
   SELECT batch_id, fetched_at, CAST(unnest(generate_series(0, len(items) - 1)) AS INTEGER) AS item_pos,
          unnest(items) AS item
-  FROM pg),
-fl AS (
+  FROM {p}pg),
+{p}fl AS (
   SELECT batch_id, item_pos, fetched_at, item.played_at AS played_at,
          item.track.id AS track_id, item.track.name AS track_name, item.track.duration_ms AS duration_ms,
          item.track.external_urls.web AS track_url, item.track.album.id AS album_id,
@@ -127,10 +146,15 @@ fl AS (
          item.track.artists[1].id AS artist_id, item.track.artists[1].name AS artist_name,
          item.track.artists[1].external_urls.web AS artist_url,
          CASE WHEN regexp_full_match(item.played_at,
-                   '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+                   '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})')
               THEN TRY_CAST(item.played_at AS TIMESTAMPTZ) END AS instant
-  FROM it),
-pl AS (SELECT *, date_trunc('second', timezone('US/Eastern', instant)) AS time_played FROM fl),
+  FROM {p}it)"""
+
+
+def derived_cte(flat: str = "fl") -> str:
+    """CTEs ``pl``, ``items`` and ``ex``: local time, play key, duration and release date."""
+    return rf"""
+pl AS (SELECT *, date_trunc('second', timezone('US/Eastern', instant)) AS time_played FROM {flat}),
 items AS (
   SELECT *, track_id || '|' || CAST(epoch(time_played) AS BIGINT) AS unique_id,
          CASE lower(precision_raw) WHEN 'day' THEN release_date_raw
@@ -138,9 +162,20 @@ items AS (
          CASE WHEN duration_ms BETWEEN -2147483648 AND 2147483647 THEN CAST(duration_ms AS INTEGER) END AS duration
   FROM pl),
 ex AS (
-  SELECT *, CASE WHEN regexp_full_match(padded, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(padded AS DATE) END AS release_date
+  SELECT *, CASE WHEN regexp_full_match(padded, '\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST(padded AS DATE) END AS release_date
   FROM items)"""
 
+
+ITEMS_CTE = flat_cte(RECENT_PAGES_SOURCE) + "," + derived_cte()
+RESPONSE_ITEMS_CTE = flat_cte(RESPONSE_PAGES_SOURCE) + "," + derived_cte()
+BOTH_ITEMS_CTE = (
+    flat_cte(RECENT_PAGES_SOURCE, "r_")
+    + ","
+    + flat_cte(RESPONSE_PAGES_SOURCE, "j_")
+    + ",\nfl AS (SELECT * FROM r_fl UNION ALL SELECT * FROM j_fl),"
+    + derived_cte()
+)
+
 EXPLODE_ITEMS_SQL = f"WITH {ITEMS_CTE} SELECT batch_id, item_pos, played_at, track_id FROM ex"
 
 EXTRACT_ALBUMS_SQL = f"""WITH {ITEMS_CTE}
@@ -169,7 +204,9 @@ def _too_long(*cols: str) -> str:
     return " OR ".join(_LONG.format(c) for c in cols)
 
 
-CHECKED_CTE = f"""{ITEMS_CTE},
+def checked_cte(items_cte: str) -> str:
+    """``items_cte`` plus ``chk``: the first failed check of each item per table (null when valid)."""
+    return f"""{items_cte},
 chk AS (
   SELECT *,
     CASE WHEN album_id IS NULL THEN 'null_key'
@@ -183,25 +220,42 @@ chk AS (
          WHEN {_too_long("unique_id", "track_id")} THEN 'too_long' END AS r_plays
   FROM ex)"""
 
-REJECTED_ROWS_SQL = f"""WITH {CHECKED_CTE}
+
+CHECKED_CTE = checked_cte(ITEMS_CTE)
+
+
+def rejected_sql(checked: str) -> str:
+    return f"""WITH {checked}
 SELECT 'albums' AS table_name, batch_id, item_pos, r_albums AS reason FROM chk WHERE r_albums IS NOT NULL
 UNION ALL SELECT 'artists', batch_id, item_pos, r_artists FROM chk WHERE r_artists IS NOT NULL
 UNION ALL SELECT 'tracks', batch_id, item_pos, r_tracks FROM chk WHERE r_tracks IS NOT NULL
 UNION ALL SELECT 'tracks_played', batch_id, item_pos, r_plays FROM chk WHERE r_plays IS NOT NULL"""
 
 
-def _first_valid(cols: str, key: str, reason: str) -> str:
-    return f"""WITH {CHECKED_CTE}
+REJECTED_ROWS_SQL = rejected_sql(CHECKED_CTE)
+
+
+# the warehouse columns and key of each table, as selected from ``chk``
+FIRST_VALID = {
+    "albums": ("album_id, album_name, release_date, album_url, artist_id", "album_id", "r_albums"),
+    "artists": ("artist_id, artist_name, artist_url", "artist_id", "r_artists"),
+    "tracks": ("track_id, track_name, duration, track_url, album_id, album_artist_id AS artist_id", "track_id", "r_tracks"),
+    "tracks_played": ("unique_id, track_id, time_played", "unique_id", "r_plays"),
+}
+
+
+def first_valid_sql(checked: str, table: str) -> str:
+    """The first valid row per key in (batch_id, item_pos) order."""
+    cols, key, reason = FIRST_VALID[table]
+    return f"""WITH {checked}
 SELECT {cols} FROM chk WHERE {reason} IS NULL
 QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY batch_id, item_pos) = 1"""
 
 
-DEDUP_ALBUMS_SQL = _first_valid("album_id, album_name, release_date, album_url, artist_id", "album_id", "r_albums")
-DEDUP_ARTISTS_SQL = _first_valid("artist_id, artist_name, artist_url", "artist_id", "r_artists")
-DEDUP_TRACKS_SQL = _first_valid(
-    "track_id, track_name, duration, track_url, album_id, album_artist_id AS artist_id", "track_id", "r_tracks"
-)
-DEDUP_PLAYS_SQL = _first_valid("unique_id, track_id, time_played", "unique_id", "r_plays")
+DEDUP_ALBUMS_SQL = first_valid_sql(CHECKED_CTE, "albums")
+DEDUP_ARTISTS_SQL = first_valid_sql(CHECKED_CTE, "artists")
+DEDUP_TRACKS_SQL = first_valid_sql(CHECKED_CTE, "tracks")
+DEDUP_PLAYS_SQL = first_valid_sql(CHECKED_CTE, "tracks_played")
 
 READ_PAGES_SQL = """
 SELECT batch_id,
