@@ -113,22 +113,3 @@ def stationary_scores(
             break
     norm.unpersist()
     return scores.select("id", "score")
-
-
-def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10) -> DataFrame:
-    """Weighted community labels: each node takes the label with the most edge
-    weight among its neighbours (ties: smallest label), for a fixed number of rounds.
-
-    ``edges`` is undirected with ``src``, ``dst`` and ``weight`` in both directions.
-    """
-    labels = nodes.select("id", F.col("id").alias("label"))
-    for round_no in range(1, rounds + 1):
-        votes = edges.join(labels.withColumnRenamed("id", "src"), "src").groupBy("dst", "label").agg(
-            F.sum("weight").alias("w")
-        )
-        best = votes.groupBy(F.col("dst").alias("id")).agg(
-            F.min(F.struct((-F.col("w")).alias("neg_w"), F.col("label"))).alias("_best")
-        )
-        new = labels.join(best, "id", "left").select("id", F.coalesce(F.col("_best.label"), F.col("label")).alias("label"))
-        labels = _materialize(new, round_no)
-    return labels
