@@ -37,7 +37,7 @@ def stream_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, state, plays_per_track, f"{state}/checkpoint", pattern="recent_pages.parquet"
     )
     q.awaitTermination()
-    return running_totals(spark, state, ["track_id"])
+    return running_totals(spark, state, ["track_id"], plays_per_track)
 
 
 def stream_daily_listening(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def stream_daily_listening(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, state, listening_per_day, f"{state}/checkpoint", pattern="recent_pages.parquet"
     )
     q.awaitTermination()
-    return running_totals(spark, state, ["play_date"]).select("play_date", "plays", F.col("listened_ms"))
+    return running_totals(spark, state, ["play_date"], listening_per_day).select("play_date", "plays", F.col("listened_ms"))
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

@@ -1,8 +1,9 @@
 """Running play totals over arriving pages, each play counted once.
 
 Each micro-batch keeps the valid plays (first per key in page order), drops
-those already seen in earlier micro-batches, and records the new ones and
-their per-group totals under its own epoch partition.  Rewriting one
+those already seen in earlier micro-batches (reading only the play dates the
+batch carries), and records the new ones and their per-group totals under
+its own epoch partition.  Rewriting one
 epoch's partition is idempotent, and the lookup of seen plays excludes the
 epoch being written, so a replayed micro-batch after a failure counts
 nothing twice.  Late plays are never dropped: they add to their own group
@@ -15,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from playlog.functions.time import EASTERN
@@ -37,16 +39,30 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
+def _write_epoch(df: DataFrame, path: str, epoch_id: int, *partitions: str) -> None:
     (
-        df.withColumn("epoch", F.lit(epoch_id))
+        df.withColumn("epoch", F.lit(epoch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
+        .partitionBy(*partitions, "epoch")
         .parquet(path)
     )
 
 
+# Plays seen so far; partitioned by play date (a key fixes its date, so a
+# micro-batch looks up only its own dates) and by the epoch that added them.
+SEEN = T.StructType(
+    [
+        T.StructField("unique_id", T.StringType()),
+        T.StructField("track_id", T.StringType()),
+        T.StructField("time_played", T.TimestampNTZType()),
+        T.StructField("duration_ms", T.LongType()),
+        T.StructField("play_date", T.DateType()),
+        T.StructField("epoch", T.LongType()),
+    ]
+)
+
+
 def start_play_totals(
     spark: SparkSession,
     pages_folder: str,
@@ -65,13 +81,20 @@ def start_play_totals(
     """
     seen_path, delta_path = f"{state}/plays", f"{state}/deltas"
 
+    def seen() -> DataFrame:
+        if not _exists(spark, seen_path):
+            return spark.createDataFrame([], SEEN)
+        return spark.read.schema(SEEN).parquet(seen_path)
+
     def update(batch: DataFrame, epoch_id: int) -> None:
-        plays = valid_plays_with_duration(batch, tz)
-        if _exists(spark, seen_path):
-            seen = spark.read.parquet(seen_path).where(F.col("epoch") < epoch_id).select("unique_id")
-            plays = plays.join(seen, "unique_id", "left_anti")
-        _write_epoch(plays, seen_path, epoch_id)
-        new = spark.read.parquet(seen_path).where(F.col("epoch") == epoch_id).drop("epoch")
+        plays = valid_plays_with_duration(batch, tz).withColumn("play_date", F.to_date("time_played"))
+        first = plays.agg(F.min("play_date")).first()[0]
+        if first is None:
+            return
+        earlier = seen().where((F.col("epoch") < epoch_id) & (F.col("play_date") >= F.lit(first)))
+        plays = plays.join(earlier.select("unique_id"), "unique_id", "left_anti")
+        _write_epoch(plays, seen_path, epoch_id, "play_date")
+        new = seen().where(F.col("epoch") == epoch_id).drop("epoch", "play_date")
         _write_epoch(by(new), delta_path, epoch_id)
 
     writer = page_stream(spark, pages_folder, pattern, max_files).writeStream.foreachBatch(update)
@@ -81,9 +104,15 @@ def start_play_totals(
     return writer.start()
 
 
-def running_totals(spark: SparkSession, state: str, keys: list[str]) -> DataFrame:
-    """Current totals: the sum of every epoch's deltas per group."""
-    deltas = spark.read.parquet(f"{state}/deltas").drop("epoch")
+def running_totals(
+    spark: SparkSession, state: str, keys: list[str], by: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Current totals: the sum of every epoch's deltas per group (empty before any play)."""
+    path = f"{state}/deltas"
+    if not _exists(spark, path):
+        empty = spark.createDataFrame([], SEEN).drop("epoch", "play_date")
+        return by(empty)
+    deltas = spark.read.parquet(path).drop("epoch")
     values = [c for c in deltas.columns if c not in keys]
     return deltas.groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in values])
 

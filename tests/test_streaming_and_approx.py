@@ -56,11 +56,16 @@ def test_running_counts_survive_restart(spark, sf001):
     for piece in pieces:
         piece.coalesce(1).write.mode("append").parquet(folder)
         start_play_totals(spark, folder, state, plays_per_track, f"{state}/checkpoint").awaitTermination()
-    got = dict(running_totals(spark, state, ["track_id"]).collect())
+    got = dict(running_totals(spark, state, ["track_id"], plays_per_track).collect())
     plays = pages.dedup_plays(spark, sf001).groupBy("track_id").count()
     assert got == dict(plays.collect())
 
 
+def test_totals_are_empty_before_any_play(spark):
+    state = work_path(spark, "t-empty-totals")
+    assert running_totals(spark, state, ["track_id"], plays_per_track).count() == 0
+
+
 def test_weekly_distinct_estimate_within_five_percent(spark, sf001):
     est = dict(approx.approx_weekly_distinct_tracks(spark, sf001).collect())
     p = pd.read_parquet(f"{sf001}/tracks_played.parquet")
