@@ -94,6 +94,7 @@ def stationary_scores(
     )
     scores = _materialize(scores, CHECKPOINT_EVERY)
     dangling = scores.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
+    held = None
     for round_no in range(1, max_rounds + 1):
         flow = norm.join(scores.select(F.col("id").alias("src"), "score"), "src").groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.col("p") * F.col("score")).alias("inflow")
@@ -108,6 +109,10 @@ def stationary_scores(
         new = _materialize(new, round_no)
         delta, dangling = new.agg(F.max("_delta"), F.sum(F.when(~F.col("has_out"), F.col("score")))).first()
         dangling = dangling or 0.0
+        # the new round is materialized, so the previous round's cached copy can go
+        if held is not None:
+            held.unpersist()
+        held = new
         scores = new.drop("_delta")
         if delta <= tol:
             break
