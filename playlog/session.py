@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
@@ -23,13 +23,7 @@ def build_session(master: str | None = None, app: str = "playlog", **conf: str)
     if master:
         builder = builder.master(master)
         if master.startswith("local"):
-            # One JVM: list partition folders on the driver rather than with a
-            # Spark job of one task per folder; clusters keep parallel listing.
-            conf = {
-                "spark.driver.memory": "8g",
-                "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
-                **conf,
-            }
+            conf = {"spark.driver.memory": "8g", **conf}
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
@@ -58,3 +52,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/playlog-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class WorkTables:
+    """Intermediate tables of one run, written as Parquet below the shared folder.
+
+    A written table cuts the lineage, survives lost executors and has a known
+    size, so Spark broadcasts it only when it is small.  ``drop`` deletes a
+    table this object wrote once nothing reads it any more.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = work_path(spark, name)
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def save(self, df: DataFrame, *sort: str) -> DataFrame:
+        path = f"{self.root}/{len(self._tables)}"
+        (df.sortWithinPartitions(*sort) if sort else df).write.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        self._tables.append((out, path))
+        return out
+
+    def drop(self, df: DataFrame) -> None:
+        written = next(path for table, path in self._tables if table is df)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(written)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
