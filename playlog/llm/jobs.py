@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm import langid, mixing, packing, pii, quality, simhash
+from playlog.llm import langid, mixing, neighbours, packing, pii, quality, simhash, tokens, warc
+from playlog.session import work_path
 
-#: Tokenizer of the packed sequences, a file in the folder that TOKENIZER_DIR names.
+#: Tokenizers of the packed sequences and of the token counts, files in the folder that TOKENIZER_DIR names.
 PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -70,3 +72,30 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     base = F.sha2(pii.listed(F.col("base_spans")), 256).alias("base_sha256")
     return found.select("doc_id", *counts, base, pii.listed(F.col("spans")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, among all others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(vectors, "vec_id % 50 = 0")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives and reports what their records say when read back."""
+    path = work_path(spark, "archives")
+    warc.write_pages(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    records = warc.read_archives(spark, path, payloads=False)
+    page = lambda urn: F.substring_index(urn, ":", -1).cast("long")
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        "target_uri",
+    )
+
+
+def section_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How many tokens each line of each document costs when the document is encoded as a whole."""
+    return tokens.section_tokens(_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
