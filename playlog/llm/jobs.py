@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm import langid, mixing, neighbours, packing, pii, quality, simhash, tokens, warc
+from playlog.llm import langid, mixing, neighbours, packing, passages, pii, quality, simhash, tokens, warc
 from playlog.session import work_path
 
 #: Tokenizers of the packed sequences and of the token counts, files in the folder that TOKENIZER_DIR names.
@@ -99,3 +99,8 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How many tokens each line of each document costs when the document is encoded as a whole."""
     return tokens.section_tokens(_documents(spark, data_dir), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares, changed words allowed, with another document."""
+    return passages.repeated_passages(_documents(spark, data_dir))
