@@ -10,6 +10,7 @@ some tables completes when rerun.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
@@ -36,14 +37,19 @@ def staged_rows(table: str, items: DataFrame, tz: str = EASTERN) -> DataFrame:
     return keep_first(valid, key).select(*schema.fieldNames())
 
 
+def date_ranges(plays: DataFrame, most: int = 60) -> list[tuple[dt.date, dt.date]]:
+    """The dates of some plays as at most ``most`` inclusive ranges; the smallest gaps are bridged first."""
+    days = sorted(r[0] for r in plays.select(F.to_date("time_played")).distinct().collect() if r[0] is not None)
+    gaps = sorted(range(1, len(days)), key=lambda i: days[i - 1] - days[i])[: most - 1]
+    cuts = sorted(i for i in gaps if (days[i] - days[i - 1]).days > 1)
+    return [(days[a], days[b - 1]) for a, b in zip([0, *cuts], [*cuts, len(days)]) if b > a]
+
+
 def _existing_keys(warehouse, table: str, batch: DataFrame) -> DataFrame:
     if table != "tracks_played":
         return warehouse.table(table)
     # A play key fixes its wall-clock date, so only the batch's dates are read.
-    first = batch.agg(F.min(F.to_date("time_played"))).first()[0]
-    if first is None:
-        return warehouse.table(table).where(F.col("time_played").isNotNull())
-    return warehouse.plays_since(first)
+    return warehouse.plays_on(date_ranges(batch))
 
 
 def load_table(items: DataFrame, warehouse, table: str, tz: str = EASTERN) -> tuple[DataFrame, int]:

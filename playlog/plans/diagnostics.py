@@ -173,9 +173,9 @@ def duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         full = spark.read.parquet(f"{data_dir}/{source}.parquet")
         repeated = full.groupBy("batch_id").count().where("count > 1")
         copies = full.join(repeated.select("batch_id"), "batch_id", "left_semi")
-        row_text = F.to_json(F.struct(*[F.col(c) for c in full.columns]))
+        row = F.struct(*[F.col(c) for c in full.columns])
         out = copies.groupBy("batch_id").agg(
-            F.count("*").alias("copies"), (F.count_distinct(F.xxhash64(row_text), row_text) == 1).alias("identical")
+            F.count("*").alias("copies"), (F.count_distinct(row) == 1).alias("identical")
         )
         parts.append(out.select(F.lit(source).alias("source"), "batch_id", "copies", "identical"))
     return reduce(DataFrame.unionByName, parts)

@@ -140,18 +140,22 @@ __all__ = [
 def jdbc_load(spark: SparkSession, data_dir: str, url: str | None = None, driver: str | None = None) -> DataFrame:
     """Load recent_pages into a warehouse kept over JDBC.
 
-    Without ``url`` the warehouse is an in-memory embedded Derby database that
-    lives inside this Spark process (a local session's executors share it),
-    seeded with the tables of ``data_dir``.
+    The database at ``url`` keeps what it holds.  Without ``url`` the warehouse
+    is an in-memory embedded Derby database that lives inside this Spark
+    process (a local session's executors share it), seeded with the tables of
+    ``data_dir``.
     """
     import uuid
 
     from playlog.sources.jdbc import JdbcWarehouse
 
-    if url is None:
+    embedded = url is None
+    if embedded:
         url = f"jdbc:derby:memory:playlog_{uuid.uuid4().hex[:12]};create=true"
         driver = driver or "org.apache.derby.jdbc.EmbeddedDriver"
-    wh = JdbcWarehouse(spark, url, driver).restore(read_tables(spark, data_dir))
+    wh = JdbcWarehouse(spark, url, driver)
+    if embedded:
+        wh.restore(read_tables(spark, data_dir))
     return ingest(recent_pages(spark, data_dir), wh)
 
 

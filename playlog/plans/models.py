@@ -3,7 +3,7 @@ probabilities, collaboration components, taste clusters and a forecast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.operators.graph import connected_components, stationary_scores
@@ -51,18 +51,16 @@ def artist_collab_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def taste_clusters(spark: SparkSession, data_dir: str, k: int = 3, min_transitions: int = 2) -> DataFrame:
+def taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks grouped by how they are listened to together within sessions.
 
     Consecutive plays of a session link two tracks, weighted by how often they
     follow each other in either direction.  The weight is normalized by both
     tracks' total link weight (w / sqrt(deg u * deg v)), so a track played
-    everywhere does not attract every other track.  Two tracks are joined
-    when each is among the other's ``k`` strongest links (seen at least
-    ``min_transitions`` times): this mutual nearest-neighbour graph does not
-    chain unrelated tracks through popular ones.  Its connected components are
-    the clusters; ``cluster_id`` is the smallest track id of the cluster, and
-    unlinked tracks stand alone.
+    everywhere does not attract every other track.  Every track joins the
+    track it is linked to most strongly (ties: the smallest id); tracks joined
+    directly or through others form a cluster.  ``cluster_id`` is the smallest
+    track id of the cluster; only tracks without any link stand alone.
     """
     t = read_tables(spark, data_dir)
     pairs = transitions(t["tracks_played"]).where(F.col("from_track_id") != F.col("to_track_id"))
@@ -75,15 +73,11 @@ def taste_clusters(spark: SparkSession, data_dir: str, k: int = 3, min_transitio
     scored = (
         w.join(deg, "src")
         .join(deg.select(F.col("src").alias("dst"), F.col("deg").alias("deg_dst")), "dst")
-        .where(F.col("w") >= min_transitions)
         .select("src", "dst", (F.col("w") / F.sqrt(F.col("deg") * F.col("deg_dst"))).alias("s"))
     )
-    # a node's links are bounded by the number of tracks; the window keeps its k strongest
-    rank = F.row_number().over(Window.partitionBy("src").orderBy(F.col("s").desc(), F.col("dst")))
-    top = scored.withColumn("_r", rank).where(F.col("_r") <= k).select("src", "dst")
-    mutual = top.join(top.select(F.col("src").alias("dst"), F.col("dst").alias("src")), ["src", "dst"])
+    strongest = scored.groupBy("src").agg(F.min(F.struct((-F.col("s")).alias("s"), "dst"))["dst"].alias("dst"))
     nodes = timed_plays(t["tracks_played"]).select(F.col("track_id").alias("id")).distinct()
-    comp = connected_components(nodes, mutual.where(F.col("src") < F.col("dst")))
+    comp = connected_components(nodes, strongest)
     sizes = comp.groupBy("component").agg(F.count("*").alias("cluster_size"))
     named = comp.join(sizes, "component").join(
         t["tracks"].select(F.col("track_id").alias("id"), "track_name", "artist_id"), "id", "left"
@@ -98,42 +92,40 @@ def taste_clusters(spark: SparkSession, data_dir: str, k: int = 3, min_transitio
     )
 
 
-def listening_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, weeks: int = 8) -> DataFrame:
-    """Next week's listening time from the weeks before ``as_of``.
+def listening_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, fade: float = 0.9) -> DataFrame:
+    """Listening time of the week after the one that holds ``as_of``.
 
-    Takes the ``weeks`` complete weeks before the week holding ``as_of``
-    (weeks without plays count as zero), fits a least-squares line through
-    their totals and extends it one week, floored at zero; the plain mean is
-    returned beside it.
+    Fits a least-squares line through the totals of all complete weeks before
+    that week, from the first play on (weeks without plays count as zero), and
+    extends it.  Each week weighs ``fade`` times the week after it.  The result
+    is floored at zero; the mean with the same weights is returned beside it.
     """
     t = read_tables(spark, data_dir)
     this_week = F.trunc(F.lit(as_of).cast("date"), "week")
-    plays = t["tracks_played"].where(F.col("time_played").isNotNull())
-    plays = plays.withColumn("week_start", week_start("time_played"))
-    window_start = F.date_sub(this_week, 7 * weeks)
-    plays = plays.where((F.col("week_start") >= window_start) & (F.col("week_start") < this_week))
-    per_track = plays.groupBy("week_start", "track_id").agg(F.count("*").alias("n"))
-    totals = with_tracks(per_track, t["tracks"].select("track_id", "duration")).groupBy("week_start").agg(
-        F.coalesce(F.sum(F.col("n") * F.col("duration")), F.lit(0)).cast("double").alias("ms")
+    weeks_ago = (F.datediff(this_week, week_start("time_played")) / 7).cast("long")
+    plays = t["tracks_played"].withColumn("x", -weeks_ago).where("x < 0")
+    totals = with_tracks(
+        plays.groupBy("x", "track_id").agg(F.count("*").alias("n")), t["tracks"].select("track_id", "duration")
     )
-    calendar = spark.range(weeks).select(
-        F.col("id").cast("double").alias("x"), F.date_add(window_start, (F.col("id") * 7).cast("int")).alias("week_start")
+    totals = totals.groupBy("x").agg(F.coalesce(F.sum(F.col("n") * F.col("duration")), F.lit(0)).cast("double").alias("y"))
+    first = plays.agg(F.min("x")).first()[0] or 0
+    series = spark.range(first, 0).withColumnRenamed("id", "x").join(totals, "x", "left").fillna(0.0, ["y"])
+    w, x, y = F.pow(F.lit(fade), -F.col("x")), F.col("x").cast("double"), F.col("y")
+    sums = series.agg(
+        *(F.sum(v).alias(k) for k, v in {"w": w, "wx": w * x, "wy": w * y, "wxx": w * x * x, "wxy": w * x * y}.items()),
+        F.count("*").cast("int").alias("weeks_used"),
     )
-    series = calendar.join(totals, "week_start", "left").select("x", F.coalesce("ms", F.lit(0.0)).alias("y"))
-    fit = series.agg(
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.avg("y").alias("mean_ms"),
-        F.count("*").alias("weeks_used"),
-    )
-    predicted = F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * F.lit(float(weeks)))
-    return fit.select(
-        this_week.alias("week_start"),
-        predicted.cast("long").alias("forecast_ms"),
-        floor_div(predicted.cast("long"), 3_600_000).alias("forecast_hours"),
-        (floor_div(predicted.cast("long"), 60_000) % 60).alias("forecast_minutes"),
-        F.col("mean_ms").cast("long").alias("mean_ms"),
-        F.col("weeks_used").cast("int").alias("weeks_used"),
+    spread = F.col("w") * F.col("wxx") - F.col("wx") * F.col("wx")
+    slope = F.when(spread > 1e-9, (F.col("w") * F.col("wxy") - F.col("wx") * F.col("wy")) / spread).otherwise(0.0)
+    mean = F.col("wy") / F.col("w")
+    predicted = F.greatest(F.lit(0.0), mean + slope * (1 - F.col("wx") / F.col("w"))).cast("long")
+    return sums.select(
+        F.date_add(this_week, 7).alias("week_start"),
+        predicted.alias("forecast_ms"),
+        floor_div(predicted, 3_600_000).alias("forecast_hours"),
+        (floor_div(predicted, 60_000) % 60).alias("forecast_minutes"),
+        mean.cast("long").alias("mean_ms"),
+        "weeks_used",
     )
 
 

@@ -103,11 +103,12 @@ def top_tracks(tables, as_of=REPORT_AS_OF, days=REPORT_DAYS, n=TOP, collation=No
     return top_n(counts, by, n)
 
 
-def top_albums(tables, as_of=REPORT_AS_OF, days=REPORT_DAYS, n=TOP) -> DataFrame:
+def top_albums(tables, as_of=REPORT_AS_OF, days=REPORT_DAYS, n=TOP, collation=None) -> DataFrame:
     plays = recent(tables["tracks_played"], as_of, days)
     joined = album_artist_counts(plays, tables["tracks"], tables["albums"], tables["artists"])
     by = ["album_name", "artist_name"]
-    return top_n(name_counts(joined, by), by, n)
+    counts = collated_counts(joined, by, collation) if collation else name_counts(joined, by)
+    return top_n(counts, by, n)
 
 
 def top_artists(tables, as_of=REPORT_AS_OF, days=REPORT_DAYS, n=TOP, collation=None) -> DataFrame:
@@ -147,25 +148,29 @@ def play_counts(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REP
     return name_counts(joined, ["track_name", "artist_name"])
 
 
-def weekly_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_tracks(read_tables(spark, data_dir))
+def weekly_top_tracks(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+    return top_tracks(read_tables(spark, data_dir), as_of, days)
 
 
-def weekly_top_albums(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_albums(read_tables(spark, data_dir))
+def weekly_top_albums(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+    return top_albums(read_tables(spark, data_dir), as_of, days)
 
 
-def weekly_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_artists(read_tables(spark, data_dir))
+def weekly_top_artists(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+    return top_artists(read_tables(spark, data_dir), as_of, days)
 
 
-def weekly_top_tracks_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_top_tracks_ci(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
     """Weekly top tracks with names compared regardless of case and accents."""
-    return top_tracks(read_tables(spark, data_dir), collation="UNICODE_CI_AI")
+    return top_tracks(read_tables(spark, data_dir), as_of, days, collation="UNICODE_CI_AI")
+
 
+def weekly_top_albums_ci(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+    return top_albums(read_tables(spark, data_dir), as_of, days, collation="UNICODE_CI_AI")
 
-def weekly_top_artists_ci(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_artists(read_tables(spark, data_dir), collation="UNICODE_CI_AI")
+
+def weekly_top_artists_ci(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+    return top_artists(read_tables(spark, data_dir), as_of, days, collation="UNICODE_CI_AI")
 
 
 def all_time_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,12 +414,6 @@ JOIN artists ar ON al.artist_id = ar.artist_id"""
 
 RECENT_PLAYS_SQL = f"SELECT tp.* FROM tracks_played tp WHERE {_WEEK}"
 
-WEEKLY_LISTENING_TIME_SQL = f"""
-SELECT CAST(floor(sum(tr.duration) / 3600000) % 24 AS BIGINT) AS hours,
-       CAST(floor(sum(tr.duration) / 60000) % 60 AS BIGINT) AS minutes
-FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id
-WHERE {_WEEK}"""
-
 LISTENING_TIME_UNWRAPPED_SQL = f"""
 SELECT CAST(sum(tr.duration) AS BIGINT) AS total_ms,
        CAST(floor(sum(tr.duration) / 3600000) AS BIGINT) AS hours,
@@ -426,21 +425,6 @@ PLAY_COUNTS_SQL = f"""
 SELECT tr.track_name, ar.artist_name, count(*) AS play_count
 {_TRACK_ROUTE} WHERE {_WEEK} GROUP BY 1, 2"""
 
-WEEKLY_TOP_TRACKS_SQL = f"""
-SELECT tr.track_name, ar.artist_name, count(*) AS play_count
-{_TRACK_ROUTE} WHERE {_WEEK} GROUP BY 1, 2
-ORDER BY play_count DESC, 1 ASC NULLS FIRST, 2 ASC NULLS FIRST LIMIT 10"""
-
-WEEKLY_TOP_ALBUMS_SQL = f"""
-SELECT al.album_name, ar.artist_name, count(*) AS play_count
-{_ALBUM_ROUTE} WHERE {_WEEK} GROUP BY 1, 2
-ORDER BY play_count DESC, 1 ASC NULLS FIRST, 2 ASC NULLS FIRST LIMIT 10"""
-
-WEEKLY_TOP_ARTISTS_SQL = f"""
-SELECT ar.artist_name, count(*) AS play_count
-{_TRACK_ROUTE} WHERE {_WEEK} GROUP BY 1
-ORDER BY play_count DESC, 1 ASC NULLS FIRST LIMIT 10"""
-
 ALL_TIME_TOP_TRACKS_SQL = f"""
 SELECT tr.track_name, ar.artist_name, count(*) AS play_count
 {_TRACK_ROUTE} GROUP BY 1, 2
@@ -555,12 +539,8 @@ GROUP BY 1"""
 
 REFERENCE_SQL = {
     "recent_plays": RECENT_PLAYS_SQL,
-    "weekly_listening_time": WEEKLY_LISTENING_TIME_SQL,
     "listening_time_unwrapped": LISTENING_TIME_UNWRAPPED_SQL,
     "play_counts": PLAY_COUNTS_SQL,
-    "weekly_top_tracks": WEEKLY_TOP_TRACKS_SQL,
-    "weekly_top_albums": WEEKLY_TOP_ALBUMS_SQL,
-    "weekly_top_artists": WEEKLY_TOP_ARTISTS_SQL,
     "all_time_top_tracks": ALL_TIME_TOP_TRACKS_SQL,
     "all_time_top_albums": ALL_TIME_TOP_ALBUMS_SQL,
     "all_time_top_artists": ALL_TIME_TOP_ARTISTS_SQL,

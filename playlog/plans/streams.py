@@ -9,7 +9,7 @@ from playlog.plans.ingest import INGEST_BATCH_SQL, working_warehouse
 from playlog.plans.pages import CHECKED_CTE
 from playlog.schemas import LOAD_ORDER
 from playlog.session import work_path
-from playlog.streaming.ingest import start_ingest_stream
+from playlog.streaming.ingest import start_ingest_stream, table_files
 from playlog.streaming.running import listening_per_day, plays_per_track, running_totals, start_play_totals
 
 
@@ -21,9 +21,8 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream recent_pages into the warehouse; rows added per table."""
     wh = working_warehouse(spark, data_dir)
     before = _counts(wh)
-    query = start_ingest_stream(
-        spark, data_dir, wh, work_path(spark, "ingest-checkpoint"), pattern="recent_pages.parquet"
-    )
+    folder, pattern = table_files(spark, f"{data_dir}/recent_pages.parquet")
+    query = start_ingest_stream(spark, folder, wh, work_path(spark, "ingest-checkpoint"), pattern=pattern)
     query.awaitTermination()
     after = _counts(wh)
     rows = [(t, after[t] - before[t]) for t in LOAD_ORDER]
@@ -33,9 +32,8 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running play counts per track over the page stream, each play once."""
     state = work_path(spark, "track-counts")
-    q = start_play_totals(
-        spark, data_dir, state, plays_per_track, f"{state}/checkpoint", pattern="recent_pages.parquet"
-    )
+    folder, pattern = table_files(spark, f"{data_dir}/recent_pages.parquet")
+    q = start_play_totals(spark, folder, state, plays_per_track, f"{state}/checkpoint", pattern=pattern)
     q.awaitTermination()
     return running_totals(spark, state, ["track_id"], plays_per_track)
 
@@ -43,9 +41,8 @@ def stream_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-day plays and listened milliseconds over the page stream."""
     state = work_path(spark, "daily-listening")
-    q = start_play_totals(
-        spark, data_dir, state, listening_per_day, f"{state}/checkpoint", pattern="recent_pages.parquet"
-    )
+    folder, pattern = table_files(spark, f"{data_dir}/recent_pages.parquet")
+    q = start_play_totals(spark, folder, state, listening_per_day, f"{state}/checkpoint", pattern=pattern)
     q.awaitTermination()
     return running_totals(spark, state, ["play_date"], listening_per_day).select("play_date", "plays", F.col("listened_ms"))
 

@@ -53,7 +53,6 @@ PAGE = T.StructType(
 )
 
 # The JSON document of one response body; unknown keys are ignored.
-BODY = T.StructType([T.StructField("items", ITEMS)])
 
 # A saved raw response (one row per fetch, body as received).
 RESPONSE = T.StructType(

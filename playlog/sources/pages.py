@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlog.schemas import BODY, PAGE, RESPONSE
+from playlog.schemas import ITEM, PAGE, RESPONSE
 
 
 def read_recent_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -42,11 +42,18 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     Adds ``corrupt`` (body is null, or not a JSON object: HTML, truncated or
     empty text), ``reason`` (``null_body`` / ``malformed``) and ``items``.
     A parsed document without an items array, such as an error reply, has
-    no items and is not corrupt.  The HTTP status is not consulted.
+    no items and is not corrupt; an item that is no object is null.  The HTTP status is not consulted.
     """
     body = F.col("body")
-    is_object = F.json_object_keys(body).isNotNull()
+    # inside an array and an object the body must be exactly one value, so text after it shows
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"body":'), body, F.lit("}"))
+    ).isNotNull()
+    is_object = F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
     corrupt = body.isNull() | ~is_object
+    # items are read one by one, so that one of another type costs only itself
+    raw = F.from_json(body, "items array<string>")["items"]
+    items = F.transform(raw, lambda item: F.from_json(item, ITEM))
     return responses.select(
         "batch_id",
         "fetched_at",
@@ -54,7 +61,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "status",
         corrupt.alias("corrupt"),
         F.when(body.isNull(), F.lit("null_body")).when(~is_object, F.lit("malformed")).alias("reason"),
-        F.when(is_object, F.from_json(body, BODY)["items"]).alias("items"),
+        F.when(is_object, items).alias("items"),
     )
 
 

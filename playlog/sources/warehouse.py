@@ -9,7 +9,10 @@ anti join) with one writer at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +25,13 @@ def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: spark.read.schema(schema).parquet(f"{folder}/{name}.parquet") for name, (schema, _) in TABLES.items()}
 
 
+def within(when: Column, ranges: list[tuple]) -> Column:
+    """Whether a date or zone-less time lies in one of the inclusive date ranges, or is null."""
+    day = lambda d: F.lit(d).cast("date").cast("timestamp_ntz")
+    inside = ((when >= day(a)) & (when < day(b + dt.timedelta(days=1))) for a, b in ranges)
+    return reduce(Column.__or__, inside, when.isNull())
+
+
 class Warehouse:
     """Path-based Parquet warehouse rooted at ``root`` (a shared folder).
 
@@ -48,11 +58,13 @@ class Warehouse:
         return fs.exists(hpath)
 
     def create(self) -> Warehouse:
-        """Make the root folder; a table folder appears with its first rows,
-        and until then the table reads as empty with its fixed schema."""
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.root)
-        hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(hpath)
+        """Create the tables that do not exist yet, empty but readable by any reader."""
+        for name in LOAD_ORDER:
+            if not self._exists(self.path(name)):
+                schema, _ = TABLES[name]
+                # the partition of plays without a time stands for a partitioned table that has no rows yet
+                empty = f"/{self.PARTITION}=__HIVE_DEFAULT_PARTITION__" if name == "tracks_played" else ""
+                self.spark.createDataFrame([], schema).coalesce(1).write.parquet(self.path(name) + empty)
         return self
 
     def _write(self, table: str, df: DataFrame, mode: str) -> None:
@@ -85,22 +97,19 @@ class Warehouse:
         snap = self._snapshot(name)
         return df if snap is None else snap.unionByName(df)
 
-    def plays_since(self, first_date) -> DataFrame:
-        """Plays on or after a date, plus those without a time; prunes partitions.
+    def plays_on(self, ranges: list[tuple]) -> DataFrame:
+        """Plays whose date lies in one of the ranges, plus those without a time; prunes partitions.
 
-        Every key embeds its wall-clock time, so a key of a later date can only
-        sit in a later partition, or in the partition of rows without a time.
+        Every key embeds its wall-clock time, so the key of a play can only sit
+        in the partition of its date, or in that of the rows without a time.
         """
-        df = self._own("tracks_played")
-        part = F.col(self.PARTITION)
-        df = df.where((part >= F.lit(first_date).cast("date")) | part.isNull())
+        df = self._own("tracks_played").where(within(F.col(self.PARTITION), ranges))
         df = df.select("unique_id", "track_id", "time_played")
         snap = self._snapshot("tracks_played")
         if snap is None:
             return df
-        # the snapshot is not partitioned; the bound still skips row groups by their statistics
-        bound = F.lit(first_date).cast("date").cast("timestamp_ntz")
-        return snap.where((F.col("time_played") >= bound) | F.col("time_played").isNull()).unionByName(df)
+        # the snapshot is not partitioned; the bounds still skip row groups by their statistics
+        return snap.where(within(F.col("time_played"), ranges)).unionByName(df)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in LOAD_ORDER}

@@ -17,6 +17,14 @@ from playlog.operators.load import ingest
 from playlog.schemas import PAGE
 
 
+def table_files(spark: SparkSession, table: str) -> tuple[str, str | None]:
+    """Folder and file name pattern to stream a table from, be it one file or a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return table, None
+    return path.getParent().toString(), path.getName()
+
+
 def page_stream(spark: SparkSession, folder: str, pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     """Pages arriving as Parquet files in ``folder`` (optionally only names matching ``pattern``)."""
     reader = spark.readStream.schema(PAGE)

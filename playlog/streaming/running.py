@@ -21,8 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlog.functions.time import EASTERN
 from playlog.operators.dedup import keep_first
+from playlog.operators.load import date_ranges
 from playlog.operators.normalize import extract_plays, flatten_items
 from playlog.operators.validate import split_valid
+from playlog.sources.warehouse import within
 from playlog.streaming.ingest import page_stream
 
 
@@ -88,11 +90,13 @@ def start_play_totals(
 
     def update(batch: DataFrame, epoch_id: int) -> None:
         plays = valid_plays_with_duration(batch, tz).withColumn("play_date", F.to_date("time_played"))
-        first = plays.agg(F.min("play_date")).first()[0]
-        if first is None:
+        ranges = date_ranges(plays)
+        if not ranges:
             return
-        earlier = seen().where((F.col("epoch") < epoch_id) & (F.col("play_date") >= F.lit(first)))
+        earlier = seen().where((F.col("epoch") < epoch_id) & within(F.col("play_date"), ranges))
         plays = plays.join(earlier.select("unique_id"), "unique_id", "left_anti")
+        # tasks hold few adjacent dates each, so a date gets few files
+        plays = plays.repartitionByRange("play_date", "unique_id")
         _write_epoch(plays, seen_path, epoch_id, "play_date")
         new = seen().where(F.col("epoch") == epoch_id).drop("epoch", "play_date")
         _write_epoch(by(new), delta_path, epoch_id)

@@ -2,7 +2,7 @@
 
 import pandas as pd
 
-from playlog.plans import models
+from playlog.plans import models, sessions
 
 
 def test_clusters_partition_played_tracks(spark, sf001):
@@ -12,4 +12,8 @@ def test_clusters_partition_played_tracks(spark, sf001):
     for cid, members in got.groupby("cluster_id"):
         assert cid == min(members.track_id)
         assert (members.cluster_size == len(members)).all()
-    assert got.cluster_size.max() < len(got) / 2
+    steps = sessions.track_transitions(spark, sf001).toPandas()
+    steps = steps[steps.from_track_id != steps.to_track_id]
+    linked = {*steps.from_track_id, *steps.to_track_id}
+    assert (got.cluster_size[got.track_id.isin(linked)] > 1).all()
+    assert got.cluster_id.nunique() > 10

@@ -1,8 +1,11 @@
 """Physical plans: built-in expressions only, filters at the scan, pruned partitions."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from playlog.operators.load import date_ranges
 from playlog.plans import diagnostics, pages, reports
 from playlog.session import work_path
 from playlog.sources.warehouse import Warehouse
@@ -52,7 +55,19 @@ def test_play_date_partitions_are_pruned(spark, sf001):
     wh = Warehouse(spark, work_path(spark, "t-prune")).create()
     plays = spark.read.parquet(f"{sf001}/tracks_played.parquet")
     wh.append("tracks_played", plays)
-    recent = wh.plays_since("2024-06-01")
-    plan = _plan(recent)
+    days = [(dt.date(1969, 12, 31), dt.date(1969, 12, 31)), (dt.date(2024, 6, 1), dt.date(2024, 6, 2))]
+    found = wh.plays_on(days)
+    plan = _plan(found)
     assert "PartitionFilters: [" in plan and "play_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert recent.count() == plays.where(F.to_date("time_played") >= F.lit("2024-06-01").cast("date")).count()
+    inside = F.col("time_played").isNull() | F.to_date("time_played").isin(dt.date(1969, 12, 31), *days[1])
+    assert found.count() == plays.where(inside).count() > 0
+
+
+def test_a_batch_names_its_own_dates_only(spark):
+    days = ["1970-01-01", "2024-05-01", "2024-05-02", None, "2024-05-09", "2024-06-30"]
+    plays = spark.createDataFrame([(d,) for d in days], "d string").select(F.col("d").cast("date").alias("time_played"))
+    day = dt.date.fromisoformat
+    single = [(day(d), day(d)) for d in ("1970-01-01", "2024-05-09", "2024-06-30")]
+    assert date_ranges(plays) == sorted([*single, (day("2024-05-01"), day("2024-05-02"))])
+    assert date_ranges(plays, most=2) == [single[0], (day("2024-05-01"), day("2024-06-30"))]
+    assert date_ranges(plays.where("time_played is null")) == []
