@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,41 +20,75 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 DOCUMENTS_PER_GROUP = 2048
-#: Encoded words that a worker remembers at once.
-CACHED_WORDS = 600_000
-_ENCODERS: dict[str, "WordEncoder"] = {}
+#: Encoded parts of texts that a worker remembers at once, in about 200 MB.
+CACHED_PARTS = 800_000
+_ENCODERS: dict[str, "PartEncoder"] = {}
+#: Parts of plain characters: composed, with one-to-one lower case, and no special token.
+_PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+_PROBE = ("It's", "we'LL", 'Élan,"\'s', "x2023-y!?", "(Größe)", "don't.", "#a$$1")
 
 
-class WordEncoder:
+def _byte_letters() -> dict[int, str]:
+    """The visible character that byte-level vocabularies write for each byte."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = (b for b in range(256) if b not in shown)
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class PartEncoder(dict):
     """Token ids of texts under a tokenizer that drops white space.
 
     Such a tokenizer never looks across white space, so the ids of a text are
-    those of its space-separated parts in order.  Parts repeat a lot, so each
-    is encoded once and remembered.
+    those of its space-separated parts in order.  Parts repeat a lot, so this
+    dictionary encodes each when it is first asked for.  Where the tokenizer
+    lower-cases and splits words as ``_WORDS`` does, plain parts go straight to
+    its merge model.
     """
 
     def __init__(self, path: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        parts = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
-        known = self.known
-        new = list({p for part in parts for p in part if p not in known})
-        for at in range(0, len(new), 4096):
-            block = new[at : at + 4096]
-            for p, e in zip(block, self.tokenizer.encode_batch_fast(block, add_special_tokens=False)):
-                known[p] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join([known[p] for p in part]) for part in parts]
-
-
-def encoder(path: str) -> WordEncoder:
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.direct = True
+        self.direct = all(self[p] == self.whole(p) for p in _PROBE)
+        self.clear()
+
+    def whole(self, part: str) -> bytes:
+        return np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: str) -> bytes:
+        ids = self.get(word)
+        if ids is None:
+            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            ids = self[word] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
+        return ids
+
+    def __missing__(self, part: str) -> bytes:
+        plain = part.isprintable() if part.isascii() else _PLAIN.fullmatch(part)
+        if not self.direct or not plain or "<|" in part:
+            ids = self.whole(part)
+        elif part.isalpha():
+            ids = self._word(part.lower())
+        else:
+            ids = b"".join(map(self._word, _WORDS.findall(part.lower())))
+        self[part] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Little-endian unsigned 32-bit ids of a text."""
+        # str.split() also splits at these four, which are no white space to the tokenizer
+        odd = "\x1c" in text or "\x1d" in text or "\x1e" in text or "\x1f" in text
+        parts = re.split(r"[^\S\x1c-\x1f]+", text) if odd else text.split()
+        if len(self) > CACHED_PARTS:
+            self.clear()
+        return b"".join(map(self.__getitem__, parts))
+
+
+def encoder(path: str) -> PartEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
+        _ENCODERS[path] = PartEncoder(path)
     return _ENCODERS[path]
 
 
@@ -98,7 +133,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, length: int, grou
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [x + end for x in words.encode([t or "" for t in part.column("text").to_pylist()])]
+                ids = [words.encode(t or "") + end for t in part.column("text").to_pylist()]
                 cuts = [(i, s) for i, x in enumerate(ids) for s in range(0, len(x), 4 * length)]
                 row = pa.array([i for i, _ in cuts], pa.int32())
                 yield pa.RecordBatch.from_arrays(
