@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 DOCUMENTS_PER_GROUP = 2048
-#: Encoded parts of texts that a worker remembers at once, in about 200 MB.
-CACHED_PARTS = 800_000
+#: Encoded parts of texts that a worker remembers at once, in about 80 MB.
+CACHED_PARTS = 300_000
 _ENCODERS: dict[str, "PartEncoder"] = {}
 #: Parts of plain characters: composed, with one-to-one lower case, and no special token.
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
