@@ -11,6 +11,7 @@ some tables completes when rerun.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
@@ -73,15 +74,18 @@ def ingest_items(
     warehouse,
     tz: str = EASTERN,
     tables: Iterable[str] = LOAD_ORDER,
+    load_id: int | None = None,
 ) -> DataFrame:
     """Load flat items into ``warehouse``; return table_name, rows_added, rows_rejected.
 
     ``items`` may hold repeated page copies: keep-first collapses them, and
-    rejections are counted once per item.
+    rejections are counted once per item.  Rejected rows are kept under
+    ``load_id``, by default the time of the load in nanoseconds.
     """
     spark = items.sparkSession
     warehouse.create()
-    rejected = warehouse.replace_aux("rejected", rejected_rows(items).dropDuplicates(["table_name", *ORDER]))
+    rejected = rejected_rows(items).dropDuplicates(["table_name", *ORDER])
+    rejected = warehouse.keep_rejected(rejected, time.time_ns() if load_id is None else load_id)
     rejected_counts = dict(rejected.groupBy("table_name").count().collect())
     summary = []
     for table in tables:
@@ -93,7 +97,7 @@ def ingest_items(
 SUMMARY = "table_name string, rows_added bigint, rows_rejected bigint"
 
 
-def ingest(pages: DataFrame, warehouse, tz: str = EASTERN) -> DataFrame:
+def ingest(pages: DataFrame, warehouse, tz: str = EASTERN, load_id: int | None = None) -> DataFrame:
     """Normalize ``pages`` and load them; see :func:`ingest_items`.
 
     The flat items feed five writes (rejected rows and four staging tables),
@@ -103,6 +107,6 @@ def ingest(pages: DataFrame, warehouse, tz: str = EASTERN) -> DataFrame:
     """
     items = flatten_items(pages, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return ingest_items(items, warehouse, tz)
+        return ingest_items(items, warehouse, tz, load_id=load_id)
     finally:
         items.unpersist()

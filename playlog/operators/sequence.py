@@ -38,7 +38,9 @@ def _in_slice(order: list[str]) -> Window:
 def previous(sliced: DataFrame, order: list[str], cols: list[str]) -> DataFrame:
     """Add ``prev_<c>`` for each column: its value on the previous row of the global order."""
     w = _in_slice(order)
-    lagged = sliced.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols], F.row_number().over(w).alias("_rn"))
+    # by range, one slice to a task; hashing the slice numbers would put several on one task and none on others
+    even = sliced.repartitionByRange(SLICE)
+    lagged = even.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in cols], F.row_number().over(w).alias("_rn"))
     last = sliced.groupBy(SLICE).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
     carry = last.select(SLICE, F.lag("_last").over(Window.orderBy(SLICE)).alias("_carry"))
     joined = lagged.join(F.broadcast(carry), SLICE, "left")

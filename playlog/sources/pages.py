@@ -6,7 +6,7 @@ Two collectors save the same listening history: one stores decoded pages
 fixed item schema, so every later step is shared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,13 +36,37 @@ def read_json_pages(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _with_variants(kind: T.DataType) -> T.DataType:
+    """The type with variants in place of texts: a text field would take any JSON value, a variant keeps its type."""
+    if isinstance(kind, T.StringType):
+        return T.VariantType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_with_variants(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_variants(f.dataType)) for f in kind.fields])
+    return kind
+
+
+def _only_texts(value: Column, kind: T.DataType) -> Column:
+    """A value of ``_with_variants(kind)`` as ``kind``; what is not a text where one belongs is null."""
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda v: _only_texts(v, kind.elementType))
+    if isinstance(kind, T.StructType):
+        fields = (_only_texts(value[f.name], f.dataType).alias(f.name) for f in kind.fields)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Parse raw bodies with the fixed page schema.
 
     Adds ``corrupt`` (body is null, or not a JSON object: HTML, truncated or
     empty text), ``reason`` (``null_body`` / ``malformed``) and ``items``.
     A parsed document without an items array, such as an error reply, has
-    no items and is not corrupt; an item that is no object is null.  The HTTP status is not consulted.
+    no items and is not corrupt; an item that is no object, or a field of
+    another type than the schema's, is null.  The HTTP status is not consulted.
     """
     body = F.col("body")
     # inside an array and an object the body must be exactly one value, so text after it shows
@@ -53,7 +77,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     corrupt = body.isNull() | ~is_object
     # items are read one by one, so that one of another type costs only itself
     raw = F.from_json(body, "items array<string>")["items"]
-    items = F.transform(raw, lambda item: F.from_json(item, ITEM))
+    parsed = F.transform(raw, lambda item: F.from_json(item, _with_variants(ITEM)))
+    items = F.transform(parsed, lambda item: _only_texts(item, ITEM))
     return responses.select(
         "batch_id",
         "fetched_at",

@@ -122,11 +122,18 @@ class Warehouse:
         self._write(table, df, "overwrite")
 
     def replace_aux(self, name: str, df: DataFrame) -> DataFrame:
-        """Overwrite a staging or rejected table and return it read back."""
+        """Overwrite a staging table and return it read back."""
         path = self.path(name)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def keep_rejected(self, df: DataFrame, load_id: int) -> DataFrame:
+        """Add a load's rejected rows to those of earlier loads and return them read back.
+
+        A load repeated under the same id replaces its own rows.
+        """
+        return self.replace_aux(f"rejected/load_id={load_id}", df)
+
     def restore(self, tables: dict[str, DataFrame]) -> Warehouse:
         """Replace all four tables with the given rows (a snapshot restore)."""
         for name in LOAD_ORDER:

@@ -9,6 +9,8 @@ kept in the query's checkpoint folder.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,9 +48,11 @@ def start_ingest_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start loading the pages arriving in ``pages_folder``; returns the running query."""
+    # each stream numbers its micro-batches from zero; a replayed one gets the id it had
+    stream_id = zlib.crc32(checkpoint.encode()) >> 1
 
     def load(batch: DataFrame, epoch_id: int) -> None:
-        ingest(batch, warehouse, tz)
+        ingest(batch, warehouse, tz, load_id=stream_id << 32 | epoch_id)
 
     writer = page_stream(spark, pages_folder, pattern, max_files).writeStream.foreachBatch(load)
     writer = writer.option("checkpointLocation", checkpoint)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from playlog.operators.load import ingest
+from playlog.operators.load import ingest, staged_rows
+from playlog.operators.normalize import flatten_items
 from playlog.plans import ingest as jobs
 from playlog.plans.pages import recent_pages
 from playlog.schemas import LOAD_ORDER, TABLES
@@ -43,6 +44,21 @@ def test_split_runs_equal_one_run(spark, sf001):
     assert _snapshot(one) == _snapshot(two)
 
 
+def test_staging_is_replaced_and_rejected_rows_are_kept(spark, sf001):
+    wh = Warehouse(spark, work_path(spark, "t-again")).create()
+    pages = recent_pages(spark, sf001)
+    cut = pages.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
+    first, second = pages.where(F.col("batch_id") <= cut), pages.where(F.col("batch_id") > cut)
+    rejected = {}
+    for load_id, part in ((1, first), (2, second), (2, second)):
+        rejected[load_id] = sum(r.rows_rejected for r in ingest(part, wh, load_id=load_id).collect())
+    kept = spark.read.parquet(wh.path("rejected")).groupBy("load_id").count()
+    assert dict(kept.collect()) == rejected and all(rejected.values())
+    staged = spark.read.parquet(wh.path("artists_staging"))
+    alone = staged_rows("artists", flatten_items(second))
+    assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, alone.collect()))
+
+
 def test_summary_matches_added_rows(spark, sf001):
     summary = {r.table_name: r.rows_added for r in jobs.ingest_batch(spark, sf001).collect()}
     assert summary["tracks_played"] == jobs.load_plays(spark, sf001).count()

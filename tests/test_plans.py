@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from playlog.operators.load import date_ranges
 from playlog.plans import diagnostics, pages, reports
+from playlog.plans.sessions import sessionize
 from playlog.session import work_path
-from playlog.sources.warehouse import Warehouse
+from playlog.sources.warehouse import Warehouse, read_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -63,6 +64,15 @@ def test_play_date_partitions_are_pruned(spark, sf001):
     assert found.count() == plays.where(inside).count() > 0
 
 
+def test_ordered_plays_are_not_hashed_by_slice(spark, sf0001):
+    plan = _plan(sessionize(read_tables(spark, sf0001)["tracks_played"]))
+    lines = plan.splitlines()
+    assert "rangepartitioning(_slice" in plan
+    # only summaries of one row a slice are hashed
+    hashed = [i for i, line in enumerate(lines) if "hashpartitioning(_slice" in line]
+    assert all("Aggregate" in lines[i + 1] and "partial_" in lines[i + 1] for i in hashed)
+
+
 def test_a_batch_names_its_own_dates_only(spark):
     days = ["1970-01-01", "2024-05-01", "2024-05-02", None, "2024-05-09", "2024-06-30"]
     plays = spark.createDataFrame([(d,) for d in days], "d string").select(F.col("d").cast("date").alias("time_played"))

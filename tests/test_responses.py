@@ -40,6 +40,17 @@ def test_bodies(spark):
     assert first[0].track.id == first[4].track.id == "t1" and not (first[1] and first[1].played_at)
 
 
+def test_fields_of_another_type_are_null(spark):
+    track = '{"id": 5, "name": "5", "duration_ms": 9, "artists": [{"id": "a1", "name": true}, 3], "album": "none"}'
+    body = f'{{"items": [{{"played_at": 7, "track": {track}}}]}}'
+    rows = spark.createDataFrame([(1, body)], "batch_id long, body string").selectExpr(
+        "*", "current_timestamp() fetched_at", "current_timestamp() saved_at", "200 status"
+    )
+    item = parse_responses(rows).first()["items"][0]
+    assert (item.played_at, item.track.id, item.track.name, item.track.duration_ms) == (None, None, "5", 9)
+    assert item.track.album is None
+
+
 def test_times_end_where_the_text_ends(spark):
     texts = spark.createDataFrame([("2024-01-01T12:00:00Z",), ("2024-01-01T12:00:00Z\n",)], "t string")
     assert [r[0] is None for r in texts.select(local_play_time("t")).collect()] == [False, True]
