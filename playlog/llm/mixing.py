@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlog.session import WorkTables
+
 #: Words of a block and of an output shard.
 BLOCK_WORDS = 20_000
 SHARD_WORDS = 2_000_000
@@ -121,14 +123,31 @@ def mix_sources(
     place = F.xxhash64("doc_id", F.lit(seed + 1))
 
     # blocks in random order lie end to end on one line of words for each source, which the mix reads up to its
-    # target: once through, then again from the start
-    line = Window.partitionBy("source_no").orderBy(F.xxhash64("source_no", "block", F.lit(seed + 2)), "block")
-    blocks = (
+    # target: once through, then again from the start.  The line is summed up in 1,024 stretches, so that no task
+    # sorts all blocks of a large source.
+    blocks = WorkTables(spark, "mixing").save(
         row.groupBy("source_no", "block")
         .agg(F.sum("size").alias("words"), *(F.first(c).alias(c) for c in ("source_size", "goal")))
         .where("words > 0")
-        .withColumn("begin", F.sum("words").over(line) - F.col("words"))
-        .withColumn("rank", F.row_number().over(line) - 1)
+        .withColumn("place", F.xxhash64("source_no", "block", F.lit(seed + 2)))
+        .withColumn("stretch", F.shiftright("place", 54))
+    )
+    ahead = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, 0)
+    stretches = (
+        blocks.groupBy("source_no", "stretch")
+        .agg(F.sum("words").alias("words"), F.count("*").alias("n"))
+        .select(
+            "source_no",
+            "stretch",
+            (F.sum("words").over(ahead) - F.col("words")).alias("words_ahead"),
+            (F.sum("n").over(ahead) - F.col("n")).alias("blocks_ahead"),
+        )
+    )
+    line = Window.partitionBy("source_no", "stretch").orderBy("place", "block")
+    blocks = (
+        blocks.join(stretches, ["source_no", "stretch"])
+        .withColumn("begin", F.col("words_ahead") + F.sum("words").over(line) - F.col("words"))
+        .withColumn("rank", F.col("blocks_ahead") + F.row_number().over(line) - 1)
         .withColumn("once", _overlap(F.col("begin"), F.col("words"), F.col("goal")))
         .withColumn("twice", _overlap(F.col("begin"), F.col("words"), F.col("goal") - F.col("source_size")))
     )
