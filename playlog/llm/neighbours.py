@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 8192
 PARTITION_ROWS = 2048
 MOST_PARTITIONS = 256
-#: Rows compared with a query in one task.
+#: Most rows, and most queries, that one task compares with each other (on average of a hash).
 BLOCK_ROWS = 8192
 
 
@@ -177,7 +177,7 @@ def nearest_neighbours(
     indexed = rows.select("vec_id", "embedding").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
     asking = rows.where("asks").select("vec_id", "embedding")
 
-    n = rows.count()
+    n, n_asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     parts = 1 << max(0, min(MOST_PARTITIONS, n // partition_rows).bit_length() - 1)
     router, probes = None, 1
     if parts > 1:
@@ -209,10 +209,17 @@ def nearest_neighbours(
     # a partition with too few rows for k results adds the next ones to every query that visits it
     if min((sizes.get(p, 0) for p in range(parts)), default=0) <= k:
         probes = max(probes, min(parts, probes + sum(sizes.get(p, 0) <= k for p in range(parts))))
-    zero, count = F.lit(0).cast("long"), F.array(*(F.lit(b).cast("long") for b in blocks))
-    held = placed.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.get(count, "part")))
     routed = asking.mapInArrow(route(probes), schema).select("vec_id", "embedding", F.explode("parts").alias("part"))
-    routed = routed.select("*", F.explode(F.sequence(zero, F.get(count, "part") - 1)).alias("block"))
+    turns = [1] * parts
+    if n_asking > BLOCK_ROWS:
+        for r in routed.groupBy("part").count().collect():
+            turns[r["part"]] = -(-r["count"] // BLOCK_ROWS)
+
+    # every block of a partition's rows meets every block of the queries that visit it
+    own = lambda counts, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.get(F.array(*map(F.lit, counts)), "part"))
+    each = lambda counts: F.explode(F.sequence(F.lit(0), F.get(F.array(*map(F.lit, counts)), "part") - 1).cast("array<long>"))
+    held = placed.withColumn("block", own(blocks, 0)).withColumn("turn", each(turns))
+    routed = routed.withColumn("turn", own(turns, 1)).withColumn("block", each(blocks))
 
     def compare(some: pa.Table, candidates: pa.Table) -> pa.Table:
         out: list[list[np.ndarray]] = [[], [], []]
@@ -237,8 +244,8 @@ def nearest_neighbours(
         return pa.table(columns, names=["query_id", "vec_id", "score"])
 
     found = (
-        routed.groupBy("part", "block")
-        .cogroup(held.select("part", "block", "vec_id", "embedding").groupBy("part", "block"))
+        routed.groupBy("part", "block", "turn")
+        .cogroup(held.select("part", "block", "turn", "vec_id", "embedding").groupBy("part", "block", "turn"))
         .applyInArrow(compare, "query_id long, vec_id long, score double")
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

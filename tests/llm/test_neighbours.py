@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from playlog.llm import neighbours
 from playlog.llm.neighbours import nearest_neighbours
 
 EVERY_50TH = "vec_id % 50 = 0"
@@ -46,3 +47,12 @@ def test_odd_vectors_and_ties(spark):
     few = as_lists(nearest_neighbours(vectors.where("vec_id in (0, 50, 1)"), EVERY_50TH))
     assert few == {0: [(50, 1.0)], 50: [(0, 1.0)]}
     assert nearest_neighbours(vectors.where("vec_id < 0"), EVERY_50TH).collect() == []
+
+
+def test_blocks_of_queries_and_rows_give_the_same_result(spark, data_root, monkeypatch):
+    vectors = spark.read.parquet(f"{data_root}/sf0.01/embeddings.parquet")
+    search = lambda: as_lists(nearest_neighbours(vectors, "vec_id % 5 = 0", sample_rows=400, partition_rows=100))
+    whole = search()
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 17)
+    split = search()
+    assert {q: [i for i, _ in found] for q, found in split.items()} == {q: [i for i, _ in found] for q, found in whole.items()}
