@@ -15,10 +15,9 @@ from playlog.session import WorkTables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents with a main language, which becomes their lang; drops texts without any letters or words of one."""
+    """Sets lang to the largest language of each document, however many it mixes; drops texts without any letters."""
     found = langid.detect_languages(docs, langid.train_languages(docs))
-    clear = (F.col("lang_pred") != langid.UNKNOWN) & (F.col("score") >= 0.5)
-    return found.where(clear).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.where(F.col("lang_pred") != langid.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
