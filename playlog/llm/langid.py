@@ -22,7 +22,6 @@ from playlog.llm.text import Texts, mix, text_chunks
 SLOTS = 1 << 17
 UNKNOWN = "und"
 _ROUNDS = 8
-_MOST_LANGUAGES = 3
 
 
 @dataclass
@@ -122,7 +121,6 @@ def detect_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0
     added = ("lang_pred", "score", "languages")
     kept = docs.drop(*added)
     names, table = model.languages, model.log_likelihood
-    most = min(_MOST_LANGUAGES, len(names))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
@@ -145,13 +143,16 @@ def detect_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0
                 shares, _ = _infer(likelihood, doc, n, texts.first, everything)
                 order = np.argsort(-shares, axis=1, kind="stable")
                 best, chosen = np.full(n, -np.inf), np.zeros((n, len(names)))
-                for k in range(1, most + 1):
+                for k in range(1, len(names) + 1):
+                    cost = penalty * k * np.log(np.maximum(texts.n_words, 2))
+                    # no log-likelihood is above 0, so further languages cannot pay off once their cost is too high
+                    if (-cost <= best).all():
+                        break
                     allowed = np.zeros_like(everything)
                     np.put_along_axis(allowed, order[:, :k], 1, axis=1)
                     mixture, reached = _infer(likelihood, doc, n, texts.first, allowed)
-                    reached = reached - penalty * k * np.log(np.maximum(texts.n_words, 2))
-                    better = reached > best
-                    best[better], chosen[better] = reached[better], mixture[better]
+                    better = reached - cost > best
+                    best[better], chosen[better] = (reached - cost)[better], mixture[better]
                 top = chosen.argmax(axis=1)
                 score = np.where(has_letter, np.clip(shares[np.arange(n), top], 0, 1), 0.0)
                 for i in np.flatnonzero(has_letter):

@@ -20,6 +20,15 @@ def test_mixed_text_names_both_languages(spark, documents):
     assert all(0.3 < x.share < 0.7 for x in found.languages)
 
 
+def test_every_language_of_a_text_is_named(spark, documents):
+    model = train_languages(documents)
+    whole = {r.lang: r.text for r in documents.where("lang is not null and n_chars > 2000").collect()}
+    assert len(whole) > 3
+    text = "\n".join(t[:1500] for t in whole.values())
+    found = detect_languages(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()
+    assert {x.lang for x in found.languages} == set(whole)
+
+
 def test_odd_rows(odd_docs, no_docs, documents):
     model = train_languages(documents)
     rows = detect_languages(odd_docs, model).collect()
