@@ -1,10 +1,11 @@
 """Personal data found by weak supervision, with SQL functions alone.
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers.  Other identifiers (access tokens, account numbers, numbers written in
-other ways) have no reliable pattern: every word-like run with a digit is a
-candidate, and labelers that look at its form, at lists of telling words and at
-its context vote on it.  Expectation-maximisation estimates how reliable each
+numbers.  Other personal data (access tokens, account numbers, names, street
+addresses) has no reliable pattern: every word-like run with a digit, every
+identifier written in groups, and what looks like a name or an address by its
+form, a list of given names or the words before it is a candidate.  Labelers
+that look at its form, at lists of telling words and at its context vote on it.  Expectation-maximisation estimates how reliable each
 labeler is from their agreement over the whole corpus, and a span classifier is
 fitted to the resulting probabilities.  It decides alone which candidates are
 personal, also where no labeler voted.
@@ -21,8 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Kinds in the order in which spans are listed; ``secret`` spans come from the classifier.
-KINDS = ("email", "ip", "card", "phone", "secret")
+#: Kinds in the order in which spans are listed; those from ``secret`` on come from the classifier.
+KINDS = ("email", "ip", "card", "phone", "secret", "name", "address")
 _LOCAL = r"A-Za-z0-9._%+-"
 # A match of an address starts where its run of characters starts or the last match ended, which spares long runs
 # from being tried at every character.  Possessive groups keep Java's matcher from recursing.
@@ -30,7 +31,38 @@ EMAIL = rf"(?:\G|(?<![{_LOCAL}]))[{_LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)
 IP = r"[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-CANDIDATE = r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]*+[0-9])[A-Za-z0-9][A-Za-z0-9_+/=.-]{6,}+"
+# An equals sign ends a run, and belongs to it only as padding.
+RUN = r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/.-]*+[0-9])[A-Za-z0-9][A-Za-z0-9_+/.-]{6,}+(?:={1,2}+(?![^\x20\x09-\x0D\"'`,;)]))?+"
+# Account numbers such as IBANs in groups of four, and digits in three groups or more.
+GROUPED = (
+    r"(?<![A-Za-z0-9_+/.-])(?:[A-Z]{2}[0-9]{2}(?:\x20[A-Z0-9]{4}){2,7}+(?:\x20[A-Z0-9]{1,3})?+"
+    r"|[0-9]{2,5}+(?:\x20[0-9]{2,5}+){2,}+)(?![A-Za-z0-9])"
+)
+
+GIVEN_NAMES = (
+    "James|John|Robert|Michael|William|David|Richard|Joseph|Thomas|Charles|Daniel|Matthew|Anthony|Mark|Paul|Steven|Andrew|"
+    "George|Kevin|Brian|Edward|Peter|Henry|Jack|Oliver|Harry|Samuel|Benjamin|Alexander|Mary|Patricia|Jennifer|Linda|"
+    "Elizabeth|Barbara|Susan|Jessica|Sarah|Karen|Nancy|Lisa|Margaret|Sandra|Emily|Emma|Olivia|Sophia|Anna|Laura|Julia|Alice|"
+    "Jean|Pierre|Michel|Philippe|Nicolas|François|Louis|Marie|Nathalie|Isabelle|Sophie|Camille|Hans|Klaus|Jürgen|Wolfgang|"
+    "Stefan|Andreas|Ursula|Monika|Petra|Sabine|José|Juan|Carlos|Luis|Javier|Miguel|Antonio|María|Carmen|Ana|Lucía|Giovanni|"
+    "Marco|Giulia|Francesca|Mohammed|Muhammad|Ahmed|Ali|Fatima|Aisha|Wei|Yuki|Hiroshi|Priya|Raj|Ivan|Olga|Natalia|Dmitri"
+)
+#: What stands right before a name.
+TITLES = r"Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Señor|Señora|[Nn]ame|[Nn]ame\x20is|[Cc]ontact|[Dd]ear|[Ss]igned|[Pp]atient"
+_PROPER = r"\p{Lu}[\p{L}'’-]{1,30}+"
+NAME = (
+    rf"(?<![\p{{L}}0-9])(?:(?:{GIVEN_NAMES})(?:\x20(?:\p{{Lu}}\.|{_PROPER})){{1,3}}+"
+    rf"|(?<=(?<![\p{{L}}0-9])(?:{TITLES})[.:]?\x20){_PROPER}(?:\x20(?:\p{{Lu}}\.|{_PROPER})){{0,3}}+)"
+)
+_STREET = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Square|Way|Terrace"
+ADDRESS = (
+    rf"(?<![\p{{L}}0-9])(?:[0-9]{{1,5}}+[A-Za-z]?,?\x20(?:{_PROPER}\x20){{1,3}}(?:{_STREET})(?!\p{{L}})"
+    rf"|[0-9]{{1,5}}+,?\x20(?:rue|avenue|boulevard|place|chemin)\x20(?:(?:de|du|des|la|le|les)\x20|[dl]['’]){{0,2}}{_PROPER}(?:\x20{_PROPER})?+"
+    rf"|\p{{Lu}}\p{{Ll}}{{1,30}}?(?:straße|strasse|weg|allee|platz|gasse)\x20[0-9]{{1,4}}+[a-z]?(?!\p{{L}})"
+    rf"|(?:Calle|Via|Avenida)\x20{_PROPER}(?:\x20{_PROPER})?+,?\x20[0-9]{{1,4}}+)"
+)
+# The first three begin with a capital or a digit, which spares most characters from being tried.
+CANDIDATE = rf"(?=[\p{{Lu}}0-9])(?:{ADDRESS}|{NAME}|{GROUPED})|{RUN}"
 
 #: Words that announce a secret or an identifier, and words that announce a harmless number.
 TELLING = "token|key|secret|password|passwd|pwd|apikey|auth|bearer|credential|ssn|iban|passport|account|licence|license"
@@ -116,7 +148,7 @@ def _vote(yes: Column, no: Column) -> Column:
 
 
 def candidates(text: Column, base: Column) -> Column:
-    """Possible identifiers outside the base spans, with the labelers' votes and the classifier's features."""
+    """Possible personal data outside the base spans, with the labelers' votes and the classifier's features."""
 
     def describe(m: Column) -> Column:
         value, size = m["value"], F.length(m["value"])
@@ -126,13 +158,25 @@ def candidates(text: Column, base: Column) -> Column:
         hexadecimal = value.rlike("^[0-9a-fA-F]+$") & value.rlike("[a-fA-F]")
         mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
         number = value.rlike("^[0-9.,/-]+$")
+        address, name = value.rlike(f"^(?:{ADDRESS})$"), ~value.rlike("[0-9]")
+        known = value.rlike(rf"^(?:{GIVEN_NAMES})\x20")
+        titled = m["before"].rlike(rf"(?<![\p{{L}}0-9])(?:{TITLES})[.:]?\x20$")
+        grouped = value.contains(" ")
+        spoken = address | name | (grouped & mixed)
+        # each family is learned by itself, as labelers that never vote on it would count against it
+        family = F.when(address, "address").when(name, "name").when(grouped, "groups").otherwise("run")
         votes = [
-            _vote((hexadecimal & (size >= 32)) | (mixed & (size >= 24)), number & (size < 12)),
-            _vote(word.rlike(f"^({TELLING})$"), word.rlike(f"^({HARMLESS})$")),
+            _vote(
+                address | (name & known) | (hexadecimal & (size >= 32)) | (mixed & (size >= 24)),
+                (number & (size < 12)) | value.rlike(r"^[0-9]+(\x20[0-9]+)+$"),
+            ),
+            _vote(word.rlike(f"^({TELLING})$") | (name & titled), word.rlike(f"^({HARMLESS})$")),
             _vote(assigned, m["after"].rlike(r"^[\x20]?(%|kg|km|cm|mm|px)")),
-            _vote(quoted, m["before"].rlike(r"[A-Za-z,]\x20$") & m["after"].rlike(r"^[\x20,.][A-Za-z\x20]")),
+            # names, addresses and account numbers belong in sentences, other identifiers do not
+            _vote(quoted, ~spoken & m["before"].rlike(r"[A-Za-z,]\x20$") & m["after"].rlike(r"^[\x20,.][A-Za-z\x20]")),
         ]
-        shape = F.when(hexadecimal, "hex").when(number, "number").when(mixed, "mixed").otherwise("other")
+        shape = F.when(address, "address").when(name, F.when(known, "known name").otherwise("name"))
+        shape = shape.when(grouped, F.when(mixed, "account").otherwise("groups")).when(hexadecimal, "hex").when(number, "number").when(mixed, "mixed").otherwise("other")
         features = [
             F.concat(F.lit("shape "), shape),
             F.concat(F.lit("length "), F.least(F.floor(size / 8), F.lit(8)).cast("string")),
@@ -140,11 +184,13 @@ def candidates(text: Column, base: Column) -> Column:
             F.concat(F.lit("quoted "), quoted.cast("string")),
             F.concat(F.lit("word "), F.when(word.rlike(f"^({TELLING}|{HARMLESS})$"), word).otherwise("-")),
         ]
+        kind = F.when(address, KINDS.index("address")).when(name, KINDS.index("name")).otherwise(KINDS.index("secret"))
         return F.struct(
+            kind.alias("kind"),
             m["start"].alias("start"),
             m["end"].alias("end"),
             F.array(*votes).alias("votes"),
-            F.array(*features).alias("features"),
+            F.array(family, *(F.concat_ws(" ", family, f) for f in features)).alias("features"),
         )
 
     def free(c: Column, taken: Column) -> Column:
@@ -153,7 +199,7 @@ def candidates(text: Column, base: Column) -> Column:
     found = F.transform(
         let(base, lambda taken: F.filter(matches(text, CANDIDATE), lambda m: free(m, taken))), describe
     )
-    none = F.array().cast("array<struct<start:int,end:int,votes:array<int>,features:array<string>>>")
+    none = F.array().cast("array<struct<kind:int,start:int,end:int,votes:array<int>,features:array<string>>>")
     return F.when(text.rlike(CANDIDATE), found).otherwise(none)
 
 
@@ -206,28 +252,31 @@ class SpanModel:
 def fit_span_model(docs: DataFrame) -> SpanModel:
     """Learns the span classifier from the unlabelled column ``text`` of all rows.
 
-    Candidates are counted by their votes and features, whose combinations are
+    The first feature of a candidate is its family, and each family has its own
+    weights.  Candidates are counted by their votes and features, whose combinations are
     limited by the labelers and not by the data; only these counts reach the
     driver.  A corpus without candidates gives a model that accepts none.
     """
     text = F.coalesce("text", F.lit(""))
     found = docs.select(F.explode(candidates(text, base_spans(text))).alias("c"))
     counts = found.groupBy("c.votes", "c.features").count().collect()
-    patterns: dict[tuple[int, ...], int] = {}
-    for r in counts:
-        patterns[tuple(r.votes)] = patterns.get(tuple(r.votes), 0) + r["count"]
-    truth = label_reliability(patterns)
-    if not truth:
-        return SpanModel(0.0, {})
-    total, by_feature = [1.0, 1.0], {}
-    for r in counts:
-        p = truth[tuple(r.votes)]
-        for side, share in enumerate((1 - p, p)):
-            total[side] += share * r["count"]
-            for f in r.features:
-                by_feature.setdefault(f, [0.5, 0.5])[side] += share * r["count"]
-    weights = {f: math.log(yes / total[1]) - math.log(no / total[0]) for f, (no, yes) in sorted(by_feature.items())}
-    return SpanModel(math.log(total[1] / total[0]), weights)
+    weights: dict[str, float] = {}
+    for family in sorted({r.features[0] for r in counts}):
+        own = [r for r in counts if r.features[0] == family]
+        patterns: dict[tuple[int, ...], int] = {}
+        for r in own:
+            patterns[tuple(r.votes)] = patterns.get(tuple(r.votes), 0) + r["count"]
+        truth = label_reliability(patterns)
+        total, by_feature = [1.0, 1.0], {}
+        for r in own:
+            p = truth[tuple(r.votes)]
+            for side, share in enumerate((1 - p, p)):
+                total[side] += share * r["count"]
+                for f in r.features[1:]:
+                    by_feature.setdefault(f, [0.5, 0.5])[side] += share * r["count"]
+        weights[family] = math.log(total[1] / total[0])
+        weights |= {f: math.log(yes / total[1]) - math.log(no / total[0]) for f, (no, yes) in sorted(by_feature.items())}
+    return SpanModel(0.0, weights)
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -240,9 +289,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     extra = F.transform(
         F.filter(candidates(text, F.col("base_spans")), lambda c: model.accepts(c["features"])),
-        lambda c: F.struct(F.lit(KINDS.index("secret")).alias("kind"), c["start"].alias("start"), c["end"].alias("end")),
+        lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end")),
     )
-    return docs.withColumn("base_spans", base_spans(text)).withColumn("spans", F.concat("base_spans", extra))
+    return docs.withColumn("base_spans", base_spans(text)).withColumn("spans", F.concat("base_spans", F.array_sort(extra)))
 
 
 def listed(spans: Column) -> Column:

@@ -65,6 +65,24 @@ def test_classifier_adds_tokens_and_keeps_base_spans(documents, odd_docs, no_doc
     assert pii.find_personal_data(no_docs, pii.fit_span_model(no_docs)).collect() == []
 
 
+def test_names_addresses_and_grouped_identifiers(spark, documents):
+    # all names, addresses, numbers and passwords here are made up
+    planted = [
+        ("set password={} and go", "hunter2x", "secret"),
+        ("IBAN {} was charged", "DE89 3704 0044 0532 0130 00", "secret"),
+        ("yesterday {} came by", "Alice Quillfeather", "name"),
+        ("ask Mr. {} about it", "Zebulon Quick", "name"),
+        ("she lives at {} now", "12 Old Mill Road", "address"),
+        ("er wohnt in der {} dort", "Lindenstraße 5", "address"),
+    ]
+    rows = [(-1 - i, text.format(value)) for i, (text, value, _) in enumerate(planted)]
+    rows += [(-100, "see page 1234567 and version 2.10.4567 in 10 20 30 boxes")]
+    docs = documents.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = pii.find_personal_data(docs, pii.fit_span_model(docs)).where("doc_id < 0").collect()
+    got = {r.doc_id: [(pii.KINDS[s.kind], r.text[s.start : s.end]) for s in r.spans] for r in found}
+    assert got == {-100: [], **{-1 - i: [(kind, value)] for i, (_, value, kind) in enumerate(planted)}}
+
+
 def test_masking(spark):
     docs = spark.createDataFrame([(1, "🎵 to x@y.zz, +1 555 0100 22."), (2, None), (3, "clean")], "doc_id long, text string")
     found = pii.find_personal_data(docs, pii.SpanModel(0.0, {}))
