@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm import langid, mixing, neighbours, packing, passages, pii, quality, simhash, tokens, warc
+from playlog.llm import langid, lines, mixing, neighbours, packing, passages, pii, quality, simhash, tokens, warc
 from playlog.session import work_path
 
 #: Tokenizers of the packed sequences and of the token counts, files in the folder that TOKENIZER_DIR names.
@@ -104,3 +104,9 @@ def section_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares, changed words allowed, with another document."""
     return passages.repeated_passages(_documents(spark, data_dir))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document has and loses as repeated, and a digest of what stays."""
+    cut = lines.drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
