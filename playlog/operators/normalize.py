@@ -13,7 +13,9 @@ These crossed credits are how the warehouse has always been loaded, and the
 reports depend on them, so they are kept as they are.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.dates import complete_release_date
@@ -22,13 +24,14 @@ from playlog.functions.time import EASTERN, local_play_time, play_key
 ORDER = ("batch_id", "item_pos")
 
 
-def flatten_items(pages: DataFrame, distinct: bool = True) -> DataFrame:
+def flatten_items(pages: DataFrame, distinct: bool = True, **more: Callable[[Column], Column]) -> DataFrame:
     """One flat row per element of ``pages.items``.
 
     Repeated copies of a page (equal ``batch_id``) are dropped when
     ``distinct`` is set.  Keyed results that keep the first row per key in
     ``(batch_id, item_pos)`` order collapse copies by themselves, so they may
-    pass ``distinct=False`` and save that shuffle.
+    pass ``distinct=False`` and save that shuffle.  ``more`` names further
+    columns, each a function of the item.
     """
     exploded = pages.select(
         "batch_id",
@@ -58,6 +61,7 @@ def flatten_items(pages: DataFrame, distinct: bool = True) -> DataFrame:
         first_artist["name"].alias("artist_name"),
         first_artist["external_urls"]["web"].alias("artist_url"),
         track["artists"]["id"].alias("artist_ids"),
+        *(value(F.col("item")).alias(name) for name, value in more.items()),
     )
     return flat.dropDuplicates(list(ORDER)) if distinct else flat
 
@@ -90,7 +94,7 @@ def duration_in_range(duration_ms) -> F.Column:
     return d.between(INT_MIN, INT_MAX)
 
 
-def extract_tracks(items: DataFrame, keep_raw_duration: bool = False) -> DataFrame:
+def extract_tracks(items: DataFrame, keep_raw_duration: bool = False, *more: str) -> DataFrame:
     """Track rows; ``duration`` is null when the milliseconds do not fit an INT."""
     cols = [
         *ORDER,
@@ -100,13 +104,14 @@ def extract_tracks(items: DataFrame, keep_raw_duration: bool = False) -> DataFra
         "track_url",
         "album_id",
         F.col("album_artist_id").alias("artist_id"),
+        *more,
     ]
     if keep_raw_duration:
         cols.append("duration_ms")
     return items.select(*cols)
 
 
-def extract_plays(items: DataFrame, tz: str = EASTERN) -> DataFrame:
+def extract_plays(items: DataFrame, tz: str = EASTERN, *more: str) -> DataFrame:
     """Play rows: key, track id and local wall-clock time (zone-independent)."""
     local = local_play_time("played_at", tz)
     return items.select(
@@ -114,6 +119,7 @@ def extract_plays(items: DataFrame, tz: str = EASTERN) -> DataFrame:
         play_key("track_id", local).alias("unique_id"),
         "track_id",
         local.alias("time_played"),
+        *more,
     )
 
 

@@ -51,6 +51,16 @@ def previous(sliced: DataFrame, order: list[str], cols: list[str]) -> DataFrame:
     return joined.select(*keep, *filled)
 
 
+def following(sliced: DataFrame, order: list[str], cols: list[str]) -> DataFrame:
+    """Add ``next_<c>`` for each column: its value on the next row of the global order (null after the last)."""
+    even = sliced.repartitionByRange(SLICE)
+    led = even.withColumn("_next", F.lead(F.struct(*cols)).over(_in_slice(order)))
+    first = sliced.groupBy(SLICE).agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_first"))
+    carry = first.select(SLICE, F.lead("_first").over(Window.orderBy(SLICE)).alias("_carry"))
+    after = led.join(F.broadcast(carry), SLICE, "left").withColumn("_next", F.coalesce("_next", "_carry"))
+    return after.select(*sliced.columns, *(F.col(f"_next.{c}").alias(f"next_{c}") for c in cols))
+
+
 def fill_forward(sliced: DataFrame, order: list[str], marker: Column, out: str) -> DataFrame:
     """Add ``out``: the last non-null ``marker`` at or before each row of the global order."""
     marked = sliced.withColumn("_mark", marker)

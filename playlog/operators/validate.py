@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.checks import any_too_long
+from playlog.operators.dedup import keep_first
 from playlog.operators.normalize import EXTRACT, ORDER, duration_in_range
 from playlog.schemas import LOAD_ORDER, TABLES
 
@@ -52,6 +53,13 @@ def valid_rows(table: str, items: DataFrame) -> DataFrame:
     return split_valid(table, EXTRACT[table](items))[0]
 
 
+def kept_rows(table: str, extracted: DataFrame, *keep: str) -> DataFrame:
+    """The valid row that a load would keep for each key, with the further columns ``keep`` and its place in the pages."""
+    _, key = TABLES[table]
+    valid = with_reason(table, extracted).where(F.col("reason").isNull())
+    return keep_first(valid.select(*ORDER, key, *(c for c in keep if c != key)), key, keep_order=True)
+
+
 def rejected_rows(items: DataFrame) -> DataFrame:
     """table_name, batch_id, item_pos, reason for every failing (item, table)."""
     parts = [

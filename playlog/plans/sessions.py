@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.functions.time import local_date
-from playlog.operators.sequence import fill_forward, previous, slice_in_order
+from playlog.functions.time import local_date, wall_clock_seconds
+from playlog.operators.sequence import fill_forward, following, previous, slice_in_order
 from playlog.sources.warehouse import read_tables
 
 ORDER = ["time_played", "unique_id"]
@@ -90,6 +90,33 @@ def streaks(plays: DataFrame) -> DataFrame:
     )
 
 
+def heard(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Plays, skips and heard milliseconds per track: a play ends with its track or when the next one starts.
+
+    A play is skipped when less than half of its track was heard.  Plays of
+    unknown tracks, or of tracks without a positive length, are not reported but
+    still end the play before them.  Plays are first counted by track and time
+    to the next play, so the join has few rows even for a hot track.
+    """
+    timed = following(slice_in_order(timed_plays(plays), ORDER), ORDER, ["time_played"])
+    pause = wall_clock_seconds("next_time_played") - wall_clock_seconds("time_played")
+    # no track is longer than an INT of milliseconds
+    counts = timed.groupBy("track_id", F.least(pause, F.lit(2**31 // 1000 + 1)).alias("pause")).agg(F.count("*").alias("n"))
+    known = tracks.where(F.col("duration") > 0).select("track_id", F.col("duration").cast("long").alias("duration"))
+    joined = counts.join(known, "track_id").withColumn("heard", F.least("duration", F.col("pause") * 1000))
+    return joined.groupBy("track_id").agg(
+        F.sum("n").alias("plays"),
+        F.sum(F.when(F.col("heard") * 2 < F.col("duration"), F.col("n")).otherwise(0)).alias("skips"),
+        F.sum(F.col("n") * F.col("heard")).alias("heard_ms"),
+    )
+
+
+def track_skips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each track was really heard, and how often it was skipped."""
+    tables = read_tables(spark, data_dir)
+    return heard(tables["tracks_played"], tables["tracks"])
+
+
 def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of the play history split at pauses longer than thirty minutes."""
     return sessions(read_tables(spark, data_dir)["tracks_played"])
@@ -144,7 +171,16 @@ g AS (SELECT *, day - CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS grp F
 SELECT min(day) AS streak_start, max(day) AS streak_end, count(*) AS days, CAST(sum(plays) AS BIGINT) AS plays
 FROM g GROUP BY grp"""
 
+TRACK_SKIPS_SQL = """
+WITH o AS (
+  SELECT track_id, epoch_ms(lead(time_played) OVER (ORDER BY time_played, unique_id)) - epoch_ms(time_played) AS pause
+  FROM tracks_played WHERE time_played IS NOT NULL),
+h AS (SELECT track_id, duration, least(duration, coalesce(pause, duration)) AS heard FROM o JOIN tracks USING (track_id) WHERE duration > 0)
+SELECT track_id, count(*) AS plays, count(*) FILTER (2 * heard < duration) AS skips, CAST(sum(heard) AS BIGINT) AS heard_ms
+FROM h GROUP BY 1"""
+
 REFERENCE_SQL = {
+    "track_skips": TRACK_SKIPS_SQL,
     "listening_sessions": LISTENING_SESSIONS_SQL,
     "repeat_runs": REPEAT_RUNS_SQL,
     "track_transitions": TRACK_TRANSITIONS_SQL,

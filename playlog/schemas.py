@@ -52,7 +52,17 @@ PAGE = T.StructType(
     ]
 )
 
-# The JSON document of one response body; unknown keys are ignored.
+def _with_field(struct: T.StructType, name: str, kind: T.DataType) -> T.StructType:
+    """The struct with a field added, or with another type for the field it has."""
+    return T.StructType([f for f in struct.fields if f.name != name] + [T.StructField(name, kind)])
+
+
+# Items with what only some jobs read: the names of all credits, and where a play was started from.
+CREDITED_ITEM = _with_field(
+    ITEM, "track", _with_field(TRACK, "album", _with_field(ALBUM, "artists", T.ArrayType(TRACK_ARTIST)))
+)
+CONTEXT = T.StructType([T.StructField("type", T.StringType()), T.StructField("uri", T.StringType())])
+CONTEXT_ITEM = _with_field(ITEM, "context", CONTEXT)
 
 # A saved raw response (one row per fetch, body as received).
 RESPONSE = T.StructType(

@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 from playlog.schemas import ITEM, PAGE, RESPONSE
 
 
-def read_recent_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Decoded pages; only the fields the load uses are read from the files."""
-    return spark.read.schema(PAGE).parquet(path)
+def read_recent_pages(spark: SparkSession, path: str, item: T.StructType = ITEM) -> DataFrame:
+    """Decoded pages; only the item fields named are read from the files, by default those the load uses."""
+    fields = [T.StructField("items", T.ArrayType(item)) if f.name == "items" else f for f in PAGE.fields]
+    return spark.read.schema(T.StructType(fields)).parquet(path)
 
 
 def read_response_log(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +60,7 @@ def _only_texts(value: Column, kind: T.DataType) -> Column:
     return value
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame, item: T.StructType = ITEM) -> DataFrame:
     """Parse raw bodies with the fixed page schema.
 
     Adds ``corrupt`` (body is null, or not a JSON object: HTML, truncated or
@@ -77,8 +78,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     corrupt = body.isNull() | ~is_object
     # items are read one by one, so that one of another type costs only itself
     raw = F.from_json(body, "items array<string>")["items"]
-    parsed = F.transform(raw, lambda item: F.from_json(item, _with_variants(ITEM)))
-    items = F.transform(parsed, lambda item: _only_texts(item, ITEM))
+    parsed = F.transform(raw, lambda text: F.from_json(text, _with_variants(item)))
+    items = F.transform(parsed, lambda value: _only_texts(value, item))
     return responses.select(
         "batch_id",
         "fetched_at",
@@ -90,6 +91,6 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def response_pages(responses: DataFrame) -> DataFrame:
+def response_pages(responses: DataFrame, item: T.StructType = ITEM) -> DataFrame:
     """Raw responses as page rows (corrupt bodies give pages without items)."""
-    return parse_responses(responses).select("batch_id", "fetched_at", "saved_at", "items")
+    return parse_responses(responses, item).select("batch_id", "fetched_at", "saved_at", "items")
