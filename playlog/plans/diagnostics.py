@@ -73,7 +73,7 @@ REFERENCES = [
 ]
 
 
-def _dangling(t: dict[str, DataFrame]) -> DataFrame:
+def dangling(t: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for source, key, ref, target, target_key in REFERENCES:
         refs = t[source].where(F.col(ref).isNotNull()).select(F.col(key).alias("source_key"), F.col(ref).alias("ref_id"))
@@ -87,7 +87,7 @@ def _dangling(t: dict[str, DataFrame]) -> DataFrame:
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse references (play->track, track->album/artist, album->artist) to no row."""
-    return _dangling(read_tables(spark, data_dir))
+    return dangling(read_tables(spark, data_dir))
 
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playlog.operators.graph import connected_components, stationary_scores
 from playlog.plans.pages import items_of
-from playlog.plans.reports import REPORT_AS_OF, floor_div
+from playlog.plans.reports import floor_div, today
 from playlog.plans.sessions import timed_plays, transitions
 from playlog.functions.time import week_start
 from playlog.operators.joins import with_tracks
@@ -92,7 +92,7 @@ def taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def listening_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, fade: float = 0.9) -> DataFrame:
+def listening_forecast(spark: SparkSession, data_dir: str, as_of=None, fade: float = 0.9) -> DataFrame:
     """Listening time of the week after the one that holds ``as_of``.
 
     Fits a least-squares line through the totals of all complete weeks before
@@ -101,7 +101,7 @@ def listening_forecast(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, f
     is floored at zero; the mean with the same weights is returned beside it.
     """
     t = read_tables(spark, data_dir)
-    this_week = F.trunc(F.lit(as_of).cast("date"), "week")
+    this_week = F.trunc(F.lit(as_of or today()).cast("date"), "week")
     weeks_ago = (F.datediff(this_week, week_start("time_played")) / 7).cast("long")
     plays = t["tracks_played"].withColumn("x", -weeks_ago).where("x < 0")
     totals = with_tracks(

@@ -13,17 +13,16 @@ the name-level aggregate and a bounded top-n finish the report.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playlog.functions.time import local_date, week_start
+from playlog.functions.time import EASTERN, local_date, week_start
 from playlog.operators.joins import plays_per_track, with_albums, with_track_artists, with_tracks
 from playlog.operators.ranking import top_n, top_n_per
 from playlog.sources.warehouse import read_tables
 
-# Report date of the scheduled weekly jobs; pass ``as_of`` to report another week.
-REPORT_AS_OF = dt.date(2024, 6, 7)
 REPORT_DAYS = 7
 TOP = 10
 
@@ -34,12 +33,22 @@ def floor_div(x, n: int) -> Column:
     return ((x - F.pmod(x, F.lit(n))) / F.lit(n)).cast("long")
 
 
-def cutoff(as_of, days: int) -> Column:
-    """Midnight ``days`` days before ``as_of``, as a zone-less timestamp."""
-    return F.date_sub(F.lit(as_of).cast("date"), days).cast("timestamp_ntz")
+def today(tz: str = EASTERN) -> dt.date:
+    """The listener's date: reports without a date are about the last week up to now."""
+    return dt.datetime.now(ZoneInfo(tz)).date()
 
 
-def recent(plays: DataFrame, as_of=REPORT_AS_OF, days: int = REPORT_DAYS) -> DataFrame:
+def first_day(as_of: dt.date | None, days: int) -> dt.date:
+    """The date ``days`` days before ``as_of``, by default before today."""
+    return (as_of or today()) - dt.timedelta(days=days)
+
+
+def cutoff(as_of: dt.date | None, days: int) -> Column:
+    """Midnight of the first day, as a zone-less timestamp."""
+    return F.lit(first_day(as_of, days)).cast("date").cast("timestamp_ntz")
+
+
+def recent(plays: DataFrame, as_of=None, days: int = REPORT_DAYS) -> DataFrame:
     """Plays at or after the cutoff, no upper bound; null times never qualify."""
     return plays.where(F.col("time_played") >= cutoff(as_of, days))
 
@@ -95,7 +104,7 @@ def collated_counts(joined: DataFrame, by, collation: str = "UNICODE_CI_AI") ->
     return grouped.select(*by, "play_count")
 
 
-def top_tracks(tables, as_of=REPORT_AS_OF, days=REPORT_DAYS, n=TOP, collation=None) -> DataFrame:
+def top_tracks(tables, as_of=None, days=REPORT_DAYS, n=TOP, collation=None) -> DataFrame:
     plays = recent(tables["tracks_played"], as_of, days)
     joined = track_artist_counts(plays, tables["tracks"], tables["artists"])
     by = ["track_name", "artist_name"]
@@ -103,7 +112,7 @@ def top_tracks(tables, as_of=REPORT_AS_OF, days=REPORT_DAYS, n=TOP, collation=No
     return top_n(counts, by, n)
 
 
-def top_albums(tables, as_of=REPORT_AS_OF, days=REPORT_DAYS, n=TOP, collation=None) -> DataFrame:
+def top_albums(tables, as_of=None, days=REPORT_DAYS, n=TOP, collation=None) -> DataFrame:
     plays = recent(tables["tracks_played"], as_of, days)
     joined = album_artist_counts(plays, tables["tracks"], tables["albums"], tables["artists"])
     by = ["album_name", "artist_name"]
@@ -111,7 +120,7 @@ def top_albums(tables, as_of=REPORT_AS_OF, days=REPORT_DAYS, n=TOP, collation=No
     return top_n(counts, by, n)
 
 
-def top_artists(tables, as_of=REPORT_AS_OF, days=REPORT_DAYS, n=TOP, collation=None) -> DataFrame:
+def top_artists(tables, as_of=None, days=REPORT_DAYS, n=TOP, collation=None) -> DataFrame:
     plays = recent(tables["tracks_played"], as_of, days)
     joined = track_artist_counts(plays, tables["tracks"], tables["artists"])
     by = ["artist_name"]
@@ -122,54 +131,54 @@ def top_artists(tables, as_of=REPORT_AS_OF, days=REPORT_DAYS, n=TOP, collation=N
 # ---------------------------------------------------------------- jobs
 
 
-def recent_plays(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int = REPORT_DAYS) -> DataFrame:
+def recent_plays(spark: SparkSession, data_dir: str, as_of=None, days: int = REPORT_DAYS) -> DataFrame:
     """Stored plays at or after midnight ``days`` days before ``as_of``."""
     return recent(read_tables(spark, data_dir)["tracks_played"], as_of, days)
 
 
-def weekly_listening_time(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+def weekly_listening_time(spark: SparkSession, data_dir: str, as_of=None, days=REPORT_DAYS) -> DataFrame:
     """Last week's listening time; hours wrap at 24 as the report always has."""
     t = read_tables(spark, data_dir)
     total = listening_total(recent(t["tracks_played"], as_of, days), t["tracks"])
     return total.select(*hours_minutes())
 
 
-def listening_time_unwrapped(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+def listening_time_unwrapped(spark: SparkSession, data_dir: str, as_of=None, days=REPORT_DAYS) -> DataFrame:
     """Last week's listening time with the exact total and unwrapped hours."""
     t = read_tables(spark, data_dir)
     total = listening_total(recent(t["tracks_played"], as_of, days), t["tracks"])
     return total.select("total_ms", *hours_minutes(wrap_hours=False))
 
 
-def play_counts(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+def play_counts(spark: SparkSession, data_dir: str, as_of=None, days=REPORT_DAYS) -> DataFrame:
     """The full (track name, artist name) ranking behind the top-tracks report."""
     t = read_tables(spark, data_dir)
     joined = track_artist_counts(recent(t["tracks_played"], as_of, days), t["tracks"], t["artists"])
     return name_counts(joined, ["track_name", "artist_name"])
 
 
-def weekly_top_tracks(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+def weekly_top_tracks(spark: SparkSession, data_dir: str, as_of=None, days=REPORT_DAYS) -> DataFrame:
     return top_tracks(read_tables(spark, data_dir), as_of, days)
 
 
-def weekly_top_albums(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+def weekly_top_albums(spark: SparkSession, data_dir: str, as_of=None, days=REPORT_DAYS) -> DataFrame:
     return top_albums(read_tables(spark, data_dir), as_of, days)
 
 
-def weekly_top_artists(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+def weekly_top_artists(spark: SparkSession, data_dir: str, as_of=None, days=REPORT_DAYS) -> DataFrame:
     return top_artists(read_tables(spark, data_dir), as_of, days)
 
 
-def weekly_top_tracks_ci(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+def weekly_top_tracks_ci(spark: SparkSession, data_dir: str, as_of=None, days=REPORT_DAYS) -> DataFrame:
     """Weekly top tracks with names compared regardless of case and accents."""
     return top_tracks(read_tables(spark, data_dir), as_of, days, collation="UNICODE_CI_AI")
 
 
-def weekly_top_albums_ci(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+def weekly_top_albums_ci(spark: SparkSession, data_dir: str, as_of=None, days=REPORT_DAYS) -> DataFrame:
     return top_albums(read_tables(spark, data_dir), as_of, days, collation="UNICODE_CI_AI")
 
 
-def weekly_top_artists_ci(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+def weekly_top_artists_ci(spark: SparkSession, data_dir: str, as_of=None, days=REPORT_DAYS) -> DataFrame:
     return top_artists(read_tables(spark, data_dir), as_of, days, collation="UNICODE_CI_AI")
 
 
@@ -221,7 +230,7 @@ def plays_with_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("unique_id", "time_played", "track_id", "album_id", "album_name", "artist_id", "artist_name")
 
 
-def compilation_dropouts(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days=REPORT_DAYS) -> DataFrame:
+def compilation_dropouts(spark: SparkSession, data_dir: str, as_of=None, days=REPORT_DAYS) -> DataFrame:
     """Last week's plays that count for time and albums but not for track or artist rankings."""
     t = read_tables(spark, data_dir)
     known = t["artists"].select("artist_id", F.lit(True).alias("_known")).dropDuplicates(["artist_id"])
@@ -254,15 +263,20 @@ def weekly_top_tracks_history(spark: SparkSession, data_dir: str, n: int = TOP)
     return ranked.select("week_start", "rank", *by, "play_count")
 
 
-def weekly_listening_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listening time of every week, hours not wrapped."""
-    t = read_tables(spark, data_dir)
-    plays = t["tracks_played"].where(F.col("time_played").isNotNull()).withColumn("week_start", week_start("time_played"))
-    joined = with_tracks(track_counts(plays, "week_start"), t["tracks"].select("track_id", "duration"))
-    weekly = joined.groupBy("week_start").agg(
+def weekly_totals(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """week_start, plays and total_ms over plays of known tracks."""
+    timed = plays.where(F.col("time_played").isNotNull()).withColumn("week_start", week_start("time_played"))
+    joined = with_tracks(track_counts(timed, "week_start"), tracks.select("track_id", "duration"))
+    return joined.groupBy("week_start").agg(
         F.sum("n").alias("plays"),
         F.coalesce(F.sum(F.col("n") * F.col("duration")), F.lit(0)).cast("long").alias("total_ms"),
     )
+
+
+def weekly_listening_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening time of every week, hours not wrapped."""
+    t = read_tables(spark, data_dir)
+    weekly = weekly_totals(t["tracks_played"], t["tracks"])
     return weekly.select("week_start", "plays", "total_ms", *hours_minutes(wrap_hours=False))
 
 
@@ -403,84 +417,52 @@ def weekly_new_artists(spark: SparkSession, data_dir: str) -> DataFrame:
 # Plain SQL statements of what the jobs above return, over the same tables
 # registered as views under their names; the tests compare the two.
 
-_WEEK = "tp.time_played >= DATE '2024-06-07' - INTERVAL 7 DAY"
-_TRACK_ROUTE = """FROM tracks_played tp
-JOIN tracks tr ON tp.track_id = tr.track_id
-JOIN artists ar ON tr.artist_id = ar.artist_id"""
-_ALBUM_ROUTE = """FROM tracks_played tp
-JOIN tracks tr ON tp.track_id = tr.track_id
-JOIN albums al ON tr.album_id = al.album_id
-JOIN artists ar ON al.artist_id = ar.artist_id"""
-
-RECENT_PLAYS_SQL = f"SELECT tp.* FROM tracks_played tp WHERE {_WEEK}"
-
-LISTENING_TIME_UNWRAPPED_SQL = f"""
-SELECT CAST(sum(tr.duration) AS BIGINT) AS total_ms,
-       CAST(floor(sum(tr.duration) / 3600000) AS BIGINT) AS hours,
-       CAST(floor(sum(tr.duration) / 60000) % 60 AS BIGINT) AS minutes
-FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id
-WHERE {_WEEK}"""
-
-PLAY_COUNTS_SQL = f"""
-SELECT tr.track_name, ar.artist_name, count(*) AS play_count
-{_TRACK_ROUTE} WHERE {_WEEK} GROUP BY 1, 2"""
-
-ALL_TIME_TOP_TRACKS_SQL = f"""
-SELECT tr.track_name, ar.artist_name, count(*) AS play_count
-{_TRACK_ROUTE} GROUP BY 1, 2
-ORDER BY play_count DESC, 1 ASC NULLS FIRST, 2 ASC NULLS FIRST LIMIT 10"""
-
-ALL_TIME_TOP_ALBUMS_SQL = f"""
-SELECT al.album_name, ar.artist_name, count(*) AS play_count
-{_ALBUM_ROUTE} GROUP BY 1, 2
-ORDER BY play_count DESC, 1 ASC NULLS FIRST, 2 ASC NULLS FIRST LIMIT 10"""
-
-ALL_TIME_TOP_ARTISTS_SQL = f"""
-SELECT ar.artist_name, count(*) AS play_count
-{_TRACK_ROUTE} GROUP BY 1
-ORDER BY play_count DESC, 1 ASC NULLS FIRST LIMIT 10"""
+# The names that a track leads to, through its own artist or through its album's.
+_CREDITED = """(
+  SELECT track_id, track_name, duration, artist_id, artist_name FROM tracks JOIN artists USING (artist_id)) credited"""
+_RELEASED = """(
+  SELECT track_id, album_id, album_name, artist_id, artist_name
+  FROM (SELECT track_id, album_id FROM tracks) JOIN albums USING (album_id) JOIN artists USING (artist_id)) released"""
+
+RECENT_PLAYS_SQL = "SELECT * FROM tracks_played WHERE time_played >= TIMESTAMP '2024-05-31 00:00:00'"
 
 PLAYS_WITH_TRACKS_SQL = """
-SELECT tp.unique_id, tp.track_id, tp.time_played, tr.track_name, tr.duration, tr.album_id, tr.artist_id
-FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id"""
+SELECT unique_id, track_id, time_played, track_name, duration, album_id, artist_id FROM tracks_played JOIN tracks USING (track_id)"""
 
 PLAYS_WITH_ARTISTS_SQL = f"""
-SELECT tp.unique_id, tp.time_played, tp.track_id, tr.track_name, tr.duration, ar.artist_id, ar.artist_name
-{_TRACK_ROUTE}"""
+SELECT unique_id, time_played, track_id, track_name, duration, artist_id, artist_name
+FROM tracks_played JOIN {_CREDITED} USING (track_id)"""
 
 PLAYS_WITH_ALBUMS_SQL = f"""
-SELECT tp.unique_id, tp.time_played, tp.track_id, al.album_id, al.album_name, ar.artist_id, ar.artist_name
-{_ALBUM_ROUTE}"""
+SELECT unique_id, time_played, track_id, album_id, album_name, artist_id, artist_name
+FROM tracks_played JOIN {_RELEASED} USING (track_id)"""
 
 COMPILATION_DROPOUTS_SQL = f"""
-SELECT tp.unique_id, tp.track_id, tp.time_played, tr.artist_id AS track_artist_id,
-       CASE WHEN tr.artist_id IS NULL THEN 'null_artist' ELSE 'no_artist_row' END AS reason
-FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id
-WHERE {_WEEK} AND NOT EXISTS (SELECT 1 FROM artists ar WHERE ar.artist_id = tr.artist_id)"""
+WITH recent AS ({RECENT_PLAYS_SQL})
+SELECT unique_id, track_id, time_played, artist_id AS track_artist_id,
+       CASE WHEN artist_id IS NULL THEN 'null_artist' ELSE 'no_artist_row' END AS reason
+FROM recent JOIN tracks USING (track_id) WHERE artist_id IS NULL OR artist_id NOT IN (SELECT artist_id FROM artists)"""
 
 WEEKLY_TOP_TRACKS_HISTORY_SQL = f"""
-WITH c AS (
-  SELECT CAST(date_trunc('week', tp.time_played) AS DATE) AS week_start, tr.track_name, ar.artist_name,
-         count(*) AS play_count
-  {_TRACK_ROUTE} WHERE tp.time_played IS NOT NULL GROUP BY 1, 2, 3),
-r AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY play_count DESC,
-         track_name ASC NULLS FIRST, artist_name ASC NULLS FIRST) AS INTEGER) AS rank FROM c)
-SELECT week_start, rank, track_name, artist_name, play_count FROM r WHERE rank <= 10"""
+WITH counted AS (
+  SELECT CAST(date_trunc('week', time_played) AS DATE) AS week_start, track_name, artist_name, count(*) AS play_count
+  FROM tracks_played JOIN {_CREDITED} USING (track_id) WHERE time_played IS NOT NULL GROUP BY ALL)
+SELECT week_start, CAST(row_number() OVER ranking AS INTEGER) AS rank, track_name, artist_name, play_count FROM counted
+WINDOW ranking AS (PARTITION BY week_start ORDER BY play_count DESC, track_name NULLS FIRST, artist_name NULLS FIRST)
+QUALIFY rank <= 10"""
 
 WEEKLY_LISTENING_HISTORY_SQL = """
-SELECT CAST(date_trunc('week', tp.time_played) AS DATE) AS week_start, count(*) AS plays,
-       CAST(coalesce(sum(tr.duration), 0) AS BIGINT) AS total_ms,
-       CAST(floor(coalesce(sum(tr.duration), 0) / 3600000) AS BIGINT) AS hours,
-       CAST(floor(coalesce(sum(tr.duration), 0) / 60000) % 60 AS BIGINT) AS minutes
-FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id
-WHERE tp.time_played IS NOT NULL GROUP BY 1"""
+WITH totals AS (
+  SELECT CAST(date_trunc('week', time_played) AS DATE) AS week_start, count(*) AS plays,
+         CAST(coalesce(sum(duration), 0) AS BIGINT) AS total_ms
+  FROM tracks_played JOIN tracks USING (track_id) WHERE time_played IS NOT NULL GROUP BY ALL)
+SELECT *, total_ms // 3600000 AS hours, total_ms // 60000 % 60 AS minutes FROM totals"""
 
 DAILY_LISTENING_SQL = """
-SELECT CAST(tp.time_played AS DATE) AS play_date, count(*) AS plays, count(tr.track_id) AS known_plays,
-       CAST(coalesce(sum(tr.duration), 0) AS BIGINT) AS listened_ms, count(DISTINCT tp.track_id) AS distinct_tracks
-FROM tracks_played tp LEFT JOIN tracks tr ON tp.track_id = tr.track_id
-WHERE tp.time_played IS NOT NULL GROUP BY 1"""
+WITH lengths AS (SELECT track_id, true AS known, duration FROM tracks)
+SELECT CAST(time_played AS DATE) AS play_date, count(*) AS plays, count(known) AS known_plays,
+       CAST(coalesce(sum(duration), 0) AS BIGINT) AS listened_ms, count(DISTINCT track_id) AS distinct_tracks
+FROM tracks_played LEFT JOIN lengths USING (track_id) WHERE time_played IS NOT NULL GROUP BY ALL"""
 
 HOUR_OF_WEEK_PROFILE_SQL = """
 SELECT CAST(isodow(time_played) AS INTEGER) AS weekday, CAST(hour(time_played) AS INTEGER) AS hour,
@@ -488,35 +470,35 @@ SELECT CAST(isodow(time_played) AS INTEGER) AS weekday, CAST(hour(time_played) A
 FROM tracks_played WHERE time_played IS NOT NULL GROUP BY 1, 2"""
 
 MONTHLY_TOP_ARTISTS_SQL = f"""
-WITH c AS (
-  SELECT CAST(date_trunc('month', tp.time_played) AS DATE) AS month_start, ar.artist_name, count(*) AS play_count
-  {_TRACK_ROUTE} WHERE tp.time_played IS NOT NULL GROUP BY 1, 2),
-r AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY month_start ORDER BY play_count DESC,
-         artist_name ASC NULLS FIRST) AS INTEGER) AS rank FROM c)
-SELECT month_start, rank, artist_name, play_count FROM r WHERE rank <= 10"""
+WITH counted AS (
+  SELECT CAST(date_trunc('month', time_played) AS DATE) AS month_start, artist_name, count(*) AS play_count
+  FROM tracks_played JOIN {_CREDITED} USING (track_id) WHERE time_played IS NOT NULL GROUP BY ALL)
+SELECT month_start, CAST(row_number() OVER ranking AS INTEGER) AS rank, artist_name, play_count FROM counted
+WINDOW ranking AS (PARTITION BY month_start ORDER BY play_count DESC, artist_name NULLS FIRST)
+QUALIFY rank <= 10"""
 
 YEAR_IN_REVIEW_SQL = f"""
-WITH p AS (SELECT *, CAST(year(time_played) AS INTEGER) AS year FROM tracks_played WHERE time_played IS NOT NULL),
-base AS (
-  SELECT p.year, count(*) AS plays, CAST(coalesce(sum(tr.duration), 0) AS BIGINT) AS listened_ms,
-         count(DISTINCT p.track_id) AS distinct_tracks
-  FROM p LEFT JOIN tracks tr ON p.track_id = tr.track_id GROUP BY 1),
-tt AS (
-  SELECT year, track_name, row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, track_name ASC NULLS FIRST) AS r
-  FROM p JOIN tracks tr ON p.track_id = tr.track_id GROUP BY year, track_name),
-ta AS (
-  SELECT year, artist_name, row_number() OVER (PARTITION BY year ORDER BY count(*) DESC, artist_name ASC NULLS FIRST) AS r
-  FROM p JOIN tracks tr ON p.track_id = tr.track_id JOIN artists ar ON tr.artist_id = ar.artist_id
-  GROUP BY year, artist_name)
-SELECT base.year, plays, listened_ms, distinct_tracks, tt.track_name AS top_track_name, ta.artist_name AS top_artist_name
-FROM base LEFT JOIN tt ON tt.year = base.year AND tt.r = 1 LEFT JOIN ta ON ta.year = base.year AND ta.r = 1"""
+WITH dated AS (SELECT track_id, CAST(year(time_played) AS INTEGER) AS year FROM tracks_played WHERE time_played IS NOT NULL),
+per_track AS (SELECT year, track_id, count(*) AS n FROM dated GROUP BY ALL),
+totals AS (
+  SELECT year, CAST(sum(n) AS BIGINT) AS plays, CAST(coalesce(sum(n * duration), 0) AS BIGINT) AS listened_ms,
+         count(*) AS distinct_tracks
+  FROM per_track LEFT JOIN (SELECT track_id, duration FROM tracks) USING (track_id) GROUP BY year),
+songs AS (
+  SELECT year, track_name AS top_track_name FROM per_track JOIN tracks USING (track_id) GROUP BY year, track_name
+  QUALIFY row_number() OVER (PARTITION BY year ORDER BY sum(n) DESC, track_name NULLS FIRST) = 1),
+stars AS (
+  SELECT year, artist_name AS top_artist_name FROM per_track JOIN {_CREDITED} USING (track_id) GROUP BY year, artist_name
+  QUALIFY row_number() OVER (PARTITION BY year ORDER BY sum(n) DESC, artist_name NULLS FIRST) = 1)
+SELECT * FROM totals LEFT JOIN songs USING (year) LEFT JOIN stars USING (year)"""
 
 RELEASE_DECADE_PLAYS_SQL = """
-SELECT CAST(floor(year(al.release_date) / 10) * 10 AS INTEGER) AS decade, count(*) AS plays,
-       CAST(coalesce(sum(tr.duration), 0) AS BIGINT) AS listened_ms, count(DISTINCT al.album_id) AS distinct_albums
-FROM tracks_played tp JOIN tracks tr ON tp.track_id = tr.track_id JOIN albums al ON tr.album_id = al.album_id
-GROUP BY 1"""
+WITH dated AS (
+  SELECT track_id, duration, album_id, CAST(year(release_date) // 10 * 10 AS INTEGER) AS decade
+  FROM (SELECT track_id, duration, album_id FROM tracks) JOIN albums USING (album_id))
+SELECT decade, count(*) AS plays, CAST(coalesce(sum(duration), 0) AS BIGINT) AS listened_ms,
+       count(DISTINCT album_id) AS distinct_albums
+FROM tracks_played JOIN dated USING (track_id) GROUP BY decade"""
 
 TRACK_FIRST_LAST_PLAY_SQL = """
 SELECT track_id, min(time_played) AS first_played, max(time_played) AS last_played, count(*) AS plays,
@@ -524,26 +506,19 @@ SELECT track_id, min(time_played) AS first_played, max(time_played) AS last_play
 FROM tracks_played GROUP BY 1"""
 
 ARTIST_DISCOVERIES_SQL = f"""
-SELECT ar.artist_id, min(ar.artist_name) AS artist_name, min(tp.time_played) AS first_played,
-       arg_min(tp.track_id, (tp.time_played, tp.unique_id)) FILTER (WHERE tp.time_played IS NOT NULL) AS first_track_id,
-       count(*) AS plays
-{_TRACK_ROUTE} GROUP BY 1"""
+SELECT artist_id, min(artist_name) AS artist_name, min(time_played) AS first_played,
+       arg_min(track_id, (time_played, unique_id)) FILTER (time_played IS NOT NULL) AS first_track_id, count(*) AS plays
+FROM tracks_played JOIN {_CREDITED} USING (track_id) GROUP BY artist_id"""
 
 WEEKLY_NEW_ARTISTS_SQL = f"""
-WITH j AS (SELECT ar.artist_id, tp.time_played {_TRACK_ROUTE}),
-f AS (SELECT artist_id, CAST(date_trunc('week', min(time_played)) AS DATE) AS week_start
-      FROM j GROUP BY 1 HAVING min(time_played) IS NOT NULL)
-SELECT f.week_start, count(DISTINCT f.artist_id) AS new_artists, count(j.artist_id) AS new_artist_plays
-FROM f LEFT JOIN j ON j.artist_id = f.artist_id AND CAST(date_trunc('week', j.time_played) AS DATE) = f.week_start
-GROUP BY 1"""
+WITH by_week AS (
+  SELECT artist_id, CAST(date_trunc('week', time_played) AS DATE) AS week_start, count(*) AS n
+  FROM tracks_played JOIN {_CREDITED} USING (track_id) WHERE time_played IS NOT NULL GROUP BY ALL),
+debut AS (SELECT * FROM by_week QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY week_start) = 1)
+SELECT week_start, count(*) AS new_artists, CAST(sum(n) AS BIGINT) AS new_artist_plays FROM debut GROUP BY week_start"""
 
 REFERENCE_SQL = {
     "recent_plays": RECENT_PLAYS_SQL,
-    "listening_time_unwrapped": LISTENING_TIME_UNWRAPPED_SQL,
-    "play_counts": PLAY_COUNTS_SQL,
-    "all_time_top_tracks": ALL_TIME_TOP_TRACKS_SQL,
-    "all_time_top_albums": ALL_TIME_TOP_ALBUMS_SQL,
-    "all_time_top_artists": ALL_TIME_TOP_ARTISTS_SQL,
     "plays_with_tracks": PLAYS_WITH_TRACKS_SQL,
     "plays_with_artists": PLAYS_WITH_ARTISTS_SQL,
     "plays_with_albums": PLAYS_WITH_ALBUMS_SQL,

@@ -111,8 +111,14 @@ class Warehouse:
         # the snapshot is not partitioned; the bounds still skip row groups by their statistics
         return snap.where(within(F.col("time_played"), ranges)).unionByName(df)
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: self.table(name) for name in LOAD_ORDER}
+    def plays_since(self, day: dt.date) -> DataFrame:
+        """Plays on or after a date; reads no earlier partition."""
+        return self.plays_on([(day, dt.date.max - dt.timedelta(days=1))]).where(F.col("time_played").isNotNull())
+
+    def tables(self, since: dt.date | None = None) -> dict[str, DataFrame]:
+        """The four tables; ``since`` leaves out the plays before a date."""
+        plays = {"tracks_played": self.plays_since(since)} if since else {}
+        return {name: self.table(name) for name in LOAD_ORDER} | plays
 
     def append(self, table: str, df: DataFrame) -> None:
         self._write(table, df, "append")
@@ -127,6 +133,15 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def stored(self, name: str, schema: str) -> DataFrame | None:
+        """A table kept beside the four, or None before its first write."""
+        return self.spark.read.schema(schema).parquet(self.path(name)) if self._exists(self.path(name)) else None
+
+    def replace_partitions(self, name: str, df: DataFrame, by: str) -> None:
+        """Rewrite only those partitions of a table kept beside the four that ``df`` has rows for."""
+        writer = df.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(by).parquet(self.path(name))
+
     def keep_rejected(self, df: DataFrame, load_id: int) -> DataFrame:
         """Add a load's rejected rows to those of earlier loads and return them read back.
 

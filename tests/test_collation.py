@@ -5,6 +5,9 @@ import datetime as dt
 from playlog.plans import reports
 
 
+AS_OF = dt.date(2024, 6, 7)
+
+
 def _tables(spark):
     artists = spark.createDataFrame(
         [("a1", "Zoé", "u"), ("a2", "zoe", "u"), ("a3", "ZOE", "u"), ("a4", "zoe ", "u"), ("a5", "Ana", "u")],
@@ -25,9 +28,9 @@ def _tables(spark):
 
 def test_case_and_accent_variants_merge_but_spaces_do_not(spark):
     t = _tables(spark)
-    got = [tuple(r) for r in reports.top_artists(t, collation="UNICODE_CI_AI").collect()]
+    got = [tuple(r) for r in reports.top_artists(t, AS_OF, collation="UNICODE_CI_AI").collect()]
     assert got == [("ZOE", 3), ("Ana", 2), ("zoe ", 1)]
-    exact = [tuple(r) for r in reports.top_artists(t).collect()]
+    exact = [tuple(r) for r in reports.top_artists(t, AS_OF).collect()]
     assert exact == [("Ana", 2), ("ZOE", 1), ("Zoé", 1), ("zoe", 1), ("zoe ", 1)]
-    tracks = [tuple(r) for r in reports.top_tracks(t, collation="UNICODE_CI_AI").collect()]
+    tracks = [tuple(r) for r in reports.top_tracks(t, AS_OF, collation="UNICODE_CI_AI").collect()]
     assert tracks == [("Song", "ZOE", 3), ("Song", "Ana", 2), ("Song", "zoe ", 1)]

@@ -5,14 +5,16 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 
-from playlog.plans import models, reports
+from playlog.plans import models
+
+AS_OF = dt.date(2024, 6, 7)
 
 
 def test_forecast_matches_numpy_fit(spark, sf001):
-    got = models.listening_forecast(spark, sf001).collect()
+    got = models.listening_forecast(spark, sf001, AS_OF).collect()
     assert len(got) == 1
     row = got[0]
-    this_week = reports.REPORT_AS_OF - dt.timedelta(days=reports.REPORT_AS_OF.weekday())
+    this_week = AS_OF - dt.timedelta(days=AS_OF.weekday())
     assert row.week_start == this_week + dt.timedelta(days=7)
     plays = pd.read_parquet(f"{sf001}/tracks_played.parquet").dropna(subset=["time_played"])
     tracks = pd.read_parquet(f"{sf001}/tracks.parquet")[["track_id", "duration"]]

@@ -112,6 +112,21 @@ def test_reports(loaded):
     assert [tuple(r) for r in reports.top_artists(t, as_of).collect()] == [("Ash", 4)]
 
 
+def test_report_jobs(spark, loaded):
+    wh, _ = loaded
+    folder = work_path(spark, "golden-tables")
+    for name, table in wh.tables().items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    got = lambda job, **date: [tuple(r) for r in job(spark, folder, **date).collect()]
+    # the track of the mix has an artist that the warehouse lacks
+    assert got(reports.all_time_top_tracks) == [("Dawn", "Ash", 4), ("Dusk", "Ash", 1)]
+    assert got(reports.all_time_top_albums) == [("North", "Birch", 4), ("Mix", "Cedar", 1), ("South", "Ash", 1)]
+    assert got(reports.all_time_top_artists) == [("Ash", 5)]
+    as_of = dt.date(2024, 1, 30)
+    assert got(reports.listening_time_unwrapped, as_of=as_of) == [(4_425_500, 1, 13)]
+    assert sorted(got(reports.play_counts, as_of=as_of)) == [("Dawn", "Ash", 3), ("Dusk", "Ash", 1)]
+
+
 def test_replay_adds_nothing(spark, loaded):
     wh, _ = loaded
     now = dt.datetime(2024, 1, 31)
