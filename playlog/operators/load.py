@@ -10,7 +10,6 @@ some tables completes when rerun.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 from collections.abc import Iterable
 
@@ -38,35 +37,16 @@ def staged_rows(table: str, items: DataFrame, tz: str = EASTERN) -> DataFrame:
     return keep_first(valid, key).select(*schema.fieldNames())
 
 
-def date_ranges(plays: DataFrame, most: int = 60) -> list[tuple[dt.date, dt.date]]:
-    """The dates of some plays as at most ``most`` inclusive ranges; the smallest gaps are bridged first."""
-    days = sorted(r[0] for r in plays.select(F.to_date("time_played")).distinct().collect() if r[0] is not None)
-    gaps = sorted(range(1, len(days)), key=lambda i: days[i - 1] - days[i])[: most - 1]
-    cuts = sorted(i for i in gaps if (days[i] - days[i - 1]).days > 1)
-    return [(days[a], days[b - 1]) for a, b in zip([0, *cuts], [*cuts, len(days)]) if b > a]
+def stage(items: DataFrame, warehouse, table: str, tz: str = EASTERN) -> DataFrame:
+    """Replace a table's staging table by this load's rows and return it read back."""
+    return warehouse.replace_aux(f"{table}_staging", staged_rows(table, items, tz))
 
 
-def _existing_keys(warehouse, table: str, batch: DataFrame) -> DataFrame:
-    if table != "tracks_played":
-        return warehouse.table(table)
-    # A play key fixes its wall-clock date, so only the batch's dates are read.
-    return warehouse.plays_on(date_ranges(batch))
-
-
-def load_table(items: DataFrame, warehouse, table: str, tz: str = EASTERN) -> tuple[DataFrame, int]:
-    """Stage one table's rows, then append those with unseen keys.
-
-    The appended rows are first written as ``<table>_added``: that write is the
-    single materialization the count and the append both read, so a lost
-    executor can never make them disagree.
-    """
-    _, key = TABLES[table]
-    staging = warehouse.replace_aux(f"{table}_staging", staged_rows(table, items, tz))
-    added = warehouse.replace_aux(f"{table}_added", new_rows(staging, _existing_keys(warehouse, table, staging), key))
-    n = added.count()
-    if n:
-        warehouse.append(table, added)
-    return added, n
+def load_table(items: DataFrame, warehouse, table: str, tz: str = EASTERN) -> DataFrame:
+    """Load one table and return the appended rows, which are kept as ``<table>_added``."""
+    added = warehouse.replace_aux(f"{table}_added", warehouse.unseen(table, stage(items, warehouse, table, tz)))
+    warehouse.append(table, added)
+    return added
 
 
 def ingest_items(
@@ -89,8 +69,8 @@ def ingest_items(
     rejected_counts = dict(rejected.groupBy("table_name").count().collect())
     summary = []
     for table in tables:
-        _, n = load_table(items, warehouse, table, tz)
-        summary.append((table, n, rejected_counts.get(table, 0)))
+        added = warehouse.append(table, warehouse.unseen(table, stage(items, warehouse, table, tz)))
+        summary.append((table, added, rejected_counts.get(table, 0)))
     return spark.createDataFrame(summary, SUMMARY)
 
 

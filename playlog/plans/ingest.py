@@ -80,8 +80,7 @@ def staging_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_one(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     wh = working_warehouse(spark, data_dir)
-    added, _ = load_table(flatten_items(recent_pages(spark, data_dir), distinct=False), wh, table)
-    return added
+    return load_table(flatten_items(recent_pages(spark, data_dir), distinct=False), wh, table)
 
 
 def load_albums(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions.checks import any_too_long
 from playlog.functions.time import week_start
-from playlog.operators.load import date_ranges, ingest, new_rows, staged_rows
+from playlog.operators.load import ingest, new_rows, staged_rows
 from playlog.operators.normalize import ORDER, flatten_items
 from playlog.operators.ranking import rank_order
 from playlog.plans import reports
@@ -18,7 +18,7 @@ from playlog.plans.ingest import appended_sql, working_warehouse
 from playlog.plans.pages import BOTH_ITEMS_CTE, CHECKED_CTE, checked_cte, first_valid_sql, recent_pages, response_log
 from playlog.schemas import CREDITED_ITEM, LOAD_ORDER, TABLES
 from playlog.sources.pages import read_recent_pages, response_pages
-from playlog.sources.warehouse import Warehouse
+from playlog.sources.warehouse import Warehouse, date_ranges
 
 # ------------------------------------------------------ weekly history
 

@@ -71,9 +71,9 @@ def parse_responses(responses: DataFrame, item: T.StructType = ITEM) -> DataFram
     """
     body = F.col("body")
     # inside an array and an object the body must be exactly one value, so text after it shows
-    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & F.json_object_keys(
-        F.concat(F.lit('{"body":'), body, F.lit("}"))
-    ).isNotNull()
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_bad"}
+    wrapped = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "_bad string", strict)
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & wrapped["_bad"].isNull()
     is_object = F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
     corrupt = body.isNull() | ~is_object
     # items are read one by one, so that one of another type costs only itself

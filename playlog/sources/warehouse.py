@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +32,14 @@ def within(when: Column, ranges: list[tuple]) -> Column:
     return reduce(Column.__or__, inside, when.isNull())
 
 
+def date_ranges(plays: DataFrame, most: int = 60) -> list[tuple[dt.date, dt.date]]:
+    """The dates of some plays as at most ``most`` inclusive ranges; the smallest gaps are bridged first."""
+    days = sorted(r[0] for r in plays.select(F.to_date("time_played")).distinct().collect() if r[0] is not None)
+    gaps = sorted(range(1, len(days)), key=lambda i: days[i - 1] - days[i])[: most - 1]
+    cuts = sorted(i for i in gaps if (days[i] - days[i - 1]).days > 1)
+    return [(days[a], days[b - 1]) for a, b in zip([0, *cuts], [*cuts, len(days)]) if b > a]
+
+
 class Warehouse:
     """Path-based Parquet warehouse rooted at ``root`` (a shared folder).
 
@@ -67,14 +75,16 @@ class Warehouse:
                 self.spark.createDataFrame([], schema).coalesce(1).write.parquet(self.path(name) + empty)
         return self
 
-    def _write(self, table: str, df: DataFrame, mode: str) -> None:
+    def _write(self, table: str, df: DataFrame, mode: str) -> int:
+        by = []
         if table == "tracks_played":
-            df = df.withColumn(self.PARTITION, local_date("time_played"))
-            # Range-partitioning on (date, key) keeps each task to a few adjacent
-            # dates (few files) while still splitting a date that holds many rows.
-            df.repartitionByRange(self.PARTITION, "unique_id").write.mode(mode).partitionBy(self.PARTITION).parquet(self.path(table))
-        else:
-            df.write.mode(mode).parquet(self.path(table))
+            by = [self.PARTITION]
+            # a date goes to one task, so it gets few files; Spark splits a date with many rows
+            df = df.withColumn(self.PARTITION, local_date("time_played")).hint("rebalance", self.PARTITION)
+        written = Observation()
+        df = df.observe(written, F.count(F.lit(1)).alias("rows"))
+        df.write.mode(mode).partitionBy(*by).parquet(self.path(table))
+        return written.get["rows"]
 
     def _snapshot(self, name: str) -> DataFrame | None:
         if self.base is None:
@@ -111,6 +121,12 @@ class Warehouse:
         # the snapshot is not partitioned; the bounds still skip row groups by their statistics
         return snap.where(within(F.col("time_played"), ranges)).unionByName(df)
 
+    def unseen(self, table: str, staging: DataFrame) -> DataFrame:
+        """The staged rows whose key the table lacks; for plays only the dates of the staged ones are read."""
+        _, key = TABLES[table]
+        existing = self.plays_on(date_ranges(staging)) if table == "tracks_played" else self.table(table)
+        return staging.join(existing.select(key), key, "left_anti")
+
     def plays_since(self, day: dt.date) -> DataFrame:
         """Plays on or after a date; reads no earlier partition."""
         return self.plays_on([(day, dt.date.max - dt.timedelta(days=1))]).where(F.col("time_played").isNotNull())
@@ -120,8 +136,9 @@ class Warehouse:
         plays = {"tracks_played": self.plays_since(since)} if since else {}
         return {name: self.table(name) for name in LOAD_ORDER} | plays
 
-    def append(self, table: str, df: DataFrame) -> None:
-        self._write(table, df, "append")
+    def append(self, table: str, df: DataFrame) -> int:
+        """Add rows to a table; returns how many."""
+        return self._write(table, df, "append")
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Overwrite a table (used to seed or rebuild, never by the insert-only load)."""

@@ -21,10 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlog.functions.time import EASTERN
 from playlog.operators.dedup import keep_first
-from playlog.operators.load import date_ranges
 from playlog.operators.normalize import extract_plays, flatten_items
 from playlog.operators.validate import split_valid
-from playlog.sources.warehouse import within
+from playlog.sources.warehouse import date_ranges, within
 from playlog.streaming.ingest import page_stream
 
 

@@ -5,11 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from playlog.operators.load import date_ranges
 from playlog.plans import diagnostics, pages, reports
 from playlog.plans.sessions import sessionize
 from playlog.session import work_path
-from playlog.sources.warehouse import Warehouse, read_tables
+from playlog.sources.warehouse import Warehouse, date_ranges, read_tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 

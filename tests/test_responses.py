@@ -26,7 +26,10 @@ def test_bodies(spark):
         '{"items": []}, {}': None,
         '{"items": []}] []': None,
         '[{"items": []}]': None,
-        '{"error": "busy"}': 0,
+        "{'items': []}": None,
+        '{"items": [], "next": \'\'}': None,
+        '{"items": []}, "next": 1': None,
+        '{"error": "it\'s busy"}': 0,
         "": None,
     }
     rows = spark.createDataFrame(list(enumerate(bodies)), "batch_id long, body string").selectExpr(
