@@ -49,6 +49,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+def limit_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Lets tasks hand at most ``size`` of rows to Python at once, from now on in this session.
+
+    Spark's default is by number of rows, 10,000: of long texts that is tens of
+    megabytes, which the task and its Python worker hold several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/playlog-work/{name}-{uuid.uuid4().hex[:12]}"
