@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.functions.time import week_start
+from playlog.functions.time import local_date, week_start
 from playlog.plans.reports import daily_listening
+from playlog.session import WorkTables, work_path
 from playlog.sources.warehouse import read_tables
 
 # HyperLogLog++ relative standard deviation; 1% keeps every week well inside 5%.
 DISTINCT_RSD = 0.01
+# 2^14 registers: a standard error of 0.8%, far inside 5%.
+SKETCH_SIZE = 14
+PERIODS = (7, 28, 365)
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
 
@@ -23,6 +29,46 @@ def approx_weekly_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def daily_track_sketches(plays: DataFrame) -> DataFrame:
+    """day and sketch: a summary of the tracks of each day.
+
+    Summaries of a day can be merged at any time, so late plays are added as a
+    further row for their day.
+    """
+    timed = plays.where(F.col("time_played").isNotNull())
+    return timed.groupBy(local_date("time_played").alias("day")).agg(F.hll_sketch_agg("track_id", SKETCH_SIZE).alias("sketch"))
+
+
+def distinct_over_periods(daily: DataFrame, lengths: tuple[int, ...] = PERIODS) -> DataFrame:
+    """Estimated distinct tracks of the last ``lengths`` days up to each day with plays.
+
+    Merging a sketch twice changes nothing, so two overlapping blocks of 2^k days
+    cover any period.  Blocks of each size are merged from two of half the size:
+    a year takes eight rounds over one row a day, instead of 365 merges a day.
+    """
+    work = WorkTables(daily.sparkSession, "periods")
+    merged = F.hll_union_agg("sketch").alias("sketch")
+    blocks = work.save(daily.groupBy("day").agg(merged))
+    days, parts, size = blocks.select("day"), [], 1
+    for length in sorted(lengths):
+        while 2 * size <= length:
+            earlier = blocks.select(F.date_sub("day", size).alias("day"), "sketch")
+            blocks = work.save(blocks.unionByName(earlier).groupBy("day").agg(merged))
+            size *= 2
+        starts = F.explode(F.array(F.date_sub("day", length - 1), F.date_sub("day", size - 1)))
+        covered = days.select(F.col("day").alias("period_end"), starts.alias("day")).join(blocks, "day")
+        estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_tracks_estimate")
+        parts.append(covered.groupBy("period_end").agg(estimate).select("period_end", F.lit(length).alias("days"), "distinct_tracks_estimate"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def rolling_distinct_tracks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store one summary a day under ``out`` and answer the last week, month and year of every day from them."""
+    out = out or work_path(spark, "daily_tracks")
+    daily_track_sketches(read_tables(spark, data_dir)["tracks_played"]).write.parquet(out)
+    return distinct_over_periods(spark.read.parquet(out))
+
+
 def approx_top_tracks(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Tracks making up at least ``share`` of all stored plays, with their counts.
 

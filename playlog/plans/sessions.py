@@ -22,7 +22,7 @@ def timed_plays(plays: DataFrame) -> DataFrame:
     return plays.where(F.col("time_played").isNotNull()).select("time_played", "unique_id", "track_id")
 
 
-def _after_gap(later: str, earlier: str, seconds: int = SESSION_GAP_SECONDS):
+def after_gap(later: str, earlier: str, seconds: int = SESSION_GAP_SECONDS):
     # zone-less arithmetic: the stored wall clock is compared as it is
     return F.col(later) > F.col(earlier) + F.make_dt_interval(secs=F.lit(seconds))
 
@@ -36,7 +36,7 @@ def with_previous_play(plays: DataFrame) -> DataFrame:
 def sessionize(plays: DataFrame) -> DataFrame:
     """Timed plays with ``session_start``: the time of their session's first play."""
     prev = with_previous_play(plays)
-    starts = F.col("prev_time_played").isNull() | _after_gap("time_played", "prev_time_played")
+    starts = F.col("prev_time_played").isNull() | after_gap("time_played", "prev_time_played")
     return fill_forward(prev, ORDER, F.when(starts, F.col("time_played")), "session_start")
 
 
@@ -51,7 +51,7 @@ def sessions(plays: DataFrame) -> DataFrame:
 def transitions(plays: DataFrame) -> DataFrame:
     """(from_track_id, to_track_id, transitions) over consecutive plays of one session."""
     prev = with_previous_play(plays)
-    same_session = F.col("prev_time_played").isNotNull() & ~_after_gap("time_played", "prev_time_played")
+    same_session = F.col("prev_time_played").isNotNull() & ~after_gap("time_played", "prev_time_played")
     pairs = prev.where(same_session).select(
         F.col("prev_track_id").alias("from_track_id"), F.col("track_id").alias("to_track_id")
     )

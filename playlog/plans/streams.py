@@ -10,7 +10,14 @@ from playlog.plans.pages import CHECKED_CTE
 from playlog.schemas import LOAD_ORDER
 from playlog.session import work_path
 from playlog.streaming.ingest import start_ingest_stream, table_files
-from playlog.streaming.running import listening_per_day, plays_per_track, running_totals, start_play_totals
+from playlog.streaming.running import (
+    listening_per_day,
+    plays_per_track,
+    running_sessions,
+    running_totals,
+    start_play_totals,
+    start_sessions,
+)
 
 
 def _counts(warehouse) -> dict[str, int]:
@@ -47,6 +54,14 @@ def stream_daily_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     return running_totals(spark, state, ["play_date"], listening_per_day).select("play_date", "plays", F.col("listened_ms"))
 
 
+def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening sessions over the page stream, corrected for late plays."""
+    state = work_path(spark, "listening-sessions")
+    folder, pattern = table_files(spark, f"{data_dir}/recent_pages.parquet")
+    start_sessions(spark, folder, state, f"{state}/checkpoint", pattern=pattern).awaitTermination()
+    return running_sessions(spark, state)
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 # The totals once the whole table has streamed in equal these batch statements.
 
@@ -60,10 +75,21 @@ STREAM_DAILY_LISTENING_SQL = f"""SELECT CAST(time_played AS DATE) AS play_date,
        CAST(coalesce(sum(duration_ms), 0) AS BIGINT) AS listened_ms
 FROM ({_FIRST_VALID_PLAYS}) GROUP BY 1"""
 
+STREAM_LISTENING_SESSIONS_SQL = f"""
+WITH plays AS ({_FIRST_VALID_PLAYS}),
+numbered AS (
+  SELECT *, count(*) FILTER (goes_on IS NOT true) OVER (ORDER BY time_played, unique_id ROWS UNBOUNDED PRECEDING) AS session FROM (
+    SELECT unique_id, track_id, time_played,
+           time_played - lag(time_played) OVER (ORDER BY time_played, unique_id) <= INTERVAL 30 MINUTE AS goes_on FROM plays))
+SELECT min(time_played) AS session_start, max(time_played) AS session_end, count(*) AS plays,
+       count(DISTINCT track_id) AS distinct_tracks
+FROM numbered GROUP BY session"""
+
 INGEST_STREAM_SQL = f"SELECT table_name, rows_added FROM ({INGEST_BATCH_SQL})"
 
 REFERENCE_SQL = {
     "ingest_stream": INGEST_STREAM_SQL,
     "stream_track_counts": STREAM_TRACK_COUNTS_SQL,
+    "stream_listening_sessions": STREAM_LISTENING_SESSIONS_SQL,
     "stream_daily_listening": STREAM_DAILY_LISTENING_SQL,
 }

@@ -1,15 +1,26 @@
 """Streaming loads stop and resume without loss or repeats; sketches stay in bounds."""
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import functions as F
 
 from playlog.operators.load import ingest
-from playlog.plans import approx, pages, reports
+from playlog.plans import approx, pages, reports, streams
 from playlog.schemas import LOAD_ORDER, PAGE
 from playlog.session import work_path
 from playlog.sources.warehouse import Warehouse
 from playlog.streaming.ingest import start_ingest_stream
-from playlog.streaming.running import plays_per_track, running_totals, start_play_totals
+from playlog.streaming.running import (
+    listening_per_day,
+    plays_per_track,
+    running_sessions,
+    running_totals,
+    start_play_totals,
+    start_sessions,
+)
+from playlog.streaming.state import StateRuns
+from tests.helpers import assert_same, duck, duck_rows, spark_rows
 
 
 def _split_pages(spark, data_dir, parts=4):
@@ -100,3 +111,49 @@ def test_daily_minutes_quantiles_in_rank_bounds(spark, sf001):
 
     for p, v in got.items():
         assert rank(max(p - 0.01, 0)) <= v <= rank(min(p + 0.01, 1))
+
+
+def test_streamed_state_stays_small_and_equals_batch(spark, sf0001):
+    # pages arrive in reverse, so later files hold the earlier pages of plays already counted
+    _, pieces = _split_pages(spark, sf0001, parts=6)
+    folder, sessions, totals = (work_path(spark, f"t-{x}") for x in ("late", "sessions", "totals"))
+    for piece in reversed(pieces):
+        piece.coalesce(1).write.mode("append").parquet(folder)
+        start_sessions(spark, folder, sessions, f"{sessions}/checkpoint").awaitTermination()
+        start_play_totals(spark, folder, totals, listening_per_day, f"{totals}/checkpoint").awaitTermination()
+    con = duck(sf0001)
+    assert_same(spark_rows(running_sessions(spark, sessions)), duck_rows(con, streams.STREAM_LISTENING_SESSIONS_SQL))
+    got = running_totals(spark, totals, ["play_date"], listening_per_day).select("play_date", "plays", "listened_ms")
+    assert_same(spark_rows(got), duck_rows(con, streams.STREAM_DAILY_LISTENING_SQL))
+
+
+def test_runs_are_merged_and_repeated_batches_count_once(spark):
+    root = work_path(spark, "t-runs")
+    state = StateRuns(spark, root, "n bigint", lambda rows: rows, fan=3)
+    for epoch in range(14):
+        for _ in range(2 if epoch in (2, 8, 9) else 1):  # some micro-batches run twice
+            state.write(spark.range(epoch, epoch + 1).withColumnRenamed("id", "n"), epoch)
+            assert state.read(epoch).count() == epoch
+            state.merge(epoch)
+        assert len(state.runs()) <= 6
+    assert sorted(r.n for r in state.read().collect()) == list(range(14))
+    # another object continues the state and leaves the files of the first
+    again = StateRuns(spark, root, "n bigint", lambda rows: rows, fan=3)
+    again.write(spark.range(14, 15).withColumnRenamed("id", "n"), 14)
+    again.merge(14)
+    assert sorted(r.n for r in again.read().collect()) == list(range(15))
+
+
+def test_rolling_distinct_tracks_within_five_percent(spark, odd):
+    # made-up plays: 30 days with thousands of tracks each, a gap, and two lone days years away
+    days = spark.range(40).where("id < 12 OR id > 20").selectExpr("id AS day").union(spark.sql("SELECT -9000L UNION ALL SELECT 3000L"))
+    many = days.selectExpr("day", "explode(sequence(day * 150, day * 150 + 4000)) AS t")
+    many = many.selectExpr("concat('t', t) AS track_id", "CAST(date_add(DATE'2024-01-01', CAST(day AS INT)) AS TIMESTAMP_NTZ) AS time_played")
+    for plays in (many, spark.read.parquet(f"{odd}/tracks_played.parquet")):
+        found = approx.distinct_over_periods(approx.daily_track_sketches(plays)).toPandas()
+        exact = plays.dropna(subset=["time_played"]).selectExpr("CAST(time_played AS DATE) AS day", "track_id").distinct().toPandas()
+        ids = exact.groupby("day").track_id.agg(set)
+        assert len(found) == 3 * len(ids)
+        for r in found.itertuples():
+            held = set().union(*ids[(ids.index <= r.period_end) & (ids.index > r.period_end - dt.timedelta(days=r.days))])
+            assert abs(r.distinct_tracks_estimate - len(held)) <= 0.05 * len(held)
