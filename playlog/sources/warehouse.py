@@ -72,7 +72,8 @@ class Warehouse:
                 schema, _ = TABLES[name]
                 # the partition of plays without a time stands for a partitioned table that has no rows yet
                 empty = f"/{self.PARTITION}=__HIVE_DEFAULT_PARTITION__" if name == "tracks_played" else ""
-                self.spark.createDataFrame([], schema).coalesce(1).write.parquet(self.path(name) + empty)
+                columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields)
+                self.spark.range(0).select(*columns).write.parquet(self.path(name) + empty)
         return self
 
     def _write(self, table: str, df: DataFrame, mode: str) -> int:
