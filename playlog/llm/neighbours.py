@@ -10,6 +10,7 @@ that took no part in the training.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors that train the partitions, and rows that a partition holds on average.
+#: Vectors that train the partitions, and the most partitions that so many can tell apart.
 SAMPLE_ROWS = 8192
-PARTITION_ROWS = 2048
 MOST_PARTITIONS = 256
 #: Most rows, and most queries, that one task compares with each other (on average of a hash).
 BLOCK_ROWS = 8192
@@ -156,7 +156,7 @@ def nearest_neighbours(
     k: int = 5,
     recall: float = 0.97,
     sample_rows: int = SAMPLE_ROWS,
-    partition_rows: int = PARTITION_ROWS,
+    partition_rows: int | None = None,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score) of the k rows nearest to each query by cosine.
 
@@ -167,7 +167,9 @@ def nearest_neighbours(
     part.  A query gets fewer rows only if there are fewer candidates.
 
     At most ``sample_rows`` vectors, chosen by a hash, train the partitions;
-    every row is indexed.  Of equal vectors, no result can hold more than the
+    every row is indexed.  A partition holds ``partition_rows`` on average, by
+    default four times the square root of all rows, so that the work of choosing
+    partitions and that of searching them grow alike.  Of equal vectors, no result can hold more than the
     k + 1 smallest ids, so the others are left out before any comparison.
     """
     spark = vectors.sparkSession
@@ -178,6 +180,7 @@ def nearest_neighbours(
     asking = rows.where("asks").select("vec_id", "embedding")
 
     n, n_asking = rows.agg(F.count("*"), F.count_if("asks")).first()
+    partition_rows = partition_rows or max(1, 4 * math.isqrt(n))
     parts = 1 << max(0, min(MOST_PARTITIONS, n // partition_rows).bit_length() - 1)
     router, probes = None, 1
     if parts > 1:

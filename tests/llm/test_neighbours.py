@@ -1,6 +1,7 @@
 """Recall against brute force, and odd vectors."""
 
 import numpy as np
+import pytest
 
 from playlog.llm import neighbours
 from playlog.llm.neighbours import nearest_neighbours
@@ -36,6 +37,18 @@ def test_recall_with_partitions(spark, data_root):
     assert hits / sum(map(len, expected.values())) >= 0.9
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_small_tables_are_partitioned_too(spark, data_root, monkeypatch, size):
+    made = []
+    fit = neighbours.fit_partitions
+    monkeypatch.setattr(neighbours, "fit_partitions", lambda sample, parts, *rest: made.append(parts) or fit(sample, parts, *rest))
+    vectors = spark.read.parquet(f"{data_root}/{size}/embeddings.parquet")
+    expected, got = brute(vectors.collect()), as_lists(nearest_neighbours(vectors, EVERY_50TH))
+    hits = sum(len({i for i, _ in expected[q]} & {i for i, _ in got[q]}) for q in expected)
+    assert hits / sum(map(len, expected.values())) >= 0.9
+    assert made and made[0] >= 4
+
+
 def test_odd_vectors_and_ties(spark):
     rows = [(0, [1.0, 0.0]), (50, [1.0, 0.0]), (1, None), (2, [0.0, 0.0]), (3, [float("nan"), 1.0]), (4, [None, 1.0])]
     rows += [(5, [float("inf"), 1.0])] + [(10 + i, [1.0, 1.0]) for i in range(9)] + [(100, [0.0, -3.0])]
