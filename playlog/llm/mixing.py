@@ -25,6 +25,8 @@ from playlog.session import WorkTables
 #: Words of a block and of an output shard.
 BLOCK_WORDS = 20_000
 SHARD_WORDS = 2_000_000
+#: Blocks dealt at once.
+DECK = 5 * 10**8
 #: Columns that mix_sources adds.
 ADDED = ("size", "source_size", "target", "taken", "draws")
 WORD = r"[^\x20\x09-\x0D]+"
@@ -46,6 +48,23 @@ def source_targets(sizes: Sequence[int], weights: Sequence[float], share: float,
     return targets
 
 
+def _draw(rng: np.random.Generator, held: np.ndarray, n: int) -> np.ndarray:
+    """How many of ``n`` blocks drawn from all held ones come from each source.
+
+    The generator takes less than 10^9 blocks at once.  Larger decks are dealt as
+    several equal ones, each giving its share of the draw.
+    """
+    total = int(held.sum())
+    decks = total // DECK + 1
+    cut = np.array([[int(h) * i // decks for h in held] for i in range(decks + 1)], np.int64).reshape(decks + 1, len(held))
+    due = [int(c) * n // max(1, total) for c in cut.sum(axis=1)]
+    left = np.zeros_like(held)
+    for deck, m in zip(np.diff(cut, axis=0), np.diff(due)):
+        if m:
+            left += rng.multivariate_hypergeometric(deck, m, method="marginals")
+    return left
+
+
 def shard_quotas(blocks: np.ndarray, shards: int, shard: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """(first, count) of the blocks of each source that one shard draws."""
     low, high = 0, shards
@@ -54,7 +73,7 @@ def shard_quotas(blocks: np.ndarray, shards: int, shard: int, seed: int) -> tupl
         middle = (low + high) // 2
         rng = np.random.default_rng([seed, low, high])
         n = int(held.sum()) * (middle - low) // (high - low)
-        left = rng.multivariate_hypergeometric(held, n, method="marginals") if n else np.zeros_like(held)
+        left = _draw(rng, held, n)
         if shard < middle:
             high, held = middle, left
         else:

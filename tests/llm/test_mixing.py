@@ -24,6 +24,16 @@ def test_quotas_cover_every_block_once():
     assert max(sizes) - min(sizes) <= 4
 
 
+def test_huge_decks_are_dealt_whole():
+    blocks = np.array([6 * 10**9, 1, 4 * 10**9, 0])
+    parts = [shard_quotas(blocks, 3, s, 5) for s in range(3)]
+    assert (sum(count for _, count in parts) == blocks).all()
+    assert (parts[1][0] == parts[0][1]).all()
+    sizes = [int(count.sum()) for _, count in parts]
+    assert max(sizes) - min(sizes) <= 2
+    assert abs(parts[0][1][0] / sizes[0] - 0.6) < 0.001
+
+
 def test_taken_words(documents, odd_docs):
     for docs in (documents, odd_docs):
         mix = mix_sources(docs, block_words=1000, shard_words=20_000)
