@@ -9,6 +9,7 @@ an explicit rule.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,19 +19,43 @@ from pyspark.sql import DataFrame
 
 #: How a byte-level BPE splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Runs of white space too long for the look-ahead of SPLIT, which fails at about a million characters.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
 RULES = ("first", "most")
-_ENCODERS: dict[str, tuple[tiktoken.Encoding, np.ndarray]] = {}
 
 
-def encoder(ranks_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding of a rank file, and the number of bytes of each token."""
+class Encoder(tiktoken.Encoding):
+    """The encoding of a rank file, for texts with any run of white space."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode_ordinary(self, text: str) -> list[int]:
+        """Token ids of a text; a long run of white space is encoded apart, which gives the same ids."""
+        ids: list[int] = []
+        at = 0
+        for run in LONG_BLANK.finditer(text):
+            # the last blank before a word is split off the run, and may belong to the word
+            end = run.end() - (run.end() < len(text))
+            ids += super().encode_ordinary(text[at : run.start()])
+            ids += self.blanks.encode_ordinary(text[run.start() : end])
+            at = end
+        return ids + super().encode_ordinary(text[at:])
+
+
+_ENCODERS: dict[str, tuple[Encoder, np.ndarray]] = {}
+
+
+def encoder(ranks_file: str) -> tuple[Encoder, np.ndarray]:
+    """The encoder of a rank file, and the number of bytes of each token."""
     if ranks_file not in _ENCODERS:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         size = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             size[rank] = len(token)
-        _ENCODERS[ranks_file] = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), size
+        _ENCODERS[ranks_file] = Encoder(ranks), size
     return _ENCODERS[ranks_file]
 
 

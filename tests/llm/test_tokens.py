@@ -1,8 +1,11 @@
 """Section counts against a character-by-character attribution of whole encodings."""
 
+import re
+
 import numpy as np
 import pytest
 
+from playlog.llm import tokens
 from playlog.llm.tokens import encoder, section_tokens
 
 
@@ -60,3 +63,13 @@ def test_given_sections(spark, tokenizer_dir):
     assert [r.n_tokens for r in rows] == [1, 3] and rows[0].n_crossing == 1
     with pytest.raises(ValueError):
         section_tokens(docs, "ranks", rule="last")
+
+
+def test_long_runs_of_blanks(tokenizer_dir, monkeypatch):
+    encoding, _ = encoder(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
+    texts = ["one" + " " * 60 + "two", "\n" * 50, "a" + "\t \n" * 30 + "　é", " " * 51 + "\nx  y" + " " * 70]
+    whole = [encoding.encode_ordinary(t) for t in texts]
+    monkeypatch.setattr(tokens, "LONG_BLANK", re.compile(tokens.LONG_BLANK.pattern.replace("50000", "50")))
+    assert [encoding.encode_ordinary(t) for t in texts] == whole
+    monkeypatch.undo()
+    assert len(encoding.encode_ordinary("x" + " " * 2_000_000 + "y")) > 2
