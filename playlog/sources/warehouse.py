@@ -40,6 +40,13 @@ def date_ranges(plays: DataFrame, most: int = 60) -> list[tuple[dt.date, dt.date
     return [(days[a], days[b - 1]) for a, b in zip([0, *cuts], [*cuts, len(days)]) if b > a]
 
 
+#: A data file below this size is small; a rewritten table gets files of about three times as much.
+SMALL_FILE = 64 << 20
+#: Folder of the plays without a time.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+QUARANTINE = "tracks_played_quarantine"
+
+
 class Warehouse:
     """Path-based Parquet warehouse rooted at ``root`` (a shared folder).
 
@@ -66,16 +73,19 @@ class Warehouse:
         return fs.exists(hpath)
 
     def create(self) -> Warehouse:
-        """Create the tables that do not exist yet, empty but readable by any reader."""
+        """Create the tables that do not exist yet, empty but readable by any reader; finish a rewrite that stopped."""
         for name in LOAD_ORDER:
+            self._finish_rewrite(name)
             if not self._exists(self.path(name)):
                 schema, _ = TABLES[name]
                 # the partition of plays without a time stands for a partitioned table that has no rows yet
-                empty = f"/{self.PARTITION}=__HIVE_DEFAULT_PARTITION__" if name == "tracks_played" else ""
-                columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields)
-                self.spark.range(0).select(*columns).write.parquet(self.path(name) + empty)
+                empty = f"/{self.PARTITION}={NO_DATE}" if name == "tracks_played" else ""
+                self._no_rows(schema).write.parquet(self.path(name) + empty)
         return self
 
+    def _no_rows(self, schema: T.StructType) -> DataFrame:
+        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields))
+
     def _write(self, table: str, df: DataFrame, mode: str) -> int:
         by = []
         if table == "tracks_played":
@@ -123,10 +133,16 @@ class Warehouse:
         return snap.where(within(F.col("time_played"), ranges)).unionByName(df)
 
     def unseen(self, table: str, staging: DataFrame) -> DataFrame:
-        """The staged rows whose key the table lacks; for plays only the dates of the staged ones are read."""
+        """The staged rows whose key the table lacks; for plays only the dates of the staged ones are read.
+
+        Plays in quarantine count as known, so no load brings them back.
+        """
         _, key = TABLES[table]
         existing = self.plays_on(date_ranges(staging)) if table == "tracks_played" else self.table(table)
-        return staging.join(existing.select(key), key, "left_anti")
+        keys = existing.select(key)
+        if table == "tracks_played" and self._exists(self.path(QUARANTINE)):
+            keys = keys.unionByName(self.quarantined().select(key))
+        return staging.join(keys, key, "left_anti")
 
     def plays_since(self, day: dt.date) -> DataFrame:
         """Plays on or after a date; reads no earlier partition."""
@@ -145,6 +161,92 @@ class Warehouse:
         """Overwrite a table (used to seed or rebuild, never by the insert-only load)."""
         self._write(table, df, "overwrite")
 
+    def files(self, table: str) -> DataFrame:
+        """The data files of a table: folder (the date of a partition, else empty) and length in bytes."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listed = listed.option("pathGlobFilter", "*.parquet").load(self.path(table))
+        return listed.select(F.regexp_extract("path", f"/{self.PARTITION}=([^/]+)/", 1).alias("folder"), "path", "length")
+
+    def _folder(self, table: str) -> Column:
+        """The folder in which a row is stored, as ``files`` names it."""
+        if table != "tracks_played":
+            return F.lit("")
+        return F.coalesce(local_date("time_played").cast("string"), F.lit(NO_DATE))
+
+    def rewrite(self, table: str, df: DataFrame) -> None:
+        """Replace a table, or of the plays only those dates that ``df`` has rows for, in few large files.
+
+        ``df`` may read the table itself.  The new rows are first kept beside
+        the table, so a run that stops while it is replaced loses nothing: the
+        next ``create``, with which every load begins, finishes the job.
+        """
+        _, key = TABLES[table]
+        held = self.files(table).groupBy("folder").agg(F.sum("length").alias("bytes"), F.count("*").alias("files"))
+        pieces = F.greatest(F.lit(1), F.least(F.floor(F.col("bytes") / (3 * SMALL_FILE)), F.col("files") - 1))
+        held = held.select("folder", pieces.alias("pieces"))
+        rows = df.withColumn("folder", self._folder(table)).join(held, "folder", "left")
+        piece = F.pmod(F.xxhash64(key), F.coalesce("pieces", F.lit(1)))
+        self.replace_aux(f"{table}_rewrite", rows.withColumn("piece", piece).drop("pieces"))
+        self._finish_rewrite(table)
+
+    def _finish_rewrite(self, table: str) -> None:
+        kept = f"{table}_rewrite"
+        # without this mark the new rows are incomplete, and the table was not touched yet
+        if not self._exists(self.path(f"{kept}/_SUCCESS")):
+            return
+        rows = self.spark.read.parquet(self.path(kept))
+        if rows.isEmpty():
+            return
+        schema, _ = TABLES[table]
+        by = [self.PARTITION] if table == "tracks_played" else []
+        dates = [local_date("time_played").alias(self.PARTITION)] if by else []
+        writer = rows.repartition("folder", "piece").select(*schema.fieldNames(), *dates).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(self.path(table))
+        self.replace_aux(kept, self._no_rows(rows.schema))
+
+    def compact(self, table: str) -> None:
+        """Merge the small data files of a table, date by date for plays; a folder with at most one keeps its files."""
+        small = self.files(table).where(F.col("length") < SMALL_FILE)
+        due = small.groupBy("folder").count().where("count > 1").select("folder")
+        if due.isEmpty():
+            return
+        rows = self._own(table)
+        if table == "tracks_played":
+            dated = due.where(F.col("folder") != NO_DATE)
+            rows = self._own(table).where(within(F.col(self.PARTITION), date_ranges(dated.select(F.to_date("folder").alias("time_played")))))
+        schema, _ = TABLES[table]
+        rows = rows.withColumn("folder", self._folder(table)).join(due, "folder", "left_semi")
+        self.rewrite(table, rows.select(*schema.fieldNames()))
+
+    def require_own_rows(self) -> None:
+        """Fails where the warehouse builds on a snapshot, whose rows cannot be changed."""
+        if self.base is not None:
+            raise ValueError("the rows of a read-only snapshot cannot be changed")
+
+    def quarantined(self) -> DataFrame:
+        """Plays taken out of the play table."""
+        schema, _ = TABLES["tracks_played"]
+        if not self._exists(self.path(QUARANTINE)):
+            return self._no_rows(schema)
+        return self.spark.read.schema(schema).parquet(self.path(QUARANTINE))
+
+    def quarantine_since(self, day: dt.date) -> DataFrame:
+        """Move all plays on or after a date out of the play table; returns everything in quarantine.
+
+        They are stored in quarantine before their dates are emptied, so a run
+        that stops in between is completed by the next one.
+        """
+        self.require_own_rows()
+        schema, key = TABLES["tracks_played"]
+        plays = self.plays_since(day)
+        dates = [r[0] for r in plays.select(local_date("time_played")).distinct().collect()]
+        if dates:
+            fresh = plays.join(self.quarantined().select(key), key, "left_anti")
+            fresh.write.mode("append").parquet(self.path(QUARANTINE))
+        for date in dates:
+            self._no_rows(schema).write.mode("overwrite").parquet(f"{self.path('tracks_played')}/{self.PARTITION}={date}")
+        return self.quarantined()
+
     def replace_aux(self, name: str, df: DataFrame) -> DataFrame:
         """Overwrite a staging table and return it read back."""
         path = self.path(name)
@@ -168,8 +270,8 @@ class Warehouse:
         return self.replace_aux(f"rejected/load_id={load_id}", df)
 
     def restore(self, tables: dict[str, DataFrame]) -> Warehouse:
-        """Replace all four tables with the given rows (a snapshot restore)."""
-        for name in LOAD_ORDER:
+        """Replace tables with the given rows (a snapshot restore)."""
+        for name, rows in tables.items():
             schema, _ = TABLES[name]
-            self.replace(name, tables[name].select(*[f.name for f in schema.fields]))
+            self.replace(name, rows.select(*[f.name for f in schema.fields]))
         return self
