@@ -74,31 +74,43 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def running_sums(values: Column) -> Column:
+    """Sum of every integer of an array and all before it.
+
+    Each pass adds the sum that ends 1, 2, 4, ... places earlier, so a long
+    array takes a few passes more instead of a copy for each element.
+    """
+
+    def add(sums: Column, k: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - back), F.lit(0)))
+
+    passes = F.sequence(F.lit(0), F.length(F.bin(F.size(values).cast("long"))) - 1)
+    return F.when(F.size(values) < 2, values).otherwise(F.aggregate(passes, values, add))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Every match with its bounds, and the characters beside it, as an array of structs."""
     split = F.struct(
         F.split(text, pattern, -1).alias("rest"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit")
     )
 
-    def locate(x: Column) -> Column:
-        nothing = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
-
-        def step(state: Column, i: Column) -> Column:
-            before, hit = F.get(x["rest"], i), F.get(x["hit"], i)
-            start = state["at"] + F.length(before)
-            end = start + F.length(hit)
-            found = F.struct(
-                start.alias("start"),
+    def describe(x: Column, ends: Column) -> Column:
+        def found(hit: Column, i: Column) -> Column:
+            end = F.get(ends, i)
+            return F.struct(
+                (end - F.length(hit)).alias("start"),
                 end.alias("end"),
                 hit.alias("value"),
-                F.right(before, F.lit(24)).alias("before"),
+                F.right(F.get(x["rest"], i), F.lit(24)).alias("before"),
                 F.left(F.get(x["rest"], i + 1), F.lit(8)).alias("after"),
             )
-            return F.struct(end.alias("at"), F.array_append(state["found"], found).alias("found"))
 
-        first = F.struct(F.lit(0).alias("at"), nothing.alias("found"))
-        steps = F.sequence(F.lit(0), F.size(x["hit"]) - 1)
-        return F.when(F.size(x["hit"]) > 0, F.aggregate(steps, first, step, lambda s: s["found"])).otherwise(nothing)
+        return F.transform(x["hit"], found)
+
+    def locate(x: Column) -> Column:
+        sizes = F.transform(x["hit"], lambda hit, i: F.length(F.get(x["rest"], i)) + F.length(hit))
+        return let(running_sums(sizes), lambda ends: describe(x, ends))
 
     return let(split, locate)
 
@@ -147,6 +159,22 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, -1).otherwise(0)
 
 
+def _marks(base: Column) -> Column:
+    """For each kind of base span, a byte for every character up to the last span: 1 inside spans, 0 between them.
+
+    A candidate then looks only at its own characters, however many spans there are.
+    """
+
+    def of(own: Column) -> Column:
+        def upto(s: Column, i: Column) -> Column:
+            gap = s["start"] - F.coalesce(F.get(own, i - 1)["end"], F.lit(0))
+            return F.concat(F.repeat(F.lit("0"), gap), F.repeat(F.lit("1"), s["end"] - s["start"]))
+
+        return F.array_join(F.transform(own, upto), "").cast("binary")
+
+    return F.transform(F.array(*map(F.lit, range(4))), lambda kind: let(F.filter(base, lambda s: s["kind"] == kind), of))
+
+
 def candidates(text: Column, base: Column) -> Column:
     """Possible personal data outside the base spans, with the labelers' votes and the classifier's features."""
 
@@ -194,10 +222,11 @@ def candidates(text: Column, base: Column) -> Column:
         )
 
     def free(c: Column, taken: Column) -> Column:
-        return ~F.exists(taken, lambda b: (b["start"] < c["end"]) & (b["end"] > c["start"]))
+        there = lambda marks: F.contains(F.substring(marks, c["start"] + 1, c["end"] - c["start"]), F.lit(b"1"))
+        return ~F.exists(taken, there)
 
     found = F.transform(
-        let(base, lambda taken: F.filter(matches(text, CANDIDATE), lambda m: free(m, taken))), describe
+        let(_marks(base), lambda taken: F.filter(matches(text, CANDIDATE), lambda m: free(m, taken))), describe
     )
     none = F.array().cast("array<struct<kind:int,start:int,end:int,votes:array<int>,features:array<string>>>")
     return F.when(text.rlike(CANDIDATE), found).otherwise(none)

@@ -50,6 +50,15 @@ def test_long_runs_are_not_tried_at_every_character(spark):
     assert docs.select(F.size(pii.base_spans(F.col("text")))).first()[0] == 0
 
 
+def test_many_matches_in_one_text(spark):
+    """Positions stay right over tens of thousands of matches, in time that grows with the text."""
+    n = 30_000
+    docs = spark.createDataFrame([(1, "é 10.0.0.1 id AB12CD34EF " * n)], "doc_id long, text string")
+    found = pii.find_personal_data(docs, pii.SpanModel(1.0, {"-": 0.0})).select("spans").first()[0]
+    assert [(s.start, s.end) for s in found[:n]] == [(25 * i + 2, 25 * i + 10) for i in range(n)]
+    assert [(s.start, s.end) for s in found[n:]] == [(25 * i + 14, 25 * i + 24) for i in range(n)]
+
+
 def test_classifier_adds_tokens_and_keeps_base_spans(documents, odd_docs, no_docs):
     model = pii.fit_span_model(documents)
     found = pii.find_personal_data(documents, model).collect()
