@@ -86,6 +86,23 @@ def _overlap(start: Column, size: Column, end: Column) -> Column:
     return F.greatest(F.lit(0).cast("long"), F.least(size, end - start))
 
 
+def _fill(rows: Column, due: Column, goal: Column) -> Column:
+    """Words taken from each of a block's rows so that whole ones make up the words due as nearly as they fit.
+
+    Rows come as (outweighs, less), the larger ones first and those that
+    outweigh the source's whole target last: only these can be cut, where over a
+    hundredth of the target would be missing.
+    """
+
+    def take(state: Column, row: Column) -> Column:
+        size, left = -row["less"], state["left"]
+        words = F.when(size <= left, size).when(row["outweighs"] & (left * 100 > goal), left).otherwise(F.lit(0).cast("long"))
+        return F.struct((left - words).alias("left"), F.array_append(state["words"], words).alias("words"))
+
+    start = F.struct(due.alias("left"), F.array().cast("array<bigint>").alias("words"))
+    return F.aggregate(rows, start, take, lambda state: state["words"])
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
@@ -101,12 +118,13 @@ def mix_sources(
     those added here: size (words of the text), source_size, target (words the
     mix takes from the source), taken (words it takes from this row) and draws,
     an array of the row's parts in the mix: shard, order (sorts the shard's
-    rows) and words (a draw takes the first words of the text).
+    rows) and words (all of the text's, or its first ones if the row is cut).
 
     Sources are ordered by code point, null last, and take ``weights`` in turn.
     The targets add up to ``share`` of all words; a source gives at most
-    ``most`` (up to 2) times its words.  Rows are drawn whole but for one cut
-    row a source, so the words taken are the rounded target exactly.  Null and
+    ``most`` (up to 2) times its words.  Rows are drawn whole, and the words taken
+    miss the target by less than one row.  Only a row with more words than its
+    source's whole target can be cut.  Null and
     empty texts have size 0 and no draws.  The same rows give the same mix; of
     repeated rows each takes part.  The driver and each task hold one number
     for each source, never anything for each row.
@@ -120,7 +138,9 @@ def mix_sources(
         F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("others"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
+    work = WorkTables(spark, "mixing")
+    counted = work.save(sized.select("doc_id", "source", "size"))
+    totals = counted.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
     totals.sort(key=lambda r: (r.source is None, r.source))
     sizes = [r.source_size for r in totals]
     targets = source_targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], share, most)
@@ -137,15 +157,20 @@ def mix_sources(
             }
         )
     )
-    row = sized.join(plan, F.col("source").eqNullSafe(F.col("name")))
-    row = row.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks")))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        rows = rows.join(plan, F.col("source").eqNullSafe(F.col("name")))
+        rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col("blocks")))
+        return rows.withColumn("outweighs", F.col("size") > F.col("goal")).withColumn("less", -F.col("size"))
+
     place = F.xxhash64("doc_id", F.lit(seed + 1))
 
     # blocks in random order lie end to end on one line of words for each source, which the mix reads up to its
     # target: once through, then again from the start.  The line is summed up in 1,024 stretches, so that no task
     # sorts all blocks of a large source.
-    blocks = WorkTables(spark, "mixing").save(
-        row.groupBy("source_no", "block")
+    blocks = work.save(
+        in_blocks(counted)
+        .groupBy("source_no", "block")
         .agg(F.sum("size").alias("words"), *(F.first(c).alias(c) for c in ("source_size", "goal")))
         .where("words > 0")
         .withColumn("place", F.xxhash64("source_no", "block", F.lit(seed + 2)))
@@ -170,12 +195,12 @@ def mix_sources(
         .withColumn("once", _overlap(F.col("begin"), F.col("words"), F.col("goal")))
         .withColumn("twice", _overlap(F.col("begin"), F.col("words"), F.col("goal") - F.col("source_size")))
     )
-    blocks = blocks.select("source_no", "block", "rank", "once", "twice")
-    counted = blocks.groupBy("source_no").agg(
+    blocks = work.save(blocks.select("source_no", "block", "rank", "words", "once", "twice"))
+    drawn = blocks.groupBy("source_no").agg(
         F.count(F.when(F.col("once") > 0, 1)).alias("once"), F.count(F.when(F.col("twice") > 0, 1)).alias("twice")
     )
     quotas, again = np.zeros(len(totals), np.int64), np.zeros(len(totals), np.int64)
-    for r in counted.collect():
+    for r in drawn.collect():
         quotas[r.source_no], again[r.source_no] = r.once + r.twice, r.once
     shards = max(1, round(sum(targets) / shard_words))
 
@@ -197,13 +222,29 @@ def mix_sources(
     )
     blocks = blocks.join(dealt, ["source_no", "rank"], "left").drop("rank")
 
-    within = Window.partitionBy("source_no", "block").orderBy(place, "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    out = row.withColumn("begin", F.sum("size").over(within) - F.col("size")).join(blocks, ["source_no", "block"], "left")
+    # the mix takes part of at most two blocks of each source, the last ones of each turn
+    cut = blocks.where("once > 0 and once < words or twice > 0 and twice < words").select("source_no", "block", "once", "twice")
+    parts = (
+        in_blocks(counted.where("size > 0"))
+        .join(cut, ["source_no", "block"])
+        .groupBy("source_no", "block", "once", "twice", "goal")
+        .agg(F.array_sort(F.collect_list(F.struct("outweighs", "less"))).alias("rows"))
+        .select(
+            "source_no",
+            "block",
+            *(_fill(F.col("rows"), F.col(c), F.col("goal")).alias(f"{c}_rows") for c in ("once", "twice")),
+        )
+    )
+    blocks = blocks.join(parts, ["source_no", "block"], "left").drop("words")
+
+    within = Window.partitionBy("source_no", "block").orderBy("outweighs", "less", place, "doc_id")
+    out = in_blocks(sized).withColumn("nth", F.row_number().over(within)).join(blocks, ["source_no", "block"], "left")
 
     def draw(words: str, shard: str, turn: int) -> Column:
         order = F.xxhash64("doc_id", F.lit(seed + 3 + turn))
-        taken = F.coalesce(_overlap(F.col("begin"), F.col("size"), F.col(words)), F.lit(0))
-        return F.struct(F.col(shard).alias("shard"), order.alias("order"), taken.cast("long").alias("words"))
+        whole = F.when(F.col(words) > 0, F.col("size"))
+        taken = F.when(F.col(f"{words}_rows").isNull(), whole).otherwise(F.get(f"{words}_rows", F.col("nth") - 1))
+        return F.struct(F.col(shard).alias("shard"), order.alias("order"), F.coalesce(taken, F.lit(0)).cast("long").alias("words"))
 
     draws = F.filter(F.array(draw("once", "shard_once", 0), draw("twice", "shard_twice", 1)), lambda d: d["words"] > 0)
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, d: total + d["words"])

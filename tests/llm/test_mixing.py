@@ -46,7 +46,11 @@ def test_taken_words(documents, odd_docs):
             by_source.setdefault(r.source, []).append(r)
         for own in by_source.values():
             assert own[0].source_size == sum(r["size"] for r in own)
-            assert abs(sum(r.taken for r in own) - own[0].target) <= 0.5
+            assert all(d.words == r["size"] or r["size"] > r.target for r in own for d in r.draws)
+            missed = own[0].target - sum(r.taken for r in own)
+            assert -0.5 <= missed <= max(0.5 + max(r["size"] for r in own), 0.01 * own[0].target)
+            if len(own) > 20:
+                assert missed <= 0.02 * own[0].target
         words = lambda text: len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
         drawn = mixed_rows(mix).collect()
         assert sum(words(r.text) for r in drawn) == sum(r.taken for r in rows)
@@ -55,5 +59,18 @@ def test_taken_words(documents, odd_docs):
         assert sorted(map(key, again)) == sorted(map(key, rows))
 
 
+def test_only_rows_that_outweigh_their_target_are_cut(spark):
+    sizes = {"a": [5000, 30, 20], "b": [40] * 10, "c": [7, 9]}
+    rows = [(i, " ".join(["w"] * n), s) for s, own in sizes.items() for i, n in enumerate(own, 100 * ord(s))]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 9, 9), share=0.2)
+    taken = {}
+    for r in mix.collect():
+        taken.setdefault(r.source, []).append((r["size"], r.taken, r.target))
+    target = taken["a"][0][2]
+    assert sorted(t for _, t, _ in taken["a"])[:2] == [20, 30] and 50 < target < 5000
+    assert sum(t for _, t, _ in taken["a"]) == round(target)
+    assert all(t in (0, size, 2 * size) for s in "bc" for size, t, _ in taken[s])
+
+
 def test_no_rows(no_docs):
     assert mix_sources(no_docs).collect() == []
