@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.text import Texts, mix, text_chunks
+from playlog.llm.text import CHUNK_BYTES, Texts, mix, text_chunks
 
 #: Slots of the hashed trigram tables, for each language.
 SLOTS = 1 << 17
 UNKNOWN = "und"
 _ROUNDS = 8
+_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
 
 
 @dataclass
@@ -48,6 +49,32 @@ def _trigrams(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nd
     return slot, np.cumsum(np.concatenate([[0], size - 2]))[:-1]
 
 
+def _parts(starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Stretches (first, last, starts, ends) of the words with at most CHUNK_BYTES bytes; longer words come in pieces."""
+    sizes = np.cumsum(ends - starts, dtype=np.int64)
+    i = 0
+    while i < len(starts):
+        before = int(sizes[i - 1]) if i else 0
+        j = int(np.searchsorted(sizes, before + CHUNK_BYTES, "right"))
+        if j > i:
+            yield i, j, starts[i:j], ends[i:j]
+        else:
+            j = i + 1
+            for at in range(int(starts[i]), int(ends[i]), CHUNK_BYTES):
+                yield i, j, np.array([at]), np.array([min(at + CHUNK_BYTES, int(ends[i]))])
+        i = j
+
+
+def _word_likelihoods(texts: Texts, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Likelihood of each word in every language, relative to the language it fits best."""
+    logs = np.zeros((len(starts), table.shape[1]), np.float32)
+    for first, last, begin, end in _parts(starts, ends):
+        slot, at = _trigrams(texts, begin, end)
+        logs[first:last] += np.add.reduceat(table[slot], at)
+    # a word far from every language says little about which one it is
+    return np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -30))
+
+
 def train_languages(labelled: DataFrame, texts_per_language: int = 4000) -> LanguageModel:
     """Learns a model from the columns doc_id, text and lang.
 
@@ -70,8 +97,9 @@ def train_languages(labelled: DataFrame, texts_per_language: int = 4000) -> Lang
             langs = np.array(batch.column("lang").to_pylist())
             for lang in set(langs.tolist()):
                 own = np.repeat(langs == lang, texts.n_words)
-                slot, _ = _trigrams(texts, texts.starts[own], texts.ends[own])
-                counts[lang] = counts.get(lang, 0) + np.bincount(slot, minlength=SLOTS)
+                for _, _, starts, ends in _parts(texts.starts[own], texts.ends[own]):
+                    slot, _ = _trigrams(texts, starts, ends)
+                    counts[lang] = counts.get(lang, 0) + np.bincount(slot, minlength=SLOTS)
         for lang, found in counts.items():
             at = np.flatnonzero(found)
             yield pa.RecordBatch.from_arrays(
@@ -91,19 +119,25 @@ def train_languages(labelled: DataFrame, texts_per_language: int = 4000) -> Lang
     return LanguageModel(languages, np.log(table).astype(np.float32))
 
 
-def _infer(likelihood: np.ndarray, doc: np.ndarray, n: int, first: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Proportions of the allowed languages in each document, and the log-likelihood they reach."""
+def _infer(
+    likelihood: np.ndarray, times: np.ndarray, doc: np.ndarray, n: int, first: np.ndarray, allowed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Proportions of the allowed languages in each document, and the log-likelihood they reach.
+
+    Each distinct word of a document comes once, with the number of times it occurs.
+    """
     filled = first[1:] > first[:-1]
-    count = np.maximum(np.diff(first), 1)[:, None]
+    count = np.ones((n, 1))
+    count[filled, 0] = np.add.reduceat(times, first[:-1][filled])
     shares = allowed / allowed.sum(axis=1, keepdims=True)
     for _ in range(_ROUNDS):
         joint = likelihood * shares[doc]
-        joint /= joint.sum(axis=1, keepdims=True)
+        joint *= (times / joint.sum(axis=1))[:, None]
         shares = np.zeros_like(shares)
         shares[filled] = np.add.reduceat(joint, first[:-1][filled])
         shares /= count
     reached = np.zeros(n)
-    reached[filled] = np.add.reduceat(np.log((likelihood * shares[doc]).sum(axis=1)), first[:-1][filled])
+    reached[filled] = np.add.reduceat(times * np.log((likelihood * shares[doc]).sum(axis=1)), first[:-1][filled])
     return shares, reached
 
 
@@ -125,22 +159,22 @@ def detect_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
             n = texts.n
-            ascii_letter = ((texts.data | 32) > 96) & ((texts.data | 32) < 123)
-            has_letter = np.zeros(n, bool)
-            has_letter[np.searchsorted(texts.bounds, np.flatnonzero(ascii_letter), "right") - 1] = True
+            has_letter = texts.count(_LETTER) > 0
             column = batch.column("text")
             for i in np.flatnonzero(~has_letter):
                 has_letter[i] = any(c.isalpha() for c in column[int(i)].as_py() or "")
             predicted, score, spoken = [UNKNOWN] * n, np.zeros(n), [[] for _ in range(n)]
             if names and has_letter.any():
                 _, one, word = np.unique(texts.word_hashes(), return_index=True, return_inverse=True)
-                slot, at = _trigrams(texts, texts.starts[one], texts.ends[one])
-                logs = np.add.reduceat(table[slot], at)
-                # a word far from every language says little about which one it is
-                likelihood = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -30))[word]
-                doc = np.repeat(np.arange(n), texts.n_words)
+                in_doc = np.repeat(np.arange(n) * len(one), texts.n_words)
+                in_doc += word
+                pairs, times = np.unique(in_doc, return_counts=True)
+                del word, in_doc
+                doc, word = np.divmod(pairs, len(one))
+                first = np.searchsorted(doc, np.arange(n + 1))
+                likelihood = _word_likelihoods(texts, texts.starts[one], texts.ends[one], table)[word]
                 everything = np.ones((n, len(names)), np.float32)
-                shares, _ = _infer(likelihood, doc, n, texts.first, everything)
+                shares, _ = _infer(likelihood, times, doc, n, first, everything)
                 order = np.argsort(-shares, axis=1, kind="stable")
                 best, chosen = np.full(n, -np.inf), np.zeros((n, len(names)))
                 for k in range(1, len(names) + 1):
@@ -150,7 +184,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0
                         break
                     allowed = np.zeros_like(everything)
                     np.put_along_axis(allowed, order[:, :k], 1, axis=1)
-                    mixture, reached = _infer(likelihood, doc, n, texts.first, allowed)
+                    mixture, reached = _infer(likelihood, times, doc, n, first, allowed)
                     better = reached - cost > best
                     best[better], chosen[better] = (reached - cost)[better], mixture[better]
                 top = chosen.argmax(axis=1)

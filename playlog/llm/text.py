@@ -17,6 +17,8 @@ CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 9, 10, 11, 12, 13]] = True
+#: Bytes that begin a character of a word.
+WORD_CHARACTERS = ~_SPACE & ((np.arange(256) & 0xC0) != 0x80)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 # random odd multiplier and byte values of the polynomial hashes below
@@ -51,20 +53,45 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    if len(_POWERS.get(base, ())) < max(n, 1):
-        size = max(n, CHUNK_BYTES + 1)
-        steps = np.full(size, base, np.uint64)
+def _powers(base: int) -> np.ndarray:
+    if base not in _POWERS:
+        steps = np.full(CHUNK_BYTES + 1, base, np.uint64)
         steps[0] = 1
         _POWERS[base] = np.cumprod(steps)
-    return _POWERS[base][:n]
-
-
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each sequence values[start:end], equal for equal sequences."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(values) + 1)[starts])
+    return _POWERS[base]
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    """64-bit hash of each sequence values[start:end], equal for equal sequences.
+
+    Neither starts nor ends may decrease.  With a ``table``, values are looked up
+    in it first.  At most CHUNK_BYTES values are worked on at once.
+    """
+
+    def sums(low: int, high: int) -> np.ndarray:
+        part = values[low:high] if table is None else table[values[low:high]]
+        out = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(part * _powers(_BASE)[: high - low], out=out[1:])
+        return out
+
+    hashes = np.empty(len(starts), np.uint64)
+    most = np.iinfo(ends.dtype).max
+    i = 0
+    while i < len(starts):
+        low = int(starts[i])
+        # searching for a value of another type would copy all ends
+        j = int(np.searchsorted(ends, ends.dtype.type(min(low + CHUNK_BYTES, most)), "right"))
+        if j > i:
+            part = sums(low, max(low, int(ends[j - 1])))
+            first, last = starts[i:j] - low, ends[i:j] - low
+            hashes[i:j] = mix((part[last] - part[first]) * _powers(_BASE_INVERSE)[first])
+        else:
+            j, total = i + 1, 0
+            for at in range(low, int(ends[i]), CHUNK_BYTES):
+                total += int(sums(at, min(at + CHUNK_BYTES, int(ends[i])))[-1]) * pow(_BASE, at - low, 1 << 64)
+            hashes[i:j] = mix(np.array([total % (1 << 64)], np.uint64))
+        i = j
+    return hashes
 
 
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -82,15 +109,20 @@ class Texts:
     def __init__(self, data: np.ndarray, bounds: np.ndarray):
         self.data, self.bounds = data, bounds
         self.n = len(bounds) - 1
-        space = _SPACE[data]
-        cut = np.zeros(len(data) + 1, bool)
-        cut[bounds] = True
-        before = np.concatenate([[True], space[:-1]]) if len(data) else space
-        after = np.concatenate([space[1:], [True]]) if len(data) else space
-        self.in_word = ~space
+        starts, ends = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        for low in range(0, len(data), CHUNK_BYTES):
+            high = min(low + CHUNK_BYTES, len(data))
+            # one more byte on both sides tells whether a word goes on there
+            space = np.ones(high - low + 2, bool)
+            left, right = max(low - 1, 0), min(high + 1, len(data))
+            space[left - low + 1 : right - low + 1] = _SPACE[data[left:right]]
+            cut = np.zeros(high - low + 1, bool)
+            cut[bounds[np.searchsorted(bounds, low) : np.searchsorted(bounds, high, "right")] - low] = True
+            word = ~space[1:-1]
+            starts.append((np.flatnonzero(word & (space[:-2] | cut[:-1])) + low).astype(np.int32))
+            ends.append((np.flatnonzero(word & (space[2:] | cut[1:])) + low + 1).astype(np.int32))
         #: Byte bounds of every word, in order.
-        self.starts = np.flatnonzero(self.in_word & (before | cut[:-1]))
-        self.ends = np.flatnonzero(self.in_word & (after | cut[1:])) + 1
+        self.starts, self.ends = np.concatenate(starts), np.concatenate(ends)
         #: Index of each document's first word, and the number of words at the end.
         self.first = np.searchsorted(self.starts, bounds)
 
@@ -99,8 +131,11 @@ class Texts:
         return np.diff(self.first)
 
     def word_hashes(self, fold_case: bool = False) -> np.ndarray:
-        data = _LOWER[self.data] if fold_case else self.data
-        return span_hashes(_BYTE_VALUES[data], self.starts, self.ends)
+        return span_hashes(self.data, self.starts, self.ends, _BYTE_VALUES[_LOWER] if fold_case else _BYTE_VALUES)
+
+    def count(self, flags: np.ndarray) -> np.ndarray:
+        """Number of bytes in each document that are flagged in a table of all 256."""
+        return sums_between(flags[self.data], self.bounds)
 
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start and end of every non-empty \\n-separated line, and its document."""
@@ -110,7 +145,7 @@ class Texts:
         return starts, ends, np.searchsorted(self.bounds, starts, "right") - 1
 
     def byte_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return span_hashes(_BYTE_VALUES[self.data], starts, ends)
+        return span_hashes(self.data, starts, ends, _BYTE_VALUES)
 
 
 def repeated(keys: np.ndarray) -> np.ndarray:
@@ -119,4 +154,8 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(twice):
         return np.zeros(len(keys), bool)
-    return twice[np.minimum(np.searchsorted(twice, keys), len(twice) - 1)] == keys
+    out = np.zeros(len(keys), bool)
+    for at in range(0, len(keys), CHUNK_BYTES):
+        part = keys[at : at + CHUNK_BYTES]
+        out[at : at + CHUNK_BYTES] = twice[np.minimum(np.searchsorted(twice, part), len(twice) - 1)] == part
+    return out
