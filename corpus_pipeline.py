@@ -44,7 +44,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Draws every source to its target weight; a document can come twice, and is cut only if it outweighs its source's target."""
+    """Draws every source to its target weight; a document can come twice, or cut if it outweighs the whole target."""
     limit_batches(spark)
     read = ["doc_id", "text", "source"]
     # inside a struct, other columns can have any name
