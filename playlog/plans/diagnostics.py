@@ -64,6 +64,9 @@ def play_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.where(F.col("instants") >= 2)
 
 
+#: Keys that one task counts at a time.
+KEYS_PER_TASK = 500_000
+
 REFERENCES = [
     # (source table, its key, reference column, target table, target key)
     ("tracks_played", "unique_id", "track_id", "tracks", "track_id"),
@@ -97,33 +100,43 @@ def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _integrity(t: dict[str, DataFrame], name: str) -> DataFrame:
-    """One summary row: per-row flags, summed per key, then over keys (no cross join)."""
+    """One summary row, added up from three counts: over rows, over keys and over references.
+
+    References are looked up once for each distinct one, so a track that holds
+    many of the plays is a single row there.
+    """
     schema, key = TABLES[name]
+    table = t[name]
     texts = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
-    checked = t[name]
-    dangling = F.lit(False)
-    for source, _, ref, target, target_key in REFERENCES:
-        if source != name:
-            continue
-        known = t[target].select(F.col(target_key).alias(f"_t_{ref}")).dropDuplicates()
-        checked = checked.join(known, checked[ref] == known[f"_t_{ref}"], "left")
-        dangling = dangling | (F.col(ref).isNotNull() & F.col(f"_t_{ref}").isNull())
     null_key = F.col(key).isNull()
     if name == "tracks_played":
         null_key = null_key | F.col("track_id").isNull()
-    per_key = checked.groupBy(key).agg(
-        F.count("*").alias("n"),
-        F.count_if(null_key).alias("null_keys"),
-        F.count_if(any_too_long(*texts)).alias("too_long"),
-        F.count_if(dangling).alias("dangling"),
-    )
-    return per_key.agg(
-        F.lit(name).alias("table_name"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-        F.coalesce(F.sum("null_keys"), F.lit(0)).cast("long").alias("null_keys"),
-        F.count_if(F.col(key).isNotNull() & (F.col("n") > 1)).alias("duplicate_keys"),
-        F.coalesce(F.sum("too_long"), F.lit(0)).cast("long").alias("too_long"),
-        F.coalesce(F.sum("dangling"), F.lit(0)).cast("long").alias("dangling"),
+    # nearly every key is a group of its own, so tasks get a fixed number of them instead of a share that grows
+    parts = max(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), table.count() // KEYS_PER_TASK + 1)
+    keys = table.select(key).where(F.col(key).isNotNull()).repartition(parts, key)
+    counts = [
+        table.agg(
+            F.count("*").alias("rows"),
+            F.count_if(null_key).alias("null_keys"),
+            F.count_if(any_too_long(*texts)).alias("too_long"),
+        ),
+        keys.groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("duplicate_keys")),
+    ]
+    links = [(ref, target, target_key) for source, _, ref, target, target_key in REFERENCES if source == name]
+    if links:
+        used = table.groupBy(*[ref for ref, _, _ in links]).agg(F.count("*").alias("_n"))
+        dangling = F.lit(False)
+        for ref, target, target_key in links:
+            known = t[target].select(F.col(target_key).alias(f"_t_{ref}")).dropDuplicates()
+            used = used.join(known, used[ref] == known[f"_t_{ref}"], "left")
+            dangling = dangling | (F.col(ref).isNotNull() & F.col(f"_t_{ref}").isNull())
+        counts.append(used.where(dangling).agg(F.sum("_n").alias("dangling")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+    merged = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), counts)
+    if not links:
+        merged = merged.withColumn("dangling", F.lit(0))
+    return merged.agg(
+        F.lit(name).alias("table_name"), *(total(c) for c in ("rows", "null_keys", "duplicate_keys", "too_long", "dangling"))
     )
 
 

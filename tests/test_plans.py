@@ -51,6 +51,13 @@ def test_reports_reduce_plays_before_joining(spark, sf001):
     assert "partial_count" in below
 
 
+def test_integrity_looks_up_each_reference_once(spark, sf001):
+    """Plays are joined with tracks by distinct track ids, never row by row with their own keys."""
+    plan = _plan(diagnostics.warehouse_integrity(spark, sf001))
+    scans = [line for line in plan.splitlines() if "tracks_played" in line and "FileScan" in line]
+    assert any("ReadSchema: struct<track_id:string>" in line for line in scans)
+
+
 def test_play_date_partitions_are_pruned(spark, sf001):
     wh = Warehouse(spark, work_path(spark, "t-prune")).create()
     plays = spark.read.parquet(f"{sf001}/tracks_played.parquet")
