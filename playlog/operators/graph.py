@@ -85,7 +85,7 @@ def stationary_scores(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     spark = nodes.sparkSession
     n = nodes.count()
     if n == 0:
-        return spark.createDataFrame([], "id string, score double")
+        return nodes.select("id", F.lit(0.0).alias("score"))
     work = WorkTables(spark, "scores")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

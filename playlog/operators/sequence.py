@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.session import checkpoint_dir
+from playlog.session import WorkTables, checkpoint_dir
 
 SLICE = "_slice"
+PLACE = "_place"
 
 
 def slice_in_order(df: DataFrame, order: list[str], slices: int | None = None) -> DataFrame:
@@ -31,6 +32,20 @@ def slice_in_order(df: DataFrame, order: list[str], slices: int | None = None) -
     return ranged.withColumn(SLICE, F.spark_partition_id()).checkpoint(eager=True)
 
 
+def place_in_order(df: DataFrame, order: list[str]) -> DataFrame:
+    """Slices of the global order whose rows carry ``_place``, a number that rises along it, instead of the order's
+    last column.
+
+    A long tie-breaker is then shuffled once, not with every later step.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
+    ranged = ranged.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+    placed = ranged.select("*", F.spark_partition_id().alias(SLICE), F.monotonically_increasing_id().alias(PLACE))
+    return WorkTables(spark, "places").save(placed.drop(order[-1]))
+
+
 def _in_slice(order: list[str]) -> Window:
     return Window.partitionBy(SLICE).orderBy(*order)
 

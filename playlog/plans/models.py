@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playlog.operators.graph import connected_components, stationary_scores
 from playlog.plans.pages import items_of
 from playlog.plans.reports import floor_div, today
-from playlog.plans.sessions import timed_plays, transitions
+from playlog.plans.sessions import timed_plays, transition_graph, transitions
 from playlog.functions.time import week_start
 from playlog.operators.joins import with_tracks
 from playlog.sources.warehouse import read_tables
@@ -29,12 +29,9 @@ def next_track_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def track_transition_rank(spark: SparkSession, data_dir: str, tol: float = 1e-12) -> DataFrame:
     """Stationary score of every played track in the session transition graph."""
     plays = read_tables(spark, data_dir)["tracks_played"]
-    nodes = timed_plays(plays).select(F.col("track_id").alias("id")).distinct()
-    edges = transitions(plays).select(
-        F.col("from_track_id").alias("src"), F.col("to_track_id").alias("dst"), F.col("transitions").alias("weight")
-    )
-    scores = stationary_scores(nodes, edges, tol=tol)
-    return scores.select(F.col("id").alias("track_id"), "score")
+    tracks, edges = transition_graph(plays)
+    scores = stationary_scores(tracks.select("id"), edges, tol=tol)
+    return scores.join(tracks, scores["id"].eqNullSafe(tracks["id"])).select("track_id", "score")
 
 
 def artist_collab_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.functions.time import local_date, wall_clock_seconds
-from playlog.operators.sequence import fill_forward, following, previous, slice_in_order
+from playlog.operators.sequence import PLACE, fill_forward, following, place_in_order, previous, slice_in_order
+from playlog.session import WorkTables
 from playlog.sources.warehouse import read_tables
 
 ORDER = ["time_played", "unique_id"]
@@ -29,15 +30,14 @@ def after_gap(later: str, earlier: str, seconds: int = SESSION_GAP_SECONDS):
 
 def with_previous_play(plays: DataFrame) -> DataFrame:
     """Timed plays with the previous play's time and track, in global order."""
-    sliced = slice_in_order(timed_plays(plays), ORDER)
-    return previous(sliced, ORDER, ["time_played", "track_id"])
+    return previous(place_in_order(timed_plays(plays), ORDER), [PLACE], ["time_played", "track_id"])
 
 
 def sessionize(plays: DataFrame) -> DataFrame:
     """Timed plays with ``session_start``: the time of their session's first play."""
     prev = with_previous_play(plays)
     starts = F.col("prev_time_played").isNull() | after_gap("time_played", "prev_time_played")
-    return fill_forward(prev, ORDER, F.when(starts, F.col("time_played")), "session_start")
+    return fill_forward(prev, [PLACE], F.when(starts, F.col("time_played")), "session_start")
 
 
 def sessions(plays: DataFrame) -> DataFrame:
@@ -58,11 +58,28 @@ def transitions(plays: DataFrame) -> DataFrame:
     return pairs.groupBy("from_track_id", "to_track_id").agg(F.count("*").alias("transitions"))
 
 
+def transition_graph(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tracks of all timed plays, numbered in the order of their ids, and the transitions between them.
+
+    Returns (id, track_id) and (src, dst, weight), both written out.  Graph
+    computations pass these rows around many times, and a number is a fraction
+    of a text id.  A null track keeps a null number.
+    """
+    work = WorkTables(plays.sparkSession, "transitions")
+    timed = timed_plays(plays)
+    ids = timed.select("track_id").distinct().repartitionByRange("track_id").sortWithinPartitions("track_id")
+    number = F.when(F.col("track_id").isNotNull(), F.monotonically_increasing_id())
+    tracks = work.save(ids.select(number.alias("id"), "track_id"))
+    numbered = timed.join(tracks, "track_id", "left").select("time_played", "unique_id", F.col("id").alias("track_id"))
+    pairs = transitions(numbered)
+    return tracks, work.save(pairs.toDF("src", "dst", "weight"))
+
+
 def runs(plays: DataFrame, min_length: int = 2) -> DataFrame:
     """Maximal runs of consecutive plays of one track, of at least ``min_length``."""
     prev = with_previous_play(plays)
     starts = F.col("prev_track_id").isNull() | (F.col("prev_track_id") != F.col("track_id"))
-    marked = fill_forward(prev, ORDER, F.when(starts, F.struct(*ORDER)), "_run")
+    marked = fill_forward(prev, [PLACE], F.when(starts, F.col(PLACE)), "_run")
     out = marked.groupBy("_run").agg(
         F.min("track_id").alias("track_id"),
         F.min("time_played").alias("run_start"),

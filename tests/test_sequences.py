@@ -1,9 +1,12 @@
 """Sessions, runs, transitions, streaks and graph models against brute force."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 
 from playlog.plans import models, sessions
+from playlog.sources.warehouse import read_tables
 from tests.helpers import assert_same, rows
 
 
@@ -100,3 +103,19 @@ def test_components_match_union_find(spark, sf001):
         groups.setdefault(find(x), []).append(x)
     expected = [(x, min(g), len(g)) for g in groups.values() for x in g]
     assert_same(rows(models.artist_collab_components(spark, sf001).collect()), rows(expected))
+
+
+def test_ordered_plays_carry_no_keys(spark, sf0001):
+    """The play key orders plays once; the steps after that shuffle a number in its place."""
+    found = sessions.transitions(read_tables(spark, sf0001)["tracks_played"])
+    assert "unique_id" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_transition_graph_numbers_tracks_in_order(spark):
+    at = lambda minute: dt.datetime(2024, 5, 1, 12, minute)
+    rows = [("k1", "b", at(0)), ("k3", "a", at(5)), ("k2", "c", at(5)), ("k4", None, at(6)), ("k5", "b", at(50)), ("k6", "d", None)]
+    plays = spark.createDataFrame(rows, "unique_id string, track_id string, time_played timestamp_ntz")
+    tracks, pairs = (x.collect() for x in sessions.transition_graph(plays))
+    name = {r.id: r.track_id for r in tracks}
+    assert [name[i] for i in sorted(i for i in name if i is not None)] == ["a", "b", "c"] and name[None] is None
+    assert sorted((name[r.src], name[r.dst] or "", r.weight) for r in pairs) == [("a", "", 1), ("b", "c", 1), ("c", "a", 1)]
