@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playlog.operators.graph import connected_components, stationary_scores
 from playlog.plans.pages import items_of
 from playlog.plans.reports import floor_div, today
-from playlog.plans.sessions import timed_plays, transition_graph, transitions
+from playlog.plans.sessions import transition_graph, transitions
 from playlog.functions.time import week_start
 from playlog.operators.joins import with_tracks
 from playlog.sources.warehouse import read_tables
@@ -60,12 +60,10 @@ def taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     track id of the cluster; only tracks without any link stand alone.
     """
     t = read_tables(spark, data_dir)
-    pairs = transitions(t["tracks_played"]).where(F.col("from_track_id") != F.col("to_track_id"))
-    both = pairs.select(F.col("from_track_id").alias("src"), F.col("to_track_id").alias("dst"), "transitions")
-    both = both.unionByName(
-        pairs.select(F.col("to_track_id").alias("src"), F.col("from_track_id").alias("dst"), "transitions")
-    )
-    w = both.groupBy("src", "dst").agg(F.sum("transitions").alias("w"))
+    tracks, pairs = transition_graph(t["tracks_played"])
+    pairs = pairs.where("src <> dst")
+    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    w = both.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     deg = w.groupBy("src").agg(F.sum("w").alias("deg"))
     scored = (
         w.join(deg, "src")
@@ -73,20 +71,13 @@ def taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("src", "dst", (F.col("w") / F.sqrt(F.col("deg") * F.col("deg_dst"))).alias("s"))
     )
     strongest = scored.groupBy("src").agg(F.min(F.struct((-F.col("s")).alias("s"), "dst"))["dst"].alias("dst"))
-    nodes = timed_plays(t["tracks_played"]).select(F.col("track_id").alias("id")).distinct()
-    comp = connected_components(nodes, strongest)
+    comp = connected_components(tracks.select("id"), strongest)
     sizes = comp.groupBy("component").agg(F.count("*").alias("cluster_size"))
-    named = comp.join(sizes, "component").join(
-        t["tracks"].select(F.col("track_id").alias("id"), "track_name", "artist_id"), "id", "left"
-    )
+    name = lambda number, out: tracks.select(F.col("id").alias(number), F.col("track_id").alias(out))
+    named = comp.join(sizes, "component").join(name("id", "track_id"), "id").join(name("component", "cluster_id"), "component")
+    named = named.join(t["tracks"].select("track_id", "track_name", "artist_id"), "track_id", "left")
     named = named.join(t["artists"].select("artist_id", "artist_name"), "artist_id", "left")
-    return named.select(
-        F.col("id").alias("track_id"),
-        F.col("component").alias("cluster_id"),
-        "cluster_size",
-        "track_name",
-        "artist_name",
-    )
+    return named.select("track_id", "cluster_id", "cluster_size", "track_name", "artist_name")
 
 
 def listening_forecast(spark: SparkSession, data_dir: str, as_of=None, fade: float = 0.9) -> DataFrame:
