rebuild_warehouse: parse saved pages once before a load checks them

Symptom: On several executors a load parsed most of its saved pages two or three times, with the raw responses costing the most.
Evidence: The checks of the four tables start side by side. Each found the cache of items empty and began to fill it: 10,875 pages gave about 15,000 to 17,000 page reads, in three stages of 26 to 43 CPU seconds each.
Fix: One count fills the cache before the checks start, so they all read the same items.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 832 -> 610 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 3.99 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 3266 -> 2204 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 28.69 -> 23.94 GB, longest task 86 -> 40 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 947 -> 639 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 3.99 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -87,6 +87,9 @@ def ingest(pages: DataFrame, warehouse, tz: str = EASTERN, load_id: int | None =
     """
     items = flatten_items(pages, distinct=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # one job fills the cache: the checks of the four tables read it at the same time,
+        # and executors that find it empty would each parse the same pages
+        items.count()
         return ingest_items(items, warehouse, tz, load_id=load_id)
     finally:
         items.unpersist()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from playlog.operators import load
 from playlog.operators.load import ingest, staged_rows
 from playlog.operators.normalize import flatten_items
 from playlog.plans import ingest as jobs
@@ -59,6 +60,21 @@ def test_staging_is_replaced_and_rejected_rows_are_kept(spark, sf001):
     assert sorted(map(tuple, staged.collect())) == sorted(map(tuple, alone.collect()))
 
 
+def test_items_are_cached_whole_before_any_check_reads_them(spark, sf0001, monkeypatch):
+    cached = []
+
+    def noted(items, *args, **kwargs):
+        found = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        cached.extend((rdd.numCachedPartitions(), rdd.numPartitions()) for rdd in found)
+        return load_items(items, *args, **kwargs)
+
+    load_items = load.ingest_items
+    monkeypatch.setattr(load, "ingest_items", noted)
+    spark.catalog.clearCache()
+    jobs.ingest_both_sources(spark, sf0001)
+    assert cached and all(done == parts > 0 for done, parts in cached)
+
+
 def test_summary_matches_added_rows(spark, sf001):
     summary = {r.table_name: r.rows_added for r in jobs.ingest_batch(spark, sf001).collect()}
     assert summary["tracks_played"] == jobs.load_plays(spark, sf001).count()
