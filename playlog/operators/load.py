refresh_weekly_history: find the changed weeks from the load's staged rows

Symptom: Every refresh read and normalized all saved pages twice more than the load itself, only to learn which weeks they touch.
Evidence: Two stages read all 9,064 pages besides the one that fills the load's cache; they took 15 and 2 CPU seconds and deduplicated plays and tracks that the load then deduplicated again.
Fix: A load now stages all four tables before it appends to any, and the weeks are noted in between from the staged plays and tracks. They are still noted before the warehouse gets a row, so a stopped refresh is completed by the next one.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1045 -> 787 s, shuffle 2.22 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 4.67 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 406 -> 168 MB; at 6 GB of input CPU 3443 -> 2664 s, shuffle 13.88 -> 11.17 GB, spill 0.09 -> 0.00 GB, read 33.26 -> 28.09 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 975 -> 302 MB; with hot keys, at 1 GB of input CPU 1022 -> 814 s, shuffle 2.02 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 4.58 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 472 -> 168 MB.

@@ -1,17 +1,18 @@
 """Insert-only loading: append the rows whose key the table lacks.
 
 The whole load for a batch of pages, in the order the warehouse has always
-been loaded: albums, artists, tracks, then plays.  Each table goes through
-extract -> check -> keep-first -> staging (overwritten) -> anti join against
-the table as it stands -> append.  Nothing is ever updated or deleted, so a
-second run over the same pages adds nothing, and a run that stopped after
-some tables completes when rerun.
+been loaded: albums, artists, tracks, then plays.  Each table's rows go
+through extract -> check -> keep-first -> staging (overwritten); once all are
+staged, each table goes through anti join against the table as it stands ->
+append.  Nothing is ever updated or deleted, so a second run over the same
+pages adds nothing, and a run that stopped after some tables completes when
+rerun.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -55,21 +56,27 @@ def ingest_items(
     tz: str = EASTERN,
     tables: Iterable[str] = LOAD_ORDER,
     load_id: int | None = None,
+    before_append: Callable[[dict[str, DataFrame]], None] | None = None,
 ) -> DataFrame:
     """Load flat items into ``warehouse``; return table_name, rows_added, rows_rejected.
 
     ``items`` may hold repeated page copies: keep-first collapses them, and
     rejections are counted once per item.  Rejected rows are kept under
     ``load_id``, by default the time of the load in nanoseconds.
+    ``before_append`` is called with the staging tables while the warehouse
+    still has none of their new rows.
     """
     spark = items.sparkSession
     warehouse.create()
     rejected = rejected_rows(items).dropDuplicates(["table_name", *ORDER])
     rejected = warehouse.keep_rejected(rejected, time.time_ns() if load_id is None else load_id)
     rejected_counts = dict(rejected.groupBy("table_name").count().collect())
+    staged = {table: stage(items, warehouse, table, tz) for table in tables}
+    if before_append:
+        before_append(staged)
     summary = []
-    for table in tables:
-        added = warehouse.append(table, warehouse.unseen(table, stage(items, warehouse, table, tz)))
+    for table, rows in staged.items():
+        added = warehouse.append(table, warehouse.unseen(table, rows))
         summary.append((table, added, rejected_counts.get(table, 0)))
     return spark.createDataFrame(summary, SUMMARY)
 
@@ -77,7 +84,13 @@ def ingest_items(
 SUMMARY = "table_name string, rows_added bigint, rows_rejected bigint"
 
 
-def ingest(pages: DataFrame, warehouse, tz: str = EASTERN, load_id: int | None = None) -> DataFrame:
+def ingest(
+    pages: DataFrame,
+    warehouse,
+    tz: str = EASTERN,
+    load_id: int | None = None,
+    before_append: Callable[[dict[str, DataFrame]], None] | None = None,
+) -> DataFrame:
     """Normalize ``pages`` and load them; see :func:`ingest_items`.
 
     The flat items feed five writes (rejected rows and four staging tables),
@@ -90,6 +103,6 @@ def ingest(pages: DataFrame, warehouse, tz: str = EASTERN, load_id: int | None =
         # one job fills the cache: the checks of the four tables read it at the same time,
         # and executors that find it empty would each parse the same pages
         items.count()
-        return ingest_items(items, warehouse, tz, load_id=load_id)
+        return ingest_items(items, warehouse, tz, load_id=load_id, before_append=before_append)
     finally:
         items.unpersist()

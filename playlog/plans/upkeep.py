@@ -27,15 +27,14 @@ WEEK_ROW = "plays bigint, total_ms bigint, week_start date"
 CHANGES = "week_start date, plays bigint, total_ms bigint, plays_before bigint, total_ms_before bigint"
 
 
-def weeks_touched(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Weeks whose totals loading ``pages`` can change.
+def weeks_touched(staged: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Weeks whose totals appending the ``staged`` rows of a load can change.
 
-    These are the weeks of the pages' own plays, and those of stored plays whose
-    track the warehouse lacks but the pages have.
+    These are the weeks of the load's own plays, and those of stored plays whose
+    track the warehouse lacks but the load has.
     """
-    items = flatten_items(pages, distinct=False)
-    own = staged_rows("tracks_played", items).select("time_played")
-    new_tracks = new_rows(staged_rows("tracks", items).select("track_id"), warehouse.table("tracks"), "track_id")
+    own = staged["tracks_played"].select("time_played")
+    new_tracks = new_rows(staged["tracks"].select("track_id"), warehouse.table("tracks"), "track_id")
     waiting = warehouse.table("tracks_played").join(new_tracks, "track_id", "left_semi").select("time_played")
     return own.unionByName(waiting).select(week_start("time_played").alias("week_start")).distinct()
 
@@ -43,7 +42,7 @@ def weeks_touched(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
 def refresh_history(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Loads ``pages`` and brings the stored weekly history up to date; one row for each changed week.
 
-    The weeks that the load can change are noted before it starts and struck off
+    The weeks that the load can change are noted before it adds any row and struck off
     when their new totals are stored, so a run that stops in between is completed
     by the next one.  Only the play dates of these weeks are read again, and only
     weeks with other totals are rewritten.
@@ -51,8 +50,11 @@ def refresh_history(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     if warehouse.stored(WEEKS, WEEK_ROW) is None:
         everything = reports.weekly_totals(warehouse.table("tracks_played"), warehouse.table("tracks"))
         warehouse.replace_partitions(WEEKS, everything, "week_start")
-    weeks_touched(pages, warehouse).write.mode("append").parquet(warehouse.path("weeks_due"))
-    ingest(pages, warehouse)
+
+    def note_weeks(staged: dict[str, DataFrame]) -> None:
+        weeks_touched(staged, warehouse).write.mode("append").parquet(warehouse.path("weeks_due"))
+
+    ingest(pages, warehouse, before_append=note_weeks)
 
     due = warehouse.stored("weeks_due", "week_start date").where(F.col("week_start").isNotNull()).distinct()
     days = due.select(F.explode(F.sequence("week_start", F.date_add("week_start", 6))).alias("time_played"))

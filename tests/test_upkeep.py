@@ -5,11 +5,12 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from playlog.operators import load, normalize
 from playlog.operators.load import ingest
 from playlog.plans import diagnostics, reports, upkeep
 from playlog.plans.ingest import working_warehouse
 from playlog.plans.pages import recent_pages
-from playlog.schemas import CREDITED_ITEM, LOAD_ORDER, TABLES
+from playlog.schemas import CREDITED_ITEM, LOAD_ORDER, PAGE, PLAYS, TABLES
 from playlog.session import work_path
 from playlog.sources.pages import read_recent_pages
 from playlog.sources.warehouse import Warehouse
@@ -45,6 +46,31 @@ def test_history_follows_every_load(spark, sf001):
     assert upkeep.refresh_history(pages, wh).count() == 0
 
 
+def test_refresh_flattens_the_pages_once(spark, sf0001, monkeypatch):
+    flattened = []
+    for module in (load, upkeep):
+        monkeypatch.setattr(module, "flatten_items", lambda *a, **k: flattened.append(a) or normalize.flatten_items(*a, **k))
+    assert upkeep.refresh_weekly_history(spark, sf0001).count() > 0
+    assert len(flattened) == 1
+
+
+def test_weeks_of_plays_that_waited_for_their_track_change(spark):
+    # made-up plays: "t1" is unknown to the warehouse until a page shows it, played in another week
+    wh = Warehouse(spark, work_path(spark, "t-waiting")).create()
+    old, new = dt.datetime(2024, 1, 2, 12), dt.datetime(2024, 3, 5, 12)
+    wh.append("tracks_played", spark.createDataFrame([("t1|1", "t1", old), ("t2|1", "t2", old), ("t1|2", "t1", None)], PLAYS))
+    upkeep.refresh_history(spark.createDataFrame([], PAGE), wh)
+    track = {"id": "t1", "name": "a", "duration_ms": 1000}
+    items = [{"played_at": f"{new.isoformat()}Z", "track": track}, {"played_at": None, "track": track}, {"played_at": None, "track": None}]
+    pages = spark.createDataFrame([(1, new, new, items), (1, new, new, items), (2, new, new, None), (3, new, new, [])], PAGE)
+    changed = upkeep.refresh_history(pages, wh).collect()
+    assert sorted((r.week_start, r.plays, r.total_ms, r.plays_before) for r in changed) == [
+        (dt.date(2024, 1, 1), 1, 1000, 0),
+        (dt.date(2024, 3, 4), 1, 1000, 0),
+    ]
+    assert upkeep.refresh_history(pages, wh).count() == 0
+
+
 def test_history_recovers_from_a_stopped_refresh(spark, sf0001, monkeypatch):
     wh = working_warehouse(spark, sf0001)
     pages = recent_pages(spark, sf0001)
