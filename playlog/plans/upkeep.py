refresh_weekly_history: find plays that waited for their track without a shuffle

Symptom: A refresh shuffled and sorted all stored plays to find the few whose track a load brings for the first time.
Evidence: The join wrote 48 MB of shuffle for 2.1 million plays, although only 3,932 tracks were new. Spark could not tell how few they are, as they come from a join themselves.
Fix: The new track ids are stored first. Where their size is under Spark's broadcast threshold they go to the plays; above it the join stays as it was.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1045 -> 787 s, shuffle 2.22 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 4.67 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 406 -> 168 MB; at 6 GB of input CPU 3443 -> 2664 s, shuffle 13.88 -> 11.17 GB, spill 0.09 -> 0.00 GB, read 33.26 -> 28.09 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 975 -> 302 MB; with hot keys, at 1 GB of input CPU 1022 -> 814 s, shuffle 2.02 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 4.58 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 472 -> 168 MB.

@@ -35,6 +35,8 @@ def weeks_touched(staged: dict[str, DataFrame], warehouse: Warehouse) -> DataFra
     """
     own = staged["tracks_played"].select("time_played")
     new_tracks = new_rows(staged["tracks"].select("track_id"), warehouse.table("tracks"), "track_id")
+    # stored, their size is known: few new tracks are sent to the plays, which then need no shuffle
+    new_tracks = warehouse.replace_aux("tracks_new", new_tracks)
     waiting = warehouse.table("tracks_played").join(new_tracks, "track_id", "left_semi").select("time_played")
     return own.unionByName(waiting).select(week_start("time_played").alias("week_start")).distinct()
 

@@ -54,6 +54,22 @@ def test_refresh_flattens_the_pages_once(spark, sf0001, monkeypatch):
     assert len(flattened) == 1
 
 
+def test_stored_plays_are_not_shuffled_to_find_those_of_few_new_tracks(spark, sf001):
+    wh = working_warehouse(spark, sf001)
+    items = normalize.flatten_items(recent_pages(spark, sf001))
+    staged = {table: load.stage(items, wh, table) for table in ("tracks", "tracks_played")}
+    # below the size of all staged track ids, above that of the new ones
+    threshold = sum(f.length for f in wh.files("tracks_staging").collect()) // 10
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        weeks = upkeep.weeks_touched(staged, wh)
+        plan = weeks._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_weeks_of_plays_that_waited_for_their_track_change(spark):
     # made-up plays: "t1" is unknown to the warehouse until a page shows it, played in another week
     wh = Warehouse(spark, work_path(spark, "t-waiting")).create()
