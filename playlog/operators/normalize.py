@@ -33,11 +33,12 @@ def flatten_items(pages: DataFrame, distinct: bool = True, **more: Callable[[Col
     pass ``distinct=False`` and save that shuffle.  ``more`` names further
     columns, each a function of the item.
     """
+    # before a plain posexplode Spark tests each page for items, and parses a raw response again for every test
     exploded = pages.select(
         "batch_id",
         "fetched_at",
-        F.posexplode("items").alias("item_pos", "item"),
-    )
+        F.posexplode_outer("items").alias("item_pos", "item"),
+    ).where(F.col("item_pos").isNotNull())
     track = F.col("item.track")
     album = track["album"]
     first_artist = F.get(track["artists"], 0)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from playlog.functions.time import local_play_time
 from playlog.operators.graph import connected_components
+from playlog.operators.normalize import flatten_items
 from playlog.plans import reports
 from playlog.plans.ingest import jdbc_load
 from playlog.schemas import LOAD_ORDER
 from playlog.sources.jdbc import JdbcWarehouse
-from playlog.sources.pages import parse_responses
+from playlog.sources.pages import parse_responses, response_pages
 from playlog.sources.warehouse import Warehouse, read_tables
 from playlog.session import work_path
 from tests.helpers import assert_same, spark_rows
@@ -43,6 +44,19 @@ def test_bodies(spark):
     assert first[0].track.id == first[4].track.id == "t1" and not (first[1] and first[1].played_at)
 
 
+def test_a_body_is_parsed_once_to_flatten_its_items(spark):
+    item = '{"played_at": "2024-01-01T00:00:00Z", "track": {"id": "t1"}}'
+    bodies = [f'{{"items": [{item}, null, {item}]}}', '{"items": []}', '{"items": null}', "{}", "no page", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "batch_id long, body string").selectExpr(
+        "*", "current_timestamp() fetched_at", "current_timestamp() saved_at", "200 status"
+    )
+    items = flatten_items(response_pages(rows), distinct=False)
+    got = sorted((r.batch_id, r.item_pos, r.track_id, r.track_is_null) for r in items.collect())
+    assert got == [(0, 0, "t1", False), (0, 1, None, True), (0, 2, "t1", False)]
+    plan = items._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(items,") == 1
+
+
 def test_fields_of_another_type_are_null(spark):
     track = '{"id": 5, "name": "5", "duration_ms": 9, "artists": [{"id": "a1", "name": true}, 3], "album": "none"}'
     body = f'{{"items": [{{"played_at": 7, "track": {track}}}]}}'
